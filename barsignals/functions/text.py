@@ -76,7 +76,7 @@ def lenient_date(text: Column) -> Column:
 def strict_date(text: Column) -> Column:
     """Read exactly `yyyy-MM-dd` as a real calendar date, else null."""
     ok = F.coalesce(text.rlike(STRICT_DATE_PATTERN), F.lit(False))
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def symbol_from_path(path: Column) -> Column:

@@ -97,7 +97,7 @@ def _volume_means(df: DataFrame, prefixes: list[str]) -> DataFrame:
     return df
 
 
-def summarise(rows: DataFrame, size: int = BATCH_SIZE, index: str = "rank", keys: tuple[str, ...] = ("symbol",),
+def summarise(rows: DataFrame, size: int | Column = BATCH_SIZE, index: str = "rank", keys: tuple[str, ...] = ("symbol",),
               neighbours: tuple[tuple[str, int], ...] = (), output: str = "batch_id") -> DataFrame:
     """One summary per key and group of `size` consecutive rows (`output = index div size`).
 
@@ -106,7 +106,8 @@ def summarise(rows: DataFrame, size: int = BATCH_SIZE, index: str = "rank", keys
     `<name>_mean_high`, ... of the group `shift` places before it (`n` is 0
     when there is none).
     """
-    own = F.floor(F.col(index) / F.lit(size)).cast("bigint")
+    width = size if isinstance(size, Column) else F.lit(size)
+    own = F.floor(F.col(index) / width).cast("bigint")
     if not neighbours:
         out = rows.withColumn(output, own).groupBy(*keys, output).agg(*_means("", None, index))
         return _volume_means(out, [""]).withColumnRenamed("n", "n_bars")

@@ -1,16 +1,19 @@
 """Batch jobs over a folder of tables, one function per job.
 
-Each job takes a `SparkSession` and the folder that holds the tables
+Each job takes a `SparkSession` and the folder holding the tables
 (`price_records.parquet`, `stat_records.parquet`, `quote_lines.parquet`,
 `consumer_groups.parquet`, `committed_offsets.parquet`) and returns a lazy
-DataFrame. Jobs that publish or write take an optional output folder.
+DataFrame. Jobs that learn a model train it when called.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from barsignals.operators import advice, batches, decode
+from barsignals.config import run_folder
+from barsignals.operators import (advice, bars, batches, consumers, decode, hygiene, ingest, messages, models,
+                                  pipeline, reports, sketches)
 from barsignals.sources.topics import read_table
 
 
@@ -22,6 +25,20 @@ def stat_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stat_records")
 
 
+def quote_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "quote_lines")
+
+
+def consumer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "consumer_groups")
+
+
+def committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "committed_offsets")
+
+
+# Decoding and quarantine
+
 def decode_price_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every price message as a typed bar with a validity flag."""
     return decode.decode_prices(price_records(spark, folder))
@@ -42,6 +59,8 @@ def quarantine_stat_records(spark: SparkSession, folder: str) -> DataFrame:
     return decode.quarantine_stats(stat_records(spark, folder))
 
 
+# Summaries and signals
+
 def summarise_price_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Five-arrival batch summaries per symbol of the topics named `prices` in any case."""
     return batches.summarise_topics(price_records(spark, folder), "prices")
@@ -54,8 +73,7 @@ def summarise_all_price_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def trading_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Price messages straight to per-symbol signals every five arrivals."""
-    summaries = batches.summarise_topics(price_records(spark, folder), "prices", neighbours=(batches.PREVIOUS,))
-    return advice.with_signal(summaries).select(*advice.SIGNAL_COLUMNS)
+    return reports.signals_with_history(price_records(spark, folder)).select(*advice.SIGNAL_COLUMNS)
 
 
 def _advise(spark: SparkSession, folder: str, per_poll: int) -> DataFrame:
@@ -72,3 +90,268 @@ def advise_stats_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Signals from topic `stats`, each poll averaging three consecutive messages."""
     return _advise(spark, folder, 3).select("symbol", "poll_id", "n_records", "last_timestamp", "last_close",
                                             "statistic", "delta_percentage", "position")
+
+
+def stats_message_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batch summary as the stats message text, numbers spelled exactly."""
+    s = batches.summarise_topics(price_records(spark, folder), "prices")
+    return s.select("symbol", "batch_id", messages.stats_message(s).alias("value"))
+
+
+def signal_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagship signals as `lastTimestamp,stockSymbol,lastClose,deltaPercentage,position` lines."""
+    s = reports.signals_with_history(price_records(spark, folder))
+    return s.select("symbol", "batch_id", messages.signal_line().alias("line"))
+
+
+def signal_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: batches and sell, buy, hold, infinite and undefined counts."""
+    return reports.signal_counts(trading_signals(spark, folder))
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and threshold: sells, buys and holds."""
+    return reports.threshold_sweep(trading_signals(spark, folder))
+
+
+def batch_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and batch size: batches, sells, buys and holds."""
+    return reports.batch_size_sweep(price_records(spark, folder))
+
+
+def signal_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: counts of position changes between consecutive batches."""
+    return reports.signal_transitions(price_records(spark, folder))
+
+
+def signal_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: how often sells and buys were followed by the expected mean-close move."""
+    return reports.signal_hit_rate(price_records(spark, folder))
+
+
+def latest_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: the signal of its latest batch."""
+    return reports.latest_signals(price_records(spark, folder))
+
+
+def position_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of identical consecutive positions per symbol."""
+    return reports.position_streaks(price_records(spark, folder))
+
+
+def ewma_statistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and batch: statistic and its exponentially weighted moving average."""
+    return reports.ewma_statistic(price_records(spark, folder))
+
+
+def tune_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: the threshold learnt on earlier batches and its score on later ones."""
+    return reports.tune_threshold(price_records(spark, folder))
+
+
+def approx_delta_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: approximate 5th, 50th and 95th percentiles of the finite deltas."""
+    return reports.delta_quantiles(trading_signals(spark, folder))
+
+
+def weekly_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Signals per symbol and calendar week of bar date."""
+    return bars.weekly_signals(price_records(spark, folder))
+
+
+def predict_next_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: least-squares trend forecast of the latest batch's mean close."""
+    return models.predict_next_close(price_records(spark, folder))
+
+
+def direction_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of a classifier for the next batch's mean-close direction."""
+    return models.direction_classifier(price_records(spark, folder))
+
+
+def cluster_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols clustered by the shape of their signal history."""
+    return models.cluster_symbols(price_records(spark, folder))
+
+
+# CSV ingest
+
+def quote_line_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV line classified by field count, dates, numbers and ingest outcome."""
+    return ingest.line_checks(quote_lines(spark, folder)).select(
+        "file_name", "line_no", "symbol", "n_fields", "trade_date", "strict_date", "numbers_ok", "kept",
+        "kept_strict", "reason")
+
+
+def ingest_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV lines to keyed JSON price messages, oldest first per file."""
+    return ingest.ingest(quote_lines(spark, folder)).select(*ingest.INGEST_COLUMNS)
+
+
+def ingest_price_files_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Strictly validated CSV lines to price messages (the quarantine is the second output)."""
+    published, _ = ingest.ingest_strict(quote_lines(spark, folder))
+    return published.select(*ingest.INGEST_COLUMNS)
+
+
+def quote_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV file: lines by outcome, trade-date span, repeated dates and header."""
+    return ingest.file_report(quote_lines(spark, folder))
+
+
+def trading_signals_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-bar signals computed per CSV file from its kept lines, oldest first."""
+    b = ingest.bars_from_messages(ingest.ingest(quote_lines(spark, folder)))
+    s = batches.summarise(batches.bar_inputs(b), index="seq", keys=("file_name", "symbol"),
+                          neighbours=(batches.PREVIOUS,))
+    return advice.with_signal(s).select("symbol", "file_name", "batch_id", "last_timestamp", "last_close",
+                                        "statistic", "delta_percentage", "position")
+
+
+def three_stage_run(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files -> price topic -> stats topic -> signal lines, each stage written and re-read."""
+    out = pipeline.three_stages(spark, quote_lines(spark, folder), run_folder(spark, "three_stage_run"))
+    return out.select("symbol", "poll_id", "last_timestamp", "last_close", "delta_percentage", "position")
+
+
+# Feed hygiene
+
+def price_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Price messages sent more than once with the same topic, key and value."""
+    return hygiene.price_resends(price_records(spark, folder))
+
+
+def dedupe_price_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per distinct topic, key and value: the first to arrive."""
+    return hygiene.dedupe_records(price_records(spark, folder))
+
+
+def late_price_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Price messages that arrive after a newer bar of the same symbol."""
+    return hygiene.late_prices(price_records(spark, folder))
+
+
+def bar_sanity_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid bars whose numbers fail a sanity check."""
+    return hygiene.bar_sanity(price_records(spark, folder))
+
+
+def symbol_key_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that differ only in letter case or surrounding white space."""
+    return hygiene.key_variants(price_records(spark, folder), stat_records(spark, folder))
+
+
+def repeated_bar_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbol and bar text pairs that arrive more than once, and whether copies disagree."""
+    return hygiene.repeated_bar_dates(price_records(spark, folder))
+
+
+def topic_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and topic: records, valid records, symbols, partitions and arrival span."""
+    return hygiene.topic_activity(price_records(spark, folder), stat_records(spark, folder))
+
+
+def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, topic and partition: key skew."""
+    return hygiene.partition_skew(price_records(spark, folder), stat_records(spark, folder))
+
+
+def producer_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay runs per topic and symbol: arrivals at most ten minutes apart."""
+    return hygiene.producer_runs(price_records(spark, folder))
+
+
+def normalise_price_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid price message in one canonical JSON form with numbers."""
+    d = decode.decode_prices(price_records(spark, folder)).where("is_valid")
+    return d.select("topic", "partition", "offset", "symbol", messages.price_message_numbers().alias("value"))
+
+
+# Bar tables
+
+def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One daily OHLCV bar per symbol and bar date."""
+    return bars.daily_bars(price_records(spark, folder))
+
+
+def intraday_window_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly summaries of intraday bars."""
+    return bars.intraday_window_stats(price_records(spark, folder))
+
+
+def upsert_bar_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The bar store keyed by symbol and bar text, last arrival winning."""
+    return bars.bar_store(price_records(spark, folder))
+
+
+def compact_stats_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest valid stats message per topic and symbol."""
+    return bars.compact_stats(stat_records(spark, folder))
+
+
+def weekly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly per-symbol summaries of price bars (the table form of the weekly stream)."""
+    return bars.weekly_stats(price_records(spark, folder))
+
+
+# Sketches
+
+def top_symbols_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbols with the most volume per price topic."""
+    d = decode.decode_prices(price_records(spark, folder)).where("is_valid")
+    totals = d.groupBy("topic", "symbol").agg(F.sum("volume").alias("total_volume"))
+    # Ranked over per-(topic, symbol) totals: one row per symbol of a topic.
+    w = Window.partitionBy("topic").orderBy(F.col("total_volume").desc(), F.col("symbol").asc())
+    return (totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= 10)
+            .select("topic", "rank", "symbol", "total_volume"))
+
+
+def approx_distinct_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Per price topic: approximate distinct symbols and exact records."""
+    return sketches.approx_distinct_symbols(price_records(spark, folder))
+
+
+def approx_heavy_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Per price topic: symbols holding at least one percent of its records."""
+    return sketches.heavy_symbols(price_records(spark, folder))
+
+
+def approx_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per price topic: approximate median and 99th percentile of bar volume."""
+    return sketches.volume_quantiles(price_records(spark, folder))
+
+
+# Consumer groups
+
+def committed_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each group's current committed offset per topic partition."""
+    return consumers.committed_positions(committed_offsets(spark, folder))
+
+
+def topic_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every group's subscription resolved to topics, with their record counts."""
+    return consumers.subscription_counts(spark, consumer_groups(spark, folder), price_records(spark, folder),
+                                         stat_records(spark, folder))
+
+
+def resume_consumer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Records each group reads when restarted from its latest commits."""
+    return consumers.resume_reads(spark, consumer_groups(spark, folder), committed_offsets(spark, folder),
+                                  price_records(spark, folder), stat_records(spark, folder))
+
+
+def consumer_group_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group and subscribed partition: records left unread."""
+    return consumers.group_lag(spark, consumer_groups(spark, folder), committed_offsets(spark, folder),
+                               price_records(spark, folder), stat_records(spark, folder))
+
+
+def summarise_per_consumer(spark: SparkSession, folder: str) -> DataFrame:
+    """The summarise stage run for every summarise group."""
+    return consumers.summarise_per_group(spark, consumer_groups(spark, folder), price_records(spark, folder),
+                                         stat_records(spark, folder))
+
+
+def signals_per_consumer(spark: SparkSession, folder: str) -> DataFrame:
+    """The advise stage run for every advise group."""
+    return consumers.signals_per_group(consumer_groups(spark, folder), stat_records(spark, folder))
