@@ -26,41 +26,36 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
                  "allowUnquotedControlChars": "false", "allowNumericLeadingZeros": "false"}
 
 
-def _all_strings(fields: list[str]) -> str:
-    return ", ".join(f"`{f}` string" for f in fields)
-
-
-def _json_checks(value: Column) -> tuple[Column, Column, Column]:
-    """(text, is_json, names): is_json means one complete JSON text in UTF-8."""
-    text = value.cast("string")
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _JSON_OPTIONS)
-    is_json = F.coalesce(F.is_valid_utf8(text) & (F.size(wrapped) == 1), F.lit(False))
-    names = F.json_object_keys(text)
-    return text, is_json, names
-
-
-def _reason(key: Column, value: Column, is_json: Column, names: Column, missing: Column) -> Column:
-    return (
-        F.when(key.isNull(), F.lit("null_key"))
-        .when(value.isNull(), F.lit("null_value"))
-        .when(~is_json, F.lit("not_json"))
-        .when(names.isNull(), F.lit("not_object"))
-        .when(F.size(missing) > 0, F.lit("missing_field"))
-    )
+def _wrapped(text: Column) -> Column:
+    """The value wrapped in `[...]`: parses as a one-element array exactly when it is one JSON text."""
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def _decode(records: DataFrame, fields: list[str]) -> DataFrame:
-    """Common part: parse once, compute presence, validity and reason."""
-    text, is_json, names = _json_checks(F.col("value"))
-    missing = F.filter(F.array(*[F.lit(f) for f in fields]),
-                       lambda f: ~F.coalesce(F.array_contains(names, f), F.lit(False)))
-    parsed = F.from_json(text, _all_strings(fields), _JSON_OPTIONS)
-    reason = _reason(F.col("key"), F.col("value"), is_json, names, missing)
-    return (records
-            .withColumn("_missing", missing)
+    """Parse each value once into a map of its top-level names; derive presence, validity and reason.
+
+    Values that are not one JSON object are parsed a second time, only to
+    tell `not_object` from `not_json` for the quarantine.
+    """
+    text = F.col("value").cast("string")
+    parsed = F.from_json(_wrapped(text), "array<map<string,string>>", _JSON_OPTIONS)
+    utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    obj = F.when(utf8 & (F.size(parsed) == 1), parsed[0])
+    d = records.withColumn("_m", obj)
+    m = F.col("_m")
+    missing = F.array_except(F.array(*[F.lit(f) for f in fields]), F.coalesce(F.map_keys(m), F.array()))
+    any_json = utf8 & F.coalesce(F.size(F.from_json(_wrapped(text), "array<string>", _JSON_OPTIONS)) == 1,
+                                 F.lit(False))
+    reason = (
+        F.when(F.col("key").isNull(), F.lit("null_key"))
+        .when(F.col("value").isNull(), F.lit("null_value"))
+        .when(m.isNull() & ~any_json, F.lit("not_json"))
+        .when(m.isNull(), F.lit("not_object"))
+        .when(F.size(F.col("_missing")) > 0, F.lit("missing_field"))
+    )
+    return (d.withColumn("_missing", missing)
             .withColumn("_reason", reason)
-            .withColumn("is_valid", F.col("_reason").isNull())
-            .withColumn("_m", F.when(F.col("is_valid"), parsed)))
+            .withColumn("is_valid", F.col("_reason").isNull()))
 
 
 def decode_prices(records: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -38,33 +38,43 @@ def arrival_chunk(ts: str | Column = "arrived_at", seconds: int = CHUNK_SECONDS)
     return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: Column,
+def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | tuple[str, str]], chunk: Column,
                     output: str = "rank", drop_copies: bool = False) -> DataFrame:
     """Add `output`, each row's 0-based position among its key's rows in `order`.
 
+    `order` names columns, each ascending or given as `(name, "desc")`.
     `chunk` must never decrease along `order` within a key. With
     `drop_copies`, rows equal in every `order` column are one row: only one
     copy is kept and numbered.
+
+    All non-key columns travel packed in one struct, so the chunk-size branch
+    and the numbered rows read the same shuffle output (Spark reuses the
+    exchange) instead of evaluating the input twice.
     """
     keys = list(keys)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
-    local = df.withColumn("_chunk", chunk)
+    payload = [c for c in df.columns if c not in keys]
+    packed = df.select(*keys, chunk.alias("_chunk"), F.struct(*payload).alias("_p"))
+    sort_cols = []
+    for o in order:
+        name, direction = (o, "asc") if isinstance(o, str) else o
+        c = F.col(f"_p.{name}")
+        sort_cols.append(c.desc() if direction == "desc" else c)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*sort_cols)
     if drop_copies:
-        order_key = F.struct(*order_cols)
-        local = (local
+        order_key = F.struct(*[F.col(f"_p.{o if isinstance(o, str) else o[0]}") for o in order])
+        local = (packed
                  .withColumn("_local", F.dense_rank().over(w) - 1)
                  .withColumn("_copy", F.coalesce(F.lag(order_key).over(w) == order_key, F.lit(False)))
                  .where(~F.col("_copy"))
                  .drop("_copy"))
     else:
-        local = local.withColumn("_local", F.row_number().over(w) - 1)
-    sizes = local.groupBy(*keys, "_chunk").agg((F.max("_local") + 1).alias("_n"))
+        local = packed.withColumn("_local", F.row_number().over(w) - 1)
+    sizes = local.groupBy(*keys, "_chunk").agg((F.max("_local") + 1).alias("_n"), F.count("_p").alias("_rows"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    return (local.join(starts, on=[*keys, "_chunk"], how="inner")
-            .withColumn(output, (F.col("_start") + F.col("_local")).cast("bigint"))
-            .drop("_chunk", "_local", "_start"))
+    numbered = local.join(starts, on=[*keys, "_chunk"], how="inner")
+    return numbered.select(*keys, *[F.col(f"_p.{c}").alias(c) for c in payload],
+                           (F.col("_start") + F.col("_local")).cast("bigint").alias(output))
 
 
 def with_neighbour(df: DataFrame, keys: Sequence[str], index: str, columns: dict[str, str], step: int = -1,

@@ -8,17 +8,35 @@ Spark's Kafka source produces exactly these columns.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_ID = ["topic", "partition", "offset"]
 ARRIVAL_ORDER = ["timestamp", "topic", "partition", "offset"]
+TOPIC_SCHEMA_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 TOPIC_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table `<folder>/<name>.parquet`, spread over the cluster when the scan is narrow."""
+    return spread_narrow_scan(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    Decoding JSON is the CPU-heavy step; a small table stored as one Parquet
+    row group would otherwise be decoded by one task. Large inputs already
+    have at least as many splits as cores and are left as they are, so the
+    extra shuffle only ever moves a small table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # A row-count observation keeps filters (which hold the JSON parse) above the repartition.
+        return df.repartition(cores).observe(f"scan_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
+    return df
 
 
 def read_kafka(spark: SparkSession, servers: str, *, topic: str | None = None, pattern: str | None = None,
@@ -37,10 +55,7 @@ def read_kafka(spark: SparkSession, servers: str, *, topic: str | None = None, p
     reader = reader.option("startingOffsets", starting_offsets)
     if stream and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(*[c for c in TOPIC_SCHEMA_COLUMNS])
-
-
-TOPIC_SCHEMA_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    return reader.load().select(*TOPIC_SCHEMA_COLUMNS)
 
 
 def pattern_matches(topic: Column, pattern: str) -> Column:
