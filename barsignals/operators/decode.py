@@ -72,7 +72,7 @@ def decode_prices(records: DataFrame, dedupe: bool = True) -> DataFrame:
     return d.select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("symbol"),
-        m["timestamp"].alias("timestamp_text"),
+        F.when(valid, m["timestamp"]).alias("timestamp_text"),
         *[F.when(valid, as_double(m[f])).alias(f) for f in ("open", "high", "low", "close")],
         F.when(valid, as_long(m["volume"])).alias("volume"),
         F.col("timestamp").alias("arrived_at"),
@@ -97,7 +97,7 @@ def decode_stats(records: DataFrame, dedupe: bool = True) -> DataFrame:
     return d.select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("symbol"),
-        m["lastTimestamp"].alias("last_timestamp"),
+        F.when(valid, m["lastTimestamp"]).alias("last_timestamp"),
         *[F.when(valid, as_double(m[src])).alias(dst) for src, dst in numeric],
         F.col("timestamp").alias("arrived_at"),
         "is_valid",

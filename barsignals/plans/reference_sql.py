@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) for the jobs whose result SQL can state exactly.
 
 Each `<job>.sql` file beside this module computes what the job of the same
-name returns, over views named like the tables. Shared building blocks
-(`decoded_prices`, `decoded_stats`, ...) are spliced in where a file says
-`{decoded_prices}`. Tests run both and compare.
+name returns, over views named like the tables. A file can splice in
+another where it says `{name}`; building blocks that are not jobs
+(`decoded_prices`, `decoded_stats`, `price_batches`) are not returned.
+Tests run both and compare.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 # Building blocks, not jobs of their own.
-_PARTS = {"decoded_prices", "decoded_stats", "price_batches", "quote_checks"}
+_PARTS = {"decoded_prices", "decoded_stats", "price_batches"}
 
 
 def _expand(text: str, parts: dict[str, str]) -> str:
@@ -24,7 +25,6 @@ def _expand(text: str, parts: dict[str, str]) -> str:
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     files = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
-    parts = {k: v for k, v in files.items() if k in _PARTS}
-    for _ in range(3):
-        parts = {k: _expand(v, parts) for k, v in parts.items()}
-    return {k: _expand(v, parts) for k, v in files.items() if k not in _PARTS}
+    for _ in range(4):
+        files = {k: _expand(v, files) for k, v in files.items()}
+    return {k: v for k, v in files.items() if k not in _PARTS}

@@ -1,22 +1,12 @@
 -- Five-arrival batch signals per symbol (DuckDB), from the topics named prices in any case.
-WITH d AS (
-  SELECT * FROM ({decoded_prices}) WHERE is_valid AND regexp_full_match(topic, 'prices', 'i')
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY arrived_at, topic, "partition", "offset") - 1 AS rnk FROM d
-), b AS (
-  SELECT symbol, rnk // 5 AS batch_id, count(*) AS n,
-         arg_max_null(timestamp_text, rnk) AS last_timestamp, arg_max_null(close, rnk) AS last_close,
-         sum(high) / count(*) AS mh, sum(low) / count(*) AS ml, sum(open) / count(*) AS mo, sum(close) / count(*) AS mc,
-         CAST(CAST(sum(volume) AS HUGEINT) // count(*) AS DOUBLE) AS mv
-  FROM ranked GROUP BY symbol, rnk // 5
-), s AS (
-  SELECT *, mv * (mh + ml + mo + mc) / 4.0 AS statistic FROM b
+WITH s AS (
+  SELECT *, mean_volume * (mean_high + mean_low + mean_open + mean_close) / 4.0 AS statistic FROM ({price_batches})
 ), p AS (
   SELECT *, coalesce(lag(statistic) OVER (PARTITION BY symbol ORDER BY batch_id), 0.0) AS previous FROM s
 ), dl AS (
-  SELECT *, CASE WHEN mv = 0 THEN (CASE WHEN statistic - previous > 0 THEN 'Infinity'::DOUBLE
-                                          WHEN statistic - previous < 0 THEN '-Infinity'::DOUBLE ELSE 'NaN'::DOUBLE END)
-                 ELSE (statistic - previous) / (100 * mv) END AS delta_percentage FROM p
+  SELECT *, CASE WHEN mean_volume = 0 THEN (CASE WHEN statistic - previous > 0 THEN 'Infinity'::DOUBLE
+                                                   WHEN statistic - previous < 0 THEN '-Infinity'::DOUBLE ELSE 'NaN'::DOUBLE END)
+                 ELSE (statistic - previous) / (100 * mean_volume) END AS delta_percentage FROM p
 )
 SELECT symbol, batch_id, last_timestamp, last_close, statistic, delta_percentage,
        CASE WHEN isnan(delta_percentage) THEN 'hold' WHEN delta_percentage > 0.01 THEN 'sell'
