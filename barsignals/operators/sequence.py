@@ -72,11 +72,22 @@ def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | tu
     sizes = local.groupBy(*keys, "_chunk").agg((F.max("_local") + 1).alias("_n"), F.count("_p").alias("_rows"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    numbered = local.join(starts, on=[*keys, "_chunk"], how="inner")
+    numbered = _join_null_safe(local, starts, [*keys, "_chunk"])
     return numbered.select(*keys, *[F.col(f"_p.{c}").alias(c) for c in payload],
                            (F.col("_start") + F.col("_local")).cast("bigint").alias(output))
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Inner equi-join on `on` where a null key matches a null key; `on` columns appear once.
+
+    Spark plans `<=>` keys as an ordinary hash-partitioned equi-join.
+    """
+    l, r = left.alias("_l"), right.alias("_r")
+    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in on]
+    rest = [c for c in right.columns if c not in on]
+    return l.join(r, cond, "inner").select("_l.*", *[F.col(f"_r.{c}") for c in rest])
+
+
 def with_neighbour(df: DataFrame, keys: Sequence[str], index: str, columns: dict[str, str], step: int = -1,
                    how: str = "left") -> DataFrame:
     """Join each row with the row of the same key at `index + step`.
@@ -105,6 +116,6 @@ def running_sum(df: DataFrame, keys: Sequence[str], index: str, value: str, outp
     totals = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_total"))
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_block", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
-    return (blocked.join(offsets, on=[*keys, "_block"], how="inner")
+    return (_join_null_safe(blocked, offsets, [*keys, "_block"])
             .withColumn(output, F.col("_carry") + F.col("_inblock"))
             .drop("_block", "_inblock", "_carry"))
