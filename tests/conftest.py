@@ -40,3 +40,12 @@ def small(data_root: str) -> str:
 @pytest.fixture(scope="session")
 def medium(data_root: str) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root: str) -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale factors")
+    return path
