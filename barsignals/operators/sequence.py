@@ -15,6 +15,12 @@ a hot symbol (one may hold a third of all rows) into a single task. Instead:
 4. Join the starts back on (key, chunk). The big side is already partitioned
    on those columns; adaptive execution broadcasts the starts when small.
 
+Rows in one chunk are bounded by a key's arrival rate times the chunk width,
+not by its total volume. Exact copies (equal in every order column) share a
+chunk, so when copies are to be dropped they are collapsed first, by an
+aggregate that combines on the map side: a large group of copies leaves each
+map task as a single row.
+
 Neighbour lookups (previous batch's statistic, next batch's close) are
 equi-joins on (key, index +/- 1), which hash-partition by both columns and
 so never gather one key in one task.
@@ -26,6 +32,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Width of an arrival chunk. Rows per chunk are bounded by a key's arrival
 # rate times this width; chunks per key by the time span divided by it.
@@ -53,6 +60,8 @@ def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | tu
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
+    if drop_copies:
+        df = drop_copies_early(df, keys, [o if isinstance(o, str) else o[0] for o in order])
     packed = df.select(*keys, chunk.alias("_chunk"), F.struct(*payload).alias("_p"))
     sort_cols = []
     for o in order:
@@ -60,16 +69,8 @@ def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | tu
         c = F.col(f"_p.{name}")
         sort_cols.append(c.desc() if direction == "desc" else c)
     w = Window.partitionBy(*keys, "_chunk").orderBy(*sort_cols)
-    if drop_copies:
-        order_key = F.struct(*[F.col(f"_p.{o if isinstance(o, str) else o[0]}") for o in order])
-        local = (packed
-                 .withColumn("_local", F.dense_rank().over(w) - 1)
-                 .withColumn("_copy", F.coalesce(F.lag(order_key).over(w) == order_key, F.lit(False)))
-                 .where(~F.col("_copy"))
-                 .drop("_copy"))
-    else:
-        local = packed.withColumn("_local", F.row_number().over(w) - 1)
-    sizes = local.groupBy(*keys, "_chunk").agg((F.max("_local") + 1).alias("_n"), F.count("_p").alias("_rows"))
+    local = packed.withColumn("_local", F.row_number().over(w) - 1)
+    sizes = local.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     numbered = _join_null_safe(local, starts, [*keys, "_chunk"])
@@ -77,6 +78,34 @@ def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | tu
                            (F.col("_start") + F.col("_local")).cast("bigint").alias(output))
 
 
+def drop_copies_early(df: DataFrame, keys: Sequence[str], same: Sequence[str]) -> DataFrame:
+    """One row per distinct (`keys`, `same`); nulls are equal to nulls.
+
+    The aggregate is partial on the map side, so copies are collapsed before
+    the shuffle. Of copies that differ elsewhere, the least row is kept (the
+    first, when a column cannot be ordered), so the choice does not depend on
+    arrival order across tasks.
+    """
+    group = [*keys, *[c for c in same if c not in keys]]
+    rest = [c for c in df.columns if c not in group]
+    if not rest:
+        return df.select(*group).distinct().select(*df.columns)
+    orderable = not any(_has_map(df.schema[c].dataType) for c in rest)
+    pick = F.min if orderable else F.first
+    kept = df.groupBy(*group).agg(pick(F.struct(*rest)).alias("_rest"))
+    return kept.select(*[F.col(c) if c in group else F.col(f"_rest.{c}").alias(c) for c in df.columns])
+
+
+def _has_map(t: T.DataType) -> bool:
+    if isinstance(t, T.MapType):
+        return True
+    if isinstance(t, T.StructType):
+        return any(_has_map(f.dataType) for f in t.fields)
+    if isinstance(t, T.ArrayType):
+        return _has_map(t.elementType)
+    return False
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Inner equi-join on `on` where a null key matches a null key; `on` columns appear once.
 
