@@ -123,3 +123,30 @@ def compact_stats(records: DataFrame) -> DataFrame:
     g = d.groupBy("topic", "symbol").agg(
         F.max_by(F.struct(*fields), F.struct("arrived_at", "partition", "offset")).alias("w"))
     return g.select("topic", "symbol", *[F.col(f"w.{c}").alias(c) for c in fields])
+
+
+def weekdays_before(day: Column) -> Column:
+    """Monday-to-Friday days from a fixed Monday up to, not including, `day`."""
+    since_monday = F.unix_date(day) - F.lit(4)   # 1970-01-05 was a Monday
+    weeks = F.floor(since_monday / 7)
+    return weeks * 5 + F.least(F.pmod(since_monday, F.lit(7)), F.lit(5))
+
+
+def bar_gaps(records: DataFrame, pattern: str = "prices") -> DataFrame:
+    """Weekdays with no bar between two consecutive bar dates of a symbol.
+
+    A quiet feed skips weekends and the odd holiday; a broken one leaves runs
+    of missing weekdays. Each row is a pair of consecutive bar dates with at
+    least one weekday between them. Bar dates are made distinct per symbol
+    first (an aggregate combined on the map side), so the `lag` window runs
+    over at most one row per symbol and day: its size per symbol is bounded by
+    the calendar span, not by the number of messages.
+    """
+    days = dated_prices(records, pattern).where(F.col("bar_date").isNotNull()).select("symbol", "bar_date").distinct()
+    w = Window.partitionBy("symbol").orderBy("bar_date")
+    pairs = days.withColumn("previous_date", F.lag("bar_date").over(w)).where(F.col("previous_date").isNotNull())
+    missing = weekdays_before(F.col("bar_date")) - weekdays_before(F.date_add(F.col("previous_date"), 1))
+    return (pairs.withColumn("missing_weekdays", missing.cast("int"))
+            .where(F.col("missing_weekdays") > 0)
+            .select("symbol", "previous_date", "bar_date",
+                    F.datediff("bar_date", "previous_date").alias("calendar_days"), "missing_weekdays"))

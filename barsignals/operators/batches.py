@@ -134,3 +134,36 @@ def roll_up_polls(records: DataFrame, per_poll: int = 1, topic: str = "stats",
     polls = summarise(stats_inputs(sequenced_stats(records, topic)), per_poll, neighbours=neighbours,
                       output="poll_id")
     return polls.withColumnRenamed("n_bars", "n_records")
+
+
+def volume_spikes(records: DataFrame, pattern: str = "prices", multiple: float = 3.0,
+                  size: int = BATCH_SIZE) -> DataFrame:
+    """Bars whose volume exceeds `multiple` times the previous batch's mean volume of the symbol.
+
+    Under the signal rule a volume jump alone can flip a batch's position,
+    so these bars explain many signals. The trailing mean is the previous
+    batch's integer mean volume, as in its summary; a symbol's first batch
+    has none and yields no spikes. Each bar goes to its own batch and, tagged,
+    to the next one, so a single `groupBy(symbol, batch_id)` holds a batch's
+    bars (at most `size` of them) next to the previous batch's volume sums.
+    """
+    bars = sequenced_bars(records, pattern)
+    own = F.floor(F.col("rank") / F.lit(size)).cast("bigint")
+    tagged = bars.withColumn("_r", F.explode(F.array(
+        F.struct(F.lit(True).alias("own"), own.alias("gid")),
+        F.struct(F.lit(False).alias("own"), (own + F.lit(1)).alias("gid")))))
+    is_own, is_prev = F.col("_r.own"), ~F.col("_r.own")
+    bar = F.struct("rank", "timestamp_text", "volume", "topic", "partition", "offset")
+    g = tagged.groupBy("symbol", F.col("_r.gid").alias("batch_id")).agg(
+        F.collect_list(F.when(is_own, bar)).alias("_bars"),
+        F.sum(F.when(is_prev, F.col("volume").cast("decimal(38,0)"))).alias("_pv"),
+        F.count(F.when(is_prev, F.lit(1))).alias("_pn"))
+    g = g.where((F.col("_pn") > 0) & (F.size("_bars") > 0))
+    g = g.withColumn("trailing_mean_volume", F.expr("_pv div _pn").cast("double"))
+    b = g.select("symbol", "batch_id", "trailing_mean_volume", F.explode("_bars").alias("b")).select(
+        "symbol", "batch_id", "b.*", "trailing_mean_volume")
+    ratio = F.when(F.col("trailing_mean_volume") > 0, F.col("volume") / F.col("trailing_mean_volume"))
+    return (b.where(F.col("volume") > F.lit(multiple) * F.col("trailing_mean_volume"))
+            .withColumn("ratio", ratio)
+            .select("symbol", "batch_id", "rank", "timestamp_text", "volume", "trailing_mean_volume", "ratio",
+                    "topic", "partition", "offset"))

@@ -274,6 +274,16 @@ def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     return bars.daily_bars(price_records(spark, folder))
 
 
+def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive bar dates of a symbol with weekdays missing between them."""
+    return bars.bar_gaps(price_records(spark, folder))
+
+
+def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars with more than three times the previous batch's mean volume."""
+    return batches.volume_spikes(price_records(spark, folder))
+
+
 def intraday_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly summaries of intraday bars."""
     return bars.intraday_window_stats(price_records(spark, folder))

@@ -191,3 +191,61 @@ def test_adding_a_symbol_leaves_the_others_unchanged(spark):
     b = batches.summarise_topics(_records(spark, base + extra)).toPandas()
     b = b[b["symbol"] == "AAA"].sort_values("batch_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b[a.columns])
+
+
+def test_bar_gaps_count_weekdays_between_bar_dates(spark):
+    from barsignals.operators.bars import bar_gaps
+
+    dates = {
+        "AAA": ["2024-03-01", "2024-03-04", "2024-03-05", "2024-03-08", "2024-03-18", "2024-3-20"],  # Fri, Mon, ...
+        "BBB": ["2024-03-02", "2024-03-03"],                                    # a weekend only: no gap
+        "CCC": ["2023-12-29", "2024-01-02", "2024-01-02", "2024-01-02 10:30"],  # the same day three times
+    }
+    rows, off = [], 0
+    for sym, ds in dates.items():
+        for d in ds:
+            rows.append((sym, _bar(d, 1, 2, 1, 1, 10), "prices", 0, off, off))
+            off += 1
+    rows.append(("AAA", _bar("2024-03-12", 1, 2, 1, 1, 10), "quotes", 0, off, off))  # not a price topic
+    rows.append(("AAA", '{"timestamp":"2024-03-13"}', "prices", 0, off + 1, off + 1))  # invalid message
+    got = bar_gaps(_records(spark, rows)).toPandas()
+
+    def plain(sym):
+        days = sorted({pd.Timestamp(d[:10].replace("-3-", "-03-")).date() for d in dates[sym]})
+        out = []
+        for a, b in zip(days, days[1:]):
+            n = int(pd.bdate_range(a + datetime.timedelta(days=1), b - datetime.timedelta(days=1)).size)
+            if n > 0:
+                out.append((sym, a, b, (b - a).days, n))
+        return out
+
+    expected = sorted(plain("AAA") + plain("BBB") + plain("CCC"))
+    actual = sorted(tuple(r) for r in got[["symbol", "previous_date", "bar_date", "calendar_days",
+                                          "missing_weekdays"]].itertuples(index=False))
+    assert actual == expected
+    assert [r[4] for r in expected] == [2, 5, 1, 1]
+
+
+def test_volume_spikes_match_plain_rule(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        sym = "HOT" if i % 3 else rng.choice(["a", "b"])
+        volume = rng.choice([0, 10, 12, 100, 400, -5]) if i % 7 else 10_000
+        rows.append((sym, _bar(f"2024-01-{1 + i % 28:02d}", 1, 2, 1, 1, volume), "prices", i % 4, i, i // 2))
+    rows.append(rows[10])                                                  # a whole copy
+    records = _records(spark, rows)
+    got = batches.volume_spikes(records).toPandas()
+
+    seq = batches.sequenced_bars(records).select("symbol", "rank", "volume", "offset").toPandas()
+    seq["batch_id"] = seq["rank"] // 5
+    sums = seq.groupby(["symbol", "batch_id"])["volume"].agg(["sum", "count"]).reset_index()
+    sums["mean"] = [float(math.trunc(s / n)) if abs(s) < 2**52 else None for s, n in zip(sums["sum"], sums["count"])]
+    prev = sums.assign(batch_id=sums["batch_id"] + 1)[["symbol", "batch_id", "mean"]]
+    joined = seq.merge(prev, on=["symbol", "batch_id"])
+    expected = joined[joined["volume"] > 3.0 * joined["mean"]]
+    assert sorted(got["offset"].tolist()) == sorted(expected["offset"].tolist())
+    assert len(got) > 0
+    by_offset = got.set_index("offset")
+    for r in expected.itertuples():
+        assert by_offset.loc[r.offset, "trailing_mean_volume"] == r.mean
