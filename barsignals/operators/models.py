@@ -1,7 +1,10 @@
 """Learning from batch summaries: a trend forecast, a direction classifier, symbol clusters.
 
 Fits are expressed as aggregates (least squares from sums) or as Spark ML
-estimators, which train across the cluster.
+estimators, which train across the cluster. An estimator passes over its
+input several times (scaling, then each solver iteration, then scoring), so
+the feature table is checkpointed first: the pipeline from raw messages runs
+once, and a lost executor re-reads the checkpoint instead of recomputing it.
 """
 
 from __future__ import annotations
@@ -76,7 +79,7 @@ def direction_classifier(records: DataFrame, pattern: str = "prices") -> DataFra
     Returns one row per split with rows, accuracy and the majority-class
     accuracy as a baseline.
     """
-    data = _direction_features(records, pattern)
+    data = _direction_features(records, pattern).checkpoint()
     train = data.where(~F.col("is_test"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features")
@@ -107,7 +110,7 @@ def cluster_symbols(records: DataFrame, pattern: str = "prices", k: int = 4, see
         F.avg((F.col("position") == "hold").cast("double")).alias("hold_share"),
         F.coalesce(F.avg(clipped), F.lit(0.0)).alias("mean_delta"),
         F.coalesce(F.stddev_samp(clipped), F.lit(0.0)).alias("delta_volatility"),
-        F.avg((~finite).cast("double")).alias("non_finite_share"))
+        F.avg((~finite).cast("double")).alias("non_finite_share")).checkpoint()
     cols = ["sell_share", "buy_share", "hold_share", "mean_delta", "delta_volatility", "non_finite_share"]
     assembler = VectorAssembler(inputCols=cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
