@@ -97,14 +97,19 @@ def scored_batches(records: DataFrame, pattern: str = "prices") -> DataFrame:
 
 
 def signal_hit_rate(records: DataFrame, pattern: str = "prices") -> DataFrame:
-    """Per symbol: scored sells and buys, how many were right, and the hit rate."""
-    s = scored_batches(records, pattern)
-    p = F.col("position")
+    """Per symbol: scored sells and buys, how many were right, and the hit rate.
+
+    Every symbol with signals gets a row; one whose batches are never followed
+    by another has zero counts and a null rate.
+    """
+    s = signals_with_history(records, pattern, (batches.PREVIOUS, batches.NEXT))
+    scored = F.col("next_n") > 0
+    sell, buy = scored & (F.col("position") == "sell"), scored & (F.col("position") == "buy")
     out = s.groupBy("symbol").agg(
-        _count_if(p == "sell").alias("sells"),
-        _count_if((p == "sell") & F.col("went_down")).alias("sells_right"),
-        _count_if(p == "buy").alias("buys"),
-        _count_if((p == "buy") & F.col("went_up")).alias("buys_right"))
+        _count_if(sell).alias("sells"),
+        _count_if(sell & (F.col("next_mean_close") < F.col("mean_close"))).alias("sells_right"),
+        _count_if(buy).alias("buys"),
+        _count_if(buy & (F.col("next_mean_close") > F.col("mean_close"))).alias("buys_right"))
     scored = F.col("sells") + F.col("buys")
     return out.withColumn("hit_rate", F.when(scored > 0, (F.col("sells_right") + F.col("buys_right")) / scored))
 
