@@ -25,27 +25,23 @@ FEATURES = ["ret_prev", "range_share", "delta_clipped", "volume_change", "is_sel
 def predict_next_close(records: DataFrame, pattern: str = "prices", min_batches: int = 3) -> DataFrame:
     """Per symbol: least-squares trend of mean close over all but the latest batch, tested on the latest.
 
-    The sums of the normal equations are one aggregate per symbol; batches
-    with a next batch are the fitting set and the one without is the target.
+    The fit is one aggregate per symbol: Spark's `regr_slope` and
+    `regr_intercept` over the batches that have a next batch (the others are
+    passed as nulls, which the regression skips). They merge partial
+    moments, so a symbol with billions of batches neither gathers in one
+    task nor loses precision the way raw sums of squares would.
     """
     s = batches.summarise_topics(records, pattern, neighbours=(batches.NEXT,))
     fit = F.col("next_n") > 0
-    x = F.col("batch_id").cast("double")
-    y = F.col("mean_close")
-
-    def fsum(c):
-        return F.sum(F.when(fit, c))
-
+    x = F.when(fit, F.col("batch_id").cast("double"))
+    y = F.when(fit, F.col("mean_close"))
     g = s.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("batches"),
-        F.count(F.when(fit, 1)).cast("double").alias("n"),
-        fsum(x).alias("sx"), fsum(y).alias("sy"), fsum(x * x).alias("sxx"), fsum(x * y).alias("sxy"),
+        F.regr_intercept(y, x).alias("a"),
+        F.regr_slope(y, x).alias("b"),
         F.max("batch_id").alias("last"),
         F.max_by("mean_close", "batch_id").alias("actual"))
-    b = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx"))
     out = (g.where(F.col("batches") >= min_batches)
-           .withColumn("b", b)
-           .withColumn("a", (F.col("sy") - F.col("b") * F.col("sx")) / F.col("n"))
            .withColumn("predicted", F.col("a") + F.col("b") * F.col("last")))
     return out.select("symbol", "a", "b", "predicted", "actual",
                       F.abs(F.col("predicted") - F.col("actual")).alias("abs_error"))
