@@ -3,7 +3,7 @@
 Each `<job>.sql` file beside this module computes what the job of the same
 name returns, over views named like the tables. A file can splice in
 another where it says `{name}`; building blocks that are not jobs
-(`decoded_prices`, `decoded_stats`, `price_batches`) are not returned.
+(`decoded_prices`, `decoded_stats`, `price_batches`, `quote_checks`) are not returned.
 Tests run both and compare.
 """
 
@@ -13,7 +13,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 # Building blocks, not jobs of their own.
-_PARTS = {"decoded_prices", "decoded_stats", "price_batches"}
+_PARTS = {"decoded_prices", "decoded_stats", "price_batches", "quote_checks"}
 
 
 def _expand(text: str, parts: dict[str, str]) -> str:
