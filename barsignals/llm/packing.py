@@ -8,49 +8,93 @@ numbered across the cluster, and their numbers give them their places.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Words whose ids a Python worker remembers, and the longest it remembers.
-REMEMBERED, LONGEST = 400_000, 48
+# Words whose ids a Python worker remembers, and the longest that it remembers.
+REMEMBERED, LONGEST = 1_000_000, 40
+# A letter and a mark after it. The tokenizer splits them anyway; a blank between them makes fewer distinct words.
+MARKED = r"(\pL)([.,;:!?#*$%&)])"
+# Documents whose distinct words are looked up together.
+TOGETHER = 4_000
 # Pieces of one length that are numbered together in one task, on average.
 NUMBERED_TOGETHER = 5_000
 
-_loaded: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 
 
-def _encoder(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and its remembered words, kept for as long as the Python worker lives."""
-    if path not in _loaded:
-        _loaded[path] = Tokenizer.from_file(path), {}
-    return _loaded[path]
+def byte_letters() -> str:
+    """The character that byte-level vocabularies write for each byte: itself where it is visible, else one from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(b if b in visible else next(others)) for b in range(256))
 
 
-def token_ids(texts: list[str], path: str) -> list[bytes]:
-    """The token ids of each text, as little-endian unsigned 32-bit numbers.
+class Words:
+    """The token ids of single words, as little-endian unsigned 32-bit numbers.
 
-    Meant for tokenizers that split at white space and drop it, so that the ids of a text are those
-    of its words in turn. Most words of a text were seen before, so only new ones are encoded.
+    For byte-level tokenizers that put text in lower case, drop white space and split letters from
+    all else, so that the ids of a text are those of its words in turn. A word of Latin letters is then
+    one entry of the model: looking it up directly gives the ids that `encode` gives, in a third of
+    the time. All other words are encoded.
     """
-    tokenizer, known = _encoder(path)
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    if len(known) > REMEMBERED:
-        known.clear()
-    fresh = list({word for words in split for word in words if word not in known})
-    for at in range(0, len(fresh), 10_000):
-        some = fresh[at:at + 10_000]
-        for word, code in zip(some, tokenizer.encode_batch(some, add_special_tokens=False)):
-            known[word] = np.array(code.ids, dtype="<u4").tobytes()
-    ids = [b"".join([known[word] for word in words]) for words in split]
-    for word in fresh:
-        if len(word) > LONGEST:
-            del known[word]
-    return ids
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.letters = dict(enumerate(byte_letters()))
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, word: str) -> bytes:
+        if (ids := self.known.get(word)) is None:
+            lower = word.lower()
+            # Lower case can add a mark to a letter, so that too must be all letters.
+            if word.isalpha() and lower.isalpha() and max(word) < "\u0250":
+                written = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.letters)
+                ids = packed_numbers([token.id for token in self.tokenizer.model.tokenize(written)])
+            else:
+                ids = self.encoded(word)
+            if len(word) <= LONGEST:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                self.known[word] = ids
+        return ids
+
+    def encoded(self, text: str) -> bytes:
+        return packed_numbers(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def packed_numbers(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@cache
+def words_of(path: str) -> Words:
+    """The words of a tokenizer, kept for as long as the Python worker lives."""
+    return Words(path)
+
+
+def token_ids(texts: pa.Array, path: str) -> list[np.ndarray]:
+    """The token ids of each text (null: none). Every distinct word of `texts` is looked up once."""
+    texts = pc.replace_substring_regex(pc.fill_null(texts, ""), MARKED, r"\1 \2")
+    words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+    coded = words.flatten().dictionary_encode()
+    ids = list(map(words_of(path).ids, coded.dictionary.to_pylist()))
+    sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
+    ids = np.frombuffer(b"".join(ids), dtype="<u4")
+    word = coded.indices.to_numpy()
+    length = sizes[word]
+    ends = np.cumsum(length)
+    first = (np.cumsum(sizes) - sizes)[word] - (ends - length)
+    tokens = ids[np.repeat(first, length) + np.arange(length.sum())]
+    last_words = np.cumsum(pc.list_value_length(words).to_numpy())
+    return np.split(tokens, ends[last_words[:-1] - 1])
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_id: int = 0) -> DataFrame:
@@ -62,13 +106,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_
     """
     schema = docs.select("doc_id", F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"),
                          F.lit(0).cast("long").alias("length"), F.lit(b"").alias("ids")).schema
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = packed_numbers([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                ids = [x + end for x in token_ids([t or "" for t in some.column(1).to_pylist()], tokenizer_path)]
+            for at in range(0, batch.num_rows, TOGETHER):
+                some = batch.slice(at, TOGETHER)
+                ids = [x.tobytes() + end for x in token_ids(some.column(1), tokenizer_path)]
                 made = [(i, n, begin // 4, x[begin:begin + 4 * longest]) for i, x in enumerate(ids)
                         for n, begin in enumerate(range(0, len(x), 4 * longest))]
                 rows, piece, start, parts = zip(*made)
