@@ -23,9 +23,9 @@ LIMITS = (
     ("n_words", 50, None),
     ("repeat_ratio", None, 0.5),
     ("word_length", 2, 12),
-    ("symbol_ratio", None, 0.2),
+    ("symbol_ratio", None, 0.05),
     ("stop_ratio", 0.02, None),
-    ("dup_line_ratio", None, 0.3),
+    ("dup_line_ratio", None, 0.4),
 )
 
 

@@ -133,7 +133,7 @@ def links_by_look_up(variant: int, prints: np.ndarray, max_bits: int) -> tuple[n
 
 
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links `a`, `b` between distinct fingerprints that connect all those at most `max_bits` apart."""
+    """Links `a`, `b` that connect all those of the distinct `prints` that are at most `max_bits` apart."""
 
     def links(variant: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.concatenate([[True], variant[1:] != variant[:-1]]))
@@ -162,7 +162,9 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         if held:
             yield from links(*(np.concatenate(x).view(np.uint64) for x in zip(*held)))
 
-    met = variants(prints.select("fingerprint").distinct(), max_bits)
+    # A few megabytes of fingerprints make many rows, so they are spread before.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    met = variants(spread, max_bits)
     met = met.select("variant", "fingerprint").repartition("variant").sortWithinPartitions("variant")
     return met.mapInArrow(meet, "a long, b long").distinct()
 

@@ -54,12 +54,12 @@ def text_form(hashes: Column) -> Column:
 def with_next(docs: DataFrame, key: str, value: str) -> DataFrame:
     """`key`, `value` and `next`: the value of the row with the next higher key; the last has the first row's.
 
-    No sort passes through one task: keys are cut into as many ranges as a shuffle has partitions,
+    No sort passes through one task: keys are cut into four ranges for each shuffle partition,
     and the first row of each range is also sent to the range before. The driver holds one key for
     each range. Rows with equal keys follow each other by value; rows without a key have a null `next`
     or that of another such row.
     """
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = docs.select(key).dropna().repartitionByRange(ranges, key)
     firsts = keys.groupBy(F.spark_partition_id().alias("range")).agg(F.min(key).alias("first")).collect()
     bounds = F.array(*(F.lit(first) for first in sorted({row["first"] for row in firsts})))

@@ -3,7 +3,7 @@
 Only whole documents carry labels, so tokens get theirs from them: a word of a toxic document is
 labelled toxic when its form is found in toxic documents far more often than in others. On these
 labels the field learns weights of word forms and of staying in or leaving a toxic span.
-Forward-backward gives each token's probability; a document's score comes from their sum and maximum.
+Forward-backward gives each token's probability; a document's score comes from all of them and the highest.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ CHAIN = 64
 SLOTS = 1 << 17
 # Word forms whose weight a Python worker remembers.
 REMEMBERED = 400_000
-# A form marks toxic words from this many toxic documents on, and this share of those that have it.
-TOXIC_DOCUMENTS, TOXIC_SHARE = 5, 0.9
+# A form marks toxic words when this many toxic documents have it, and when they are this share of all that do.
+TOXIC_DOCUMENTS, TOXIC_SHARE = 10, 0.45
 
 
 def forms(word: str) -> list[int]:
@@ -86,12 +86,13 @@ class ChainField:
         return [part.reshape(-1)[:len(e)] for part, e in zip(np.split(toxic, ends[:-1]), emissions)]
 
     def scores(self, marginals: list[np.ndarray]) -> np.ndarray:
-        """Scores of documents from the sum and the maximum of their tokens' probabilities."""
+        """Scores of documents from their tokens' probabilities."""
         return 1 / (1 + np.exp(-np.clip(evidence(marginals) @ self.document, -30, 30)))
 
 
 def evidence(marginals: list[np.ndarray]) -> np.ndarray:
-    return np.array([[1.0, np.log1p(m.sum()), m.max(initial=0.0)] for m in marginals]).reshape(-1, 3)
+    """For each text a constant, the evidence of all its tokens together, and that of the strongest."""
+    return np.array([[1.0, -np.log(1.001 - m).sum(), m.max(initial=0.0)] for m in marginals]).reshape(-1, 3)
 
 
 class Emissions(dict):
@@ -112,7 +113,7 @@ class Emissions(dict):
 
 
 def toxic_words(texts: list[list[str]], labels: np.ndarray) -> set[str]:
-    """Words with a form that toxic documents have and others hardly ever do."""
+    """Words with a form that is far more frequent in toxic documents than in others."""
     known: dict[str, list[int]] = {}
     toxic, all_of_them = Counter(), Counter()
     for words, label in zip(texts, labels):
@@ -120,12 +121,12 @@ def toxic_words(texts: list[list[str]], labels: np.ndarray) -> set[str]:
         for word in set(words):
             if word not in known:
                 known[word] = forms(word)
-            found.update(known[word][:1])
+            found.update(known[word][:3])
         all_of_them.update(found)
         if label > 0.5:
             toxic.update(found)
     marks = {slot for slot, n in toxic.items() if n >= TOXIC_DOCUMENTS and n >= TOXIC_SHARE * all_of_them[slot]}
-    return {word for word, found in known.items() if found[0] in marks}
+    return {word for word, found in known.items() if not marks.isdisjoint(found[:3])}
 
 
 def fit_texts(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 64, seed: int = 7) -> ChainField:
