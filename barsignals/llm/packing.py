@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Words whose ids a Python worker remembers, and the longest that it remembers.
-REMEMBERED, LONGEST = 1_000_000, 40
+REMEMBERED, LONGEST = 600_000, 40
 # A letter and a mark after it. The tokenizer splits them anyway; a blank between them makes fewer distinct words.
 MARKED = r"(\pL)([.,;:!?#*$%&)])"
 # Documents whose distinct words are looked up together.
-TOGETHER = 4_000
+TOGETHER = 1_000
 # Pieces of one length that are numbered together in one task, on average.
 NUMBERED_TOGETHER = 5_000
 

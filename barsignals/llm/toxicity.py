@@ -9,7 +9,6 @@ Forward-backward gives each token's probability; a document's score comes from a
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from barsignals.llm.quality import labelled_sample
 
 # Labelled documents that the model is fitted on at most, the first ones by hash of their id.
-FITTED_DOCUMENTS = 12_000
+FITTED_DOCUMENTS = 6_000
 # Tokens in one chain; longer texts make several.
 CHAIN = 64
 SLOTS = 1 << 17
@@ -112,31 +111,26 @@ class Emissions(dict):
         return np.array(list(map(self.__getitem__, text.split())), dtype=np.float64)
 
 
-def toxic_words(texts: list[list[str]], labels: np.ndarray) -> set[str]:
-    """Words with a form that is far more frequent in toxic documents than in others."""
-    known: dict[str, list[int]] = {}
-    toxic, all_of_them = Counter(), Counter()
-    for words, label in zip(texts, labels):
-        found = set()
-        for word in set(words):
-            if word not in known:
-                known[word] = forms(word)
-            found.update(known[word][:3])
-        all_of_them.update(found)
-        if label > 0.5:
-            toxic.update(found)
-    marks = {slot for slot, n in toxic.items() if n >= TOXIC_DOCUMENTS and n >= TOXIC_SHARE * all_of_them[slot]}
-    return {word for word, found in known.items() if not marks.isdisjoint(found[:3])}
+def toxic_types(slots: np.ndarray, tokens: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """True for each word with a form that is far more frequent in toxic documents than in others.
+
+    `slots` has the forms of each word, `tokens` the words of each document by their place in `slots`.
+    """
+    toxic, every = np.zeros(SLOTS, dtype=np.int64), np.zeros(SLOTS, dtype=np.int64)
+    for words, label in zip(tokens, labels):
+        found = np.unique(slots[np.unique(words), :3])
+        every[found] += 1
+        toxic[found] += label > 0.5
+    marks = (toxic >= TOXIC_DOCUMENTS) & (toxic >= TOXIC_SHARE * every)
+    return marks[slots[:, :3]].any(axis=1)
 
 
 def fit_texts(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 64, seed: int = 7) -> ChainField:
     """A field fitted on texts and their labels; without texts, one that scores each 0.5."""
-    words = [text.split() for text in texts]
-    marked = toxic_words(words, labels)
-    types = {word: i for i, word in enumerate(sorted({w for ws in words for w in ws}))}
-    slots = np.array([forms(word) for word in types], dtype=np.int64).reshape(-1, 4)
-    is_toxic = np.array([word in marked for word in types], dtype=bool)
-    tokens = [np.array([types[w] for w in ws], dtype=np.int64) for ws in words]
+    types: dict[str, int] = {}
+    tokens = [np.array([types.setdefault(w, len(types)) for w in text.split()], dtype=np.int32) for text in texts]
+    slots = np.array([forms(word) for word in types], dtype=np.int32).reshape(-1, 4)
+    is_toxic = toxic_types(slots, tokens, labels)
     model = ChainField(np.zeros(SLOTS), np.zeros((2, 2)), np.zeros(3))
     draw = np.random.default_rng(seed)
     power, move_power = np.full(SLOTS, 1e-3), np.full((2, 2), 1e-3)
