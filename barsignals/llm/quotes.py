@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.llm.components import connected_components
 from barsignals.llm.tables import stored
 
 QUOTE_MARKS = r"^\s*(?:>\s?)+"
@@ -39,6 +38,21 @@ def without_quotes(text: Column) -> Column:
     return F.when(quotes, F.regexp_replace(F.array_join(own, "\n"), r"^\s*\n|\s+$", "")).otherwise(text)
 
 
+def thread_starts(parents: DataFrame) -> DataFrame:
+    """`conv_id`, `turn` and `thread_turn`, the first message above each that has a `parent_turn`.
+
+    Every round looks up from where the last one ended, so the way doubles each time.
+    """
+    ways = parents.select("conv_id", "turn", F.col("parent_turn").alias("thread_turn"))
+    while True:
+        above = ways.select("conv_id", F.col("turn").alias("thread_turn"), F.col("thread_turn").alias("higher"))
+        ways = ways.join(above, ["conv_id", "thread_turn"], "left")
+        ways = stored(ways.select("conv_id", "turn", F.coalesce("higher", "thread_turn").alias("thread_turn"), "higher"), "threads")
+        if ways.where("higher is not null").isEmpty():
+            return ways.drop("higher")
+        ways = ways.drop("higher")
+
+
 def reply_order(messages: DataFrame) -> DataFrame:
     """`messages` without quotes, with what each answers, every thread in order.
 
@@ -57,10 +71,7 @@ def reply_order(messages: DataFrame) -> DataFrame:
     known = quoted.join(stored(written, "written-passages"), ["conv_id", "passage"]).where("written_turn < turn")
     parents = known.groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "written_turn"))["written_turn"].alias("parent_turn"))
     parents = stored(parents, "reply-links")
-    at = lambda turn: F.struct(F.col("conv_id").alias("conv_id"), F.col(turn).alias("turn"))
-    threads = connected_components(parents.select(at("turn").alias("a"), at("parent_turn").alias("b")), "a", "b")
-    threads = threads.select("node.conv_id", "node.turn", F.col("root.turn").alias("thread_turn"))
-    found = parents.join(threads, ["conv_id", "turn"])
+    found = parents.join(thread_starts(parents), ["conv_id", "turn"])
     rows = messages.select("conv_id", "turn", F.struct(*(F.col(f"`{c}`") for c in messages.columns)).alias("message"))
     kept = {c: F.col("message")[c] for c in messages.columns if c not in ("parent_turn", "thread_turn")}
     kept["text"] = without_quotes(F.col("message.text"))
