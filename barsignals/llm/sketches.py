@@ -27,8 +27,8 @@ def shingle_hashes(found: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def sketch(found: Column, shingle_words: int = SHINGLE_WORDS, fraction: float = KEPT_FRACTION) -> Column:
     """The sorted distinct shingle hashes below `fraction` of their range; empty for no words."""
-    below = int(-(1 << 63) + fraction * (1 << 64))
-    return F.array_sort(F.array_distinct(F.filter(shingle_hashes(found, shingle_words), lambda h: h < below)))
+    last = int(fraction * (1 << 64)) - (1 << 63) - 1
+    return F.array_sort(F.array_distinct(F.filter(shingle_hashes(found, shingle_words), lambda h: h <= last)))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,16 @@ from barsignals.config import run_folder
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers find this package where the driver found it, also when it isn't installed."""
+    environment = spark.sparkContext.environment
+    paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), str(Path(__file__).parents[2])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `<folder>/<name>.parquet`."""
+    share_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
