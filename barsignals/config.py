@@ -2,7 +2,7 @@
 
 Jobs that must cut lineage or keep streaming checkpoints write under the
 cluster's shared checkpoint folder, `spark.checkpoint.dir`. It is read from
-the session; the library never invents a machine-local folder.
+the session; the library never uses a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -34,12 +34,14 @@ def build_session(master: str | None = None, app_name: str = "barsignals", **con
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; an error when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder that `spark.checkpoint.dir` names.
+
+    Where it is unset, as in a first local trial, a folder in the session's warehouse takes its place.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -84,3 +84,8 @@ def double_text(x: Column) -> Column:
         return F.when(too_long, _java_layout(_shortest_scientific(v), v)).otherwise(cast)
 
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(_let(x, spell))
+
+
+def whole_sum(column: str) -> Column:
+    """The sum of a bigint column as a bigint; null for a group whose sum doesn't fit, which stops no other group."""
+    return F.sum(F.col(column).cast("decimal(38,0)")).try_cast("bigint")

@@ -83,8 +83,3 @@ def symbol_from_path(path: Column) -> Column:
     """The last path segment without a final `.csv` in any letter case."""
     base = F.regexp_extract(path, r"([^/]*)$", 1)
     return F.regexp_replace(base, r"(?i)\.csv$", "")
-
-
-def utf8_text(raw: Column) -> Column:
-    """Binary key or value as UTF-8 text, null kept."""
-    return raw.cast("string")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsignals.functions.numbers import whole_sum
 from barsignals.functions.text import LENIENT_DATE_PATTERN, lenient_date
 from barsignals.operators.advice import statistic_of
 from barsignals.functions.signals import DEFAULT_THRESHOLD, delta_percentage, position
@@ -48,7 +49,7 @@ def daily_bars(records: DataFrame, pattern: str = "prices") -> DataFrame:
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", _arrival_key()).alias("close"),
-        F.sum("volume").alias("volume"),
+        whole_sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("records")).select(
         "symbol", "bar_date", "open", "high", "low", "close", "volume", "records")
 

@@ -15,8 +15,7 @@ with itself (which would evaluate the whole pipeline twice) or running a
 `lag` window per symbol (which would put a hot symbol in one task), each row
 is sent to its own batch and, tagged, to the batch that needs it as a
 neighbour. One `groupBy(symbol, batch_id)` then yields a batch's own means
-and its neighbours' means together. The aggregate is partial on the map side,
-so the extra rows cost about one extra partial row per batch in the shuffle.
+and its neighbours' means together.
 """
 
 from __future__ import annotations
@@ -77,13 +76,20 @@ def _means(prefix: str, role: Column | None, index: str) -> list[Column]:
         return F.col(c) if role is None else F.when(role, F.col(c))
 
     n = F.count(F.lit(1) if role is None else F.when(role, F.lit(1)))
+    prices = F.struct(F.col(index).alias("at"), "_h", "_l", "_o", "_c")
+    prices = F.array_sort(F.collect_list(prices if role is None else F.when(role, prices)))
+
+    def mean(c: str) -> Column:
+        """Added up in arrival order, so that reruns agree to the last bit; a batch holds a few rows."""
+        return F.aggregate(prices, F.lit(0.0), lambda total, x: total + F.coalesce(x[c], F.lit(0.0))) / F.nullif(n, F.lit(0))
+
     return [
         n.alias(f"{prefix}n"),
         F.max_by(pick("_ts"), pick(index)).alias(f"{prefix}last_timestamp"),
-        (F.sum(pick("_h")) / n).alias(f"{prefix}mean_high"),
-        (F.sum(pick("_l")) / n).alias(f"{prefix}mean_low"),
-        (F.sum(pick("_o")) / n).alias(f"{prefix}mean_open"),
-        (F.sum(pick("_c")) / n).alias(f"{prefix}mean_close"),
+        mean("_h").alias(f"{prefix}mean_high"),
+        mean("_l").alias(f"{prefix}mean_low"),
+        mean("_o").alias(f"{prefix}mean_open"),
+        mean("_c").alias(f"{prefix}mean_close"),
         F.sum(pick("_v").cast("decimal(38,0)")).alias(f"{prefix}sum_volume"),
         F.max_by(pick("_last"), pick(index)).alias(f"{prefix}last_close"),
     ]

@@ -31,6 +31,15 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
+def _is_whole(text: Column) -> Column:
+    """False when something follows the JSON text.
+
+    A parser stops at the bracket that closes its wrapping, so `{}] tail` passes in `[...]`. Within
+    an object the same text is an error, and what passes there fails in `[...]`.
+    """
+    return F.coalesce(F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1, F.lit(False))
+
+
 def _decode(records: DataFrame, fields: list[str]) -> DataFrame:
     """Parse each value once into a map of its top-level names; derive presence, validity and reason.
 
@@ -39,7 +48,7 @@ def _decode(records: DataFrame, fields: list[str]) -> DataFrame:
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(_wrapped(text), "array<map<string,string>>", _JSON_OPTIONS)
-    utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & _is_whole(text)
     obj = F.when(utf8 & (F.size(parsed) == 1), parsed[0])
     d = records.withColumn("_m", obj)
     m = F.col("_m")

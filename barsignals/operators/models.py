@@ -16,6 +16,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsignals.config import checkpoint_root
 from barsignals.operators import batches
 from barsignals.operators.reports import signals_with_history
 
@@ -75,6 +76,7 @@ def direction_classifier(records: DataFrame, pattern: str = "prices") -> DataFra
     Returns one row per split with rows, accuracy and the majority-class
     accuracy as a baseline.
     """
+    checkpoint_root(records.sparkSession)
     data = _direction_features(records, pattern).checkpoint()
     train = data.where(~F.col("is_test"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
@@ -96,6 +98,7 @@ def cluster_symbols(records: DataFrame, pattern: str = "prices", k: int = 4, see
     deviation of the finite deltas (clipped to [-1, 1]), and the share of
     non-finite deltas. Returns symbol, cluster and the features.
     """
+    checkpoint_root(records.sparkSession)
     s = signals_with_history(records, pattern)
     d = F.col("delta_percentage")
     finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))

@@ -1,4 +1,4 @@
-"""Ordered numbering and neighbour lookups that stay parallel under key skew.
+"""Ordered numbering that stays parallel under key skew.
 
 Batching "every five arrivals of a symbol" needs each record's position in
 its symbol's arrival sequence. A window partitioned by symbol alone would put
@@ -20,10 +20,6 @@ not by its total volume. Exact copies (equal in every order column) share a
 chunk, so when copies are to be dropped they are collapsed first, by an
 aggregate that combines on the map side: a large group of copies leaves each
 map task as a single row.
-
-Neighbour lookups (previous batch's statistic, next batch's close) are
-equi-joins on (key, index +/- 1), which hash-partition by both columns and
-so never gather one key in one task.
 """
 
 from __future__ import annotations
@@ -32,7 +28,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Width of an arrival chunk. Rows per chunk are bounded by a key's arrival
 # rate times this width; chunks per key by the time span divided by it.
@@ -51,17 +46,14 @@ def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | tu
 
     `order` names columns, each ascending or given as `(name, "desc")`.
     `chunk` must never decrease along `order` within a key. With
-    `drop_copies`, rows equal in every `order` column are one row: only one
-    copy is kept and numbered.
-
-    All non-key columns travel packed in one struct, so the chunk-size branch
-    and the numbered rows read the same shuffle output (Spark reuses the
-    exchange) instead of evaluating the input twice.
+    `drop_copies`, rows equal in every column are one row. That needs all
+    columns in both branches, the rows and the sizes of their chunks, so both
+    read the same shuffle and the input is read and parsed once.
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
     if drop_copies:
-        df = drop_copies_early(df, keys, [o if isinstance(o, str) else o[0] for o in order])
+        df = df.distinct()
     packed = df.select(*keys, chunk.alias("_chunk"), F.struct(*payload).alias("_p"))
     sort_cols = []
     for o in order:
@@ -78,34 +70,6 @@ def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | tu
                            (F.col("_start") + F.col("_local")).cast("bigint").alias(output))
 
 
-def drop_copies_early(df: DataFrame, keys: Sequence[str], same: Sequence[str]) -> DataFrame:
-    """One row per distinct (`keys`, `same`); nulls are equal to nulls.
-
-    The aggregate is partial on the map side, so copies are collapsed before
-    the shuffle. Of copies that differ elsewhere, the least row is kept (the
-    first, when a column cannot be ordered), so the choice does not depend on
-    arrival order across tasks.
-    """
-    group = [*keys, *[c for c in same if c not in keys]]
-    rest = [c for c in df.columns if c not in group]
-    if not rest:
-        return df.select(*group).distinct().select(*df.columns)
-    orderable = not any(_has_map(df.schema[c].dataType) for c in rest)
-    pick = F.min if orderable else F.first
-    kept = df.groupBy(*group).agg(pick(F.struct(*rest)).alias("_rest"))
-    return kept.select(*[F.col(c) if c in group else F.col(f"_rest.{c}").alias(c) for c in df.columns])
-
-
-def _has_map(t: T.DataType) -> bool:
-    if isinstance(t, T.MapType):
-        return True
-    if isinstance(t, T.StructType):
-        return any(_has_map(f.dataType) for f in t.fields)
-    if isinstance(t, T.ArrayType):
-        return _has_map(t.elementType)
-    return False
-
-
 def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Inner equi-join on `on` where a null key matches a null key; `on` columns appear once.
 
@@ -117,19 +81,6 @@ def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFra
     return l.join(r, cond, "inner").select("_l.*", *[F.col(f"_r.{c}") for c in rest])
 
 
-def with_neighbour(df: DataFrame, keys: Sequence[str], index: str, columns: dict[str, str], step: int = -1,
-                   how: str = "left") -> DataFrame:
-    """Join each row with the row of the same key at `index + step`.
-
-    `columns` maps a column of the neighbour to its new name. Rows without
-    such a neighbour get nulls (left join) or are dropped (inner join).
-    """
-    keys = list(keys)
-    other = df.select(*keys, (F.col(index) - F.lit(step)).alias(index),
-                      *[F.col(src).alias(dst) for src, dst in columns.items()])
-    return df.join(other, on=[*keys, index], how=how)
-
-
 def running_sum(df: DataFrame, keys: Sequence[str], index: str, value: str, output: str,
                 block: int = 1024) -> DataFrame:
     """Inclusive running sum of `value` over a dense integer `index` per key.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsignals.config import run_folder
+from barsignals.functions.numbers import whole_sum
 from barsignals.operators import (advice, bars, batches, consumers, decode, hygiene, ingest, messages, models,
                                   pipeline, reports, sketches)
 from barsignals.sources.topics import read_table
@@ -309,7 +310,7 @@ def weekly_stats(spark: SparkSession, folder: str) -> DataFrame:
 def top_symbols_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The ten symbols with the most volume per price topic."""
     d = decode.decode_prices(price_records(spark, folder)).where("is_valid")
-    totals = d.groupBy("topic", "symbol").agg(F.sum("volume").alias("total_volume"))
+    totals = d.groupBy("topic", "symbol").agg(whole_sum("volume").alias("total_volume"))
     # Ranked over per-(topic, symbol) totals: one row per symbol of a topic.
     w = Window.partitionBy("topic").orderBy(F.col("total_volume").desc(), F.col("symbol").asc())
     return (totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= 10)

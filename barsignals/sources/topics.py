@@ -8,8 +8,7 @@ Spark's Kafka source produces exactly these columns.
 
 from __future__ import annotations
 
-import uuid
-
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +19,8 @@ TOPIC_SCHEMA = "key binary, value binary, topic string, partition int, offset bi
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table `<folder>/<name>.parquet`, spread over the cluster when the scan is narrow."""
-    return spread_narrow_scan(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has cores.
-
-    Decoding JSON is the CPU-heavy step; a small table stored as one Parquet
-    row group would otherwise be decoded by one task. Large inputs already
-    have at least as many splits as cores and are left as they are, so the
-    extra shuffle only ever moves a small table.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # A row-count observation keeps filters (which hold the JSON parse) above the repartition.
-        return df.repartition(cores).observe(f"scan_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
-    return df
+    """The Parquet table `<folder>/<name>.parquet`."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_kafka(spark: SparkSession, servers: str, *, topic: str | None = None, pattern: str | None = None,
@@ -64,12 +48,14 @@ def pattern_matches(topic: Column, pattern: str) -> Column:
 
 
 def pattern_is_valid(spark: SparkSession, pattern: str) -> bool:
-    """Whether the JVM accepts the pattern; an invalid pattern subscribes to nothing."""
+    """Whether Java's regular expressions accept the pattern; an invalid one subscribes to nothing."""
     try:
-        spark.range(1).select(F.lit("").rlike("(?i)^(?:" + pattern + ")$")).collect()
-        return True
-    except Exception:
-        return False
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile("(?i)^(?:" + pattern + ")$")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "PatternSyntaxException":
+            return False
+        raise
+    return True
 
 
 def by_pattern(records: DataFrame, pattern: str) -> DataFrame:
@@ -89,12 +75,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
     record. The aggregate combines copies map-side before the shuffle, so a
     record repeated many times never lands whole in one task.
     """
-    return records.dropDuplicates(RECORD_ID)
-
-
-def key_text(records: DataFrame) -> DataFrame:
-    """Add `symbol`, the key as UTF-8 text (null for a null key)."""
-    return records.withColumn("symbol", F.col("key").cast("string"))
+    return records.distinct()
 
 
 def write_topic(messages: DataFrame, path: str, topic: str, mode: str = "append") -> None:

@@ -177,7 +177,7 @@ def weekly_stats_watermarked(records: DataFrame, log: str, checkpoint: str, patt
     out = (d.groupBy("symbol", week.alias("w"))
            .agg(n.alias("n_bars"), (F.sum("open") / n).alias("mean_open"), (F.sum("high") / n).alias("mean_high"),
                 (F.sum("low") / n).alias("mean_low"), (F.sum("close") / n).alias("mean_close"),
-                F.sum("volume").alias("s_volume"))
+                F.sum(F.col("volume").cast("decimal(38,0)")).alias("s_volume"))
            .select("symbol", F.to_date(F.col("w.start")).alias("window_start"), "n_bars", "mean_open", "mean_high",
                    "mean_low", "mean_close", F.expr("s_volume div n_bars").cast("double").alias("mean_volume")))
     run(out, checkpoint, sink=epoch_log(log), output_mode="append", trigger=trigger)
@@ -226,7 +226,7 @@ def micro_batch_stats(records: DataFrame, log: str, checkpoint: str, pattern: st
             F.max_by("timestamp_text", F.struct("arrived_at", "topic", "partition", "offset")).alias("last_timestamp"),
             (F.sum("high") / n).alias("mean_high"), (F.sum("low") / n).alias("mean_low"),
             (F.sum("open") / n).alias("mean_open"), (F.sum("close") / n).alias("mean_close"),
-            F.expr("sum(volume) div count(1)").cast("double").alias("mean_volume"),
+            F.expr("sum(cast(volume as decimal(38,0))) div count(1)").cast("double").alias("mean_volume"),
             F.max_by("close", F.struct("arrived_at", "topic", "partition", "offset")).alias("last_close"))
         epoch_log(log)(s.withColumn("batch_id", F.lit(epoch).cast("bigint")), epoch)
 

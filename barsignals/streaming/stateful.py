@@ -2,10 +2,11 @@
 
 Used where the result depends on a key's whole arrival sequence: batches of
 five arrivals, the previous statistic, resend detection. Each group function
-sorts the trigger's rows of its key by arrival, skips rows at or before the
-last arrival it has already processed (records delivered again after a
-failure, or repeated rows), and keeps only a few numbers as state, so state
-size is constant per key. Offsets and state are checkpointed together by
+sorts the trigger's rows of its key by arrival, skips records it has already
+processed (delivered again after a failure, or repeated rows), and keeps a few
+numbers and the highest offset of each topic partition as state. A record that
+comes late, from a topic or partition that lags behind, has a new offset there
+and joins the batch that is open when it comes. Offsets and state are checkpointed together by
 Structured Streaming.
 
 Only the order-dependent bookkeeping runs in Python; decoding before and the
@@ -15,6 +16,7 @@ batch jobs.
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
@@ -35,19 +37,19 @@ ARRIVAL = ["_t", "topic", "partition", "offset"]
 BATCH_OUT = ("symbol string, batch_id bigint, n_bars bigint, last_timestamp string, mean_high double, "
              "mean_low double, mean_open double, mean_close double, mean_volume double, last_close double, "
              "complete boolean")
-_BATCH_STATE = ("next_rank bigint, lt bigint, ltopic string, lpart int, loff bigint, n bigint, sh double, "
+_BATCH_STATE = ("next_rank bigint, seen string, n bigint, sh double, "
                 "sl double, so double, sc double, sv bigint, ltext string, lclose double")
 
 POLL_OUT = ("symbol string, poll_id bigint, n_records bigint, last_timestamp string, last_close double, "
             "mean_volume double, statistic double, previous double")
-_POLL_STATE = "next_poll bigint, lt bigint, ltopic string, lpart int, loff bigint, prev double"
+_POLL_STATE = "next_poll bigint, seen string, prev double"
 
 SIGNAL_OUT = ("symbol string, batch_id bigint, last_timestamp string, last_close double, mean_volume double, "
               "statistic double, previous double")
 _SIGNAL_STATE = "last_batch bigint, last_epoch bigint, s_last double, s_before double"
 
 RESEND_OUT = "topic string, partition int, offset bigint, symbol string, timestamp timestamp"
-_RESEND_STATE = "lt bigint, lpart int, loff bigint"
+_RESEND_STATE = "last_arrival bigint, seen string"
 
 
 def with_arrival_micros(df: DataFrame, ts: str = "arrived_at") -> DataFrame:
@@ -55,18 +57,17 @@ def with_arrival_micros(df: DataFrame, ts: str = "arrived_at") -> DataFrame:
     return df.withColumn("_t", F.unix_micros(F.col(ts)))
 
 
-def _new_rows(pdf: pd.DataFrame, last: tuple | None, order: list[str]) -> pd.DataFrame:
-    """Rows sorted by `order`, exact repeats dropped, and only those after `last`."""
-    pdf = pdf.sort_values(order, kind="mergesort").drop_duplicates(subset=order)
-    if last is None:
-        return pdf
-    after = np.zeros(len(pdf), dtype=bool)
-    equal = np.ones(len(pdf), dtype=bool)
-    for col, value in zip(order, last):
-        v = pdf[col].to_numpy()
-        after |= equal & (v > value)
-        equal &= v == value
-    return pdf[after]
+def _new_rows(pdf: pd.DataFrame, seen: str, order: list[str]) -> tuple[pd.DataFrame, str]:
+    """Rows in `order` whose offsets are above those in `seen`, each once, and `seen` brought up to date.
+
+    `seen` is a JSON object with the highest offset of each topic partition. Offsets only grow within one.
+    """
+    highest = json.loads(seen)
+    pdf = pdf.sort_values(order, kind="mergesort").drop_duplicates(subset=["topic", "partition", "offset"])
+    source = pdf["topic"] + "/" + pdf["partition"].astype(str)
+    pdf = pdf[pdf["offset"] > source.map(highest).fillna(-1)]
+    highest |= {k: int(v) for k, v in pdf["offset"].groupby(source).max().items()}
+    return pdf, json.dumps(highest)
 
 
 def _trunc_div(total: int, n: int) -> int:
@@ -83,12 +84,11 @@ def summarise_batches_state(size: int):
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True)
         if state.exists:
-            nr, lt, ltopic, lpart, loff, n0, sh, sl, so, sc, sv, ltext, lclose = state.get
-            last = (lt, ltopic, lpart, loff)
+            nr, seen, n0, sh, sl, so, sc, sv, ltext, lclose = state.get
         else:
             nr, n0, sh, sl, so, sc, sv, ltext, lclose = 0, 0, 0.0, 0.0, 0.0, 0.0, 0, None, None
-            last = None
-        rows = _new_rows(pdf, last, ARRIVAL)
+            seen = "{}"
+        rows, seen = _new_rows(pdf, seen, ARRIVAL)
         if rows.empty:
             return
         ranks = nr + np.arange(len(rows))
@@ -103,14 +103,13 @@ def summarise_batches_state(size: int):
             tail = g.iloc[-1]
             out.append((key[0], int(b), n, tail["timestamp_text"], h / n, lo / n, o / n, c / n,
                         float(_trunc_div(v, n)), float(tail["close"]), n == size, h, lo, o, c, v))
-        end = rows.iloc[-1]
         b_last = out[-1]
         nr_new = nr + len(rows)
         if b_last[10]:
             partial = (0, 0.0, 0.0, 0.0, 0.0, 0, None, None)
         else:
             partial = (b_last[2], b_last[11], b_last[12], b_last[13], b_last[14], b_last[15], b_last[3], b_last[9])
-        state.update((nr_new, int(end["_t"]), end["topic"], int(end["partition"]), int(end["offset"]), *partial))
+        state.update((nr_new, seen, *partial))
         cols = ["symbol", "batch_id", "n_bars", "last_timestamp", "mean_high", "mean_low", "mean_open",
                 "mean_close", "mean_volume", "last_close", "complete"]
         yield pd.DataFrame([r[:11] for r in out], columns=cols)
@@ -123,11 +122,10 @@ def polls_state(per_trigger: bool):
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True)
         if state.exists:
-            next_poll, lt, ltopic, lpart, loff, prev = state.get
-            last = (lt, ltopic, lpart, loff)
+            next_poll, seen, prev = state.get
         else:
-            next_poll, prev, last = 0, 0.0, None
-        rows = _new_rows(pdf, last, ARRIVAL)
+            next_poll, seen, prev = 0, "{}", 0.0
+        rows, seen = _new_rows(pdf, seen, ARRIVAL)
         if rows.empty:
             return
         vol = np.trunc(rows["mean_volume"].to_numpy(dtype="float64"))
@@ -151,9 +149,7 @@ def polls_state(per_trigger: bool):
                                 "last_close": rows["last_close"].to_numpy(), "mean_volume": vol,
                                 "statistic": s, "previous": previous})
             new_prev, polls = float(s[-1]), len(rows)
-        end = rows.iloc[-1]
-        state.update((next_poll + polls, int(end["_t"]), end["topic"], int(end["partition"]), int(end["offset"]),
-                      new_prev))
+        state.update((next_poll + polls, seen, new_prev))
         out.columns = ["symbol", "poll_id", "n_records", "last_timestamp", "last_close", "mean_volume",
                        "statistic", "previous"]
         yield out
@@ -194,25 +190,25 @@ def signals_from_batches_state(key: tuple, pdfs: Iterator[pd.DataFrame], state:
                                          "statistic", "previous"])
 
 
-def resend_state(window_micros: int):
-    """Group function: per (topic, key, value), keep records not within `window_micros` after an earlier copy."""
+def resend_state(window_micros: int, kept_millis: int):
+    """Group function: per (topic, key, value), keep records not within `window_micros` after an earlier copy.
+
+    The last arrival is remembered for `kept_millis` of running time. A copy that comes after that, or
+    that arrived before the last one known, is kept: no record is lost for being late.
+    """
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        order = ["_t", "partition", "offset"]
-        last = tuple(state.get) if state.exists else None
-        rows = _new_rows(pdf, last, order)
+        last, seen = state.get if state.exists else (None, "{}")
+        rows, seen = _new_rows(pd.concat(list(pdfs), ignore_index=True), seen, ["_t", "partition", "offset"])
         if rows.empty:
             return
         t = rows["_t"].to_numpy(dtype="int64")
-        prev = np.concatenate([[last[0] if last else np.iinfo("int64").min // 2], t[:-1]])
-        keep = ~((prev > np.iinfo("int64").min // 2) & (t - prev <= window_micros))
-        end = rows.iloc[-1]
-        state.update((int(end["_t"]), int(end["partition"]), int(end["offset"])))
-        state.setTimeoutTimestamp(int(end["_t"]) // 1000 + window_micros // 1000 + 1)
-        kept = rows[keep]
+        since = np.diff(t, prepend=t[0] - window_micros - 1 if last is None else last)
+        state.update((int(max(t[-1], t[-1] if last is None else last)), seen))
+        state.setTimeoutDuration(kept_millis)
+        kept = rows[(since < 0) | (since > window_micros)]
         if not kept.empty:
             yield kept[["topic", "partition", "offset", "symbol", "timestamp"]]
 
@@ -254,16 +250,13 @@ def signals_from_batches(batch_versions: DataFrame, threshold: float = DEFAULT_T
     return with_signal_columns(s, threshold)
 
 
-def dedupe_resends_stream(records: DataFrame, window_seconds: int = 60, watermark: str = "10 minutes") -> DataFrame:
+def dedupe_resends_stream(records: DataFrame, window_seconds: int = 60, kept_seconds: int = 3600) -> DataFrame:
     """Records that are not resends: no copy (same topic, key, value) arrived up to `window_seconds` before.
 
-    State per message expires once the event-time watermark passes the last
-    copy's arrival plus the window, so it is held for at least the window.
+    State per message expires after `kept_seconds` without a copy.
     """
-    r = (records.withWatermark("timestamp", watermark)
-         .withColumn("_t", F.unix_micros("timestamp"))
-         .withColumn("symbol", F.col("key").cast("string")))
+    r = records.withColumn("_t", F.unix_micros("timestamp")).withColumn("symbol", F.col("key").cast("string"))
     cols = ["topic", "key", "value", "partition", "offset", "_t", "symbol", "timestamp"]
     return (r.select(*cols).groupBy("topic", "key", "value")
-            .applyInPandasWithState(resend_state(window_seconds * 1_000_000), RESEND_OUT, _RESEND_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .applyInPandasWithState(resend_state(window_seconds * 1_000_000, kept_seconds * 1000), RESEND_OUT, _RESEND_STATE,
+                                    "append", GroupStateTimeout.ProcessingTimeTimeout))

@@ -16,8 +16,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsignals.operators import batches, decode
+from barsignals.operators.bars import daily_bars
 from barsignals.operators.reports import signals_with_history
 from barsignals.operators.sequence import arrival_chunk, number_in_order, running_sum
+from barsignals.sources.topics import read_table
 
 RECORD_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 T0 = datetime.datetime(2024, 3, 1, 9, 0, 0)
@@ -249,3 +251,30 @@ def test_volume_spikes_match_plain_rule(spark):
     by_offset = got.set_index("offset")
     for r in expected.itertuples():
         assert by_offset.loc[r.offset, "trailing_mean_volume"] == r.mean
+
+
+def test_text_after_a_json_object_is_not_json(spark):
+    good = '{"timestamp":"2019-04-08","open":"4","high":"4","low":"4","close":"4","volume":"1"}'
+    values = [good, good + " ", good + "]", good + "] tail", good + ",", good + "} x", good + ',"x":1']
+    records = _records(spark, [("k", v, "prices", 0, i, i) for i, v in enumerate(values)])
+    valid = {r["offset"] for r in decode.decode_prices(records).where("is_valid").collect()}
+    reasons = {r["offset"]: r["reason"] for r in decode.quarantine_prices(records).collect()}
+    assert valid == {0, 1}
+    assert reasons == {i: "not_json" for i in range(2, len(values))}
+
+
+def test_volumes_beyond_bigint_stop_no_other_bar(spark):
+    def bar(volume: int) -> str:
+        return f'{{"timestamp":"2019-04-08","open":4,"high":4,"low":4,"close":4,"volume":{volume}}}'
+
+    volumes = [("a", 2**62), ("a", 2**62), ("b", 3), ("b", 4)]
+    bars = daily_bars(_records(spark, [(s, bar(v), "prices", 0, i, i) for i, (s, v) in enumerate(volumes)])).collect()
+    assert {r["symbol"]: r["volume"] for r in bars} == {"a": None, "b": 7}
+
+
+def test_signals_read_their_input_once(spark, small):
+    signals = signals_with_history(read_table(spark, small, "price_records"))
+    assert signals.count() > 0
+    signals.collect()
+    plan = signals._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1
