@@ -41,16 +41,17 @@ def without_quotes(text: Column) -> Column:
 def thread_starts(parents: DataFrame) -> DataFrame:
     """`conv_id`, `turn` and `thread_turn`, the first message above each that has a `parent_turn`.
 
-    Every round looks up from where the last one ended, so the way doubles each time.
+    Every round looks up from where the last one ended, so the way doubles each time, and a message
+    that has reached its thread's start rests.
     """
-    ways = parents.select("conv_id", "turn", F.col("parent_turn").alias("thread_turn"))
-    while True:
-        above = ways.select("conv_id", F.col("turn").alias("thread_turn"), F.col("thread_turn").alias("higher"))
-        ways = ways.join(above, ["conv_id", "thread_turn"], "left")
-        ways = stored(ways.select("conv_id", "turn", F.coalesce("higher", "thread_turn").alias("thread_turn"), "higher"), "threads")
-        if ways.where("higher is not null").isEmpty():
-            return ways.drop("higher")
-        ways = ways.drop("higher")
+    moving = parents.select("conv_id", "turn", F.col("parent_turn").alias("thread_turn"))
+    resting = moving.limit(0)
+    while not moving.isEmpty():
+        above = moving.union(resting).select("conv_id", F.col("turn").alias("thread_turn"), F.col("thread_turn").alias("higher"))
+        looked = stored(moving.join(above, ["conv_id", "thread_turn"], "left"), "threads")
+        resting = resting.union(looked.where("higher is null").select("conv_id", "turn", "thread_turn"))
+        moving = looked.where("higher is not null").select("conv_id", "turn", F.col("higher").alias("thread_turn"))
+    return resting
 
 
 def reply_order(messages: DataFrame) -> DataFrame:
