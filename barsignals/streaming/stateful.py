@@ -190,16 +190,12 @@ def signals_from_batches_state(key: tuple, pdfs: Iterator[pd.DataFrame], state:
                                          "statistic", "previous"])
 
 
-def resend_state(window_micros: int, kept_millis: int):
+def resend_state(window_micros: int):
     """Group function: per (topic, key, value), keep records not within `window_micros` after an earlier copy.
 
-    The last arrival is remembered for `kept_millis` of running time. A copy that comes after that, or
-    that arrived before the last one known, is kept: no record is lost for being late.
+    A copy that arrived before the last one known is kept: no record is lost for being late.
     """
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         last, seen = state.get if state.exists else (None, "{}")
         rows, seen = _new_rows(pd.concat(list(pdfs), ignore_index=True), seen, ["_t", "partition", "offset"])
         if rows.empty:
@@ -207,7 +203,6 @@ def resend_state(window_micros: int, kept_millis: int):
         t = rows["_t"].to_numpy(dtype="int64")
         since = np.diff(t, prepend=t[0] - window_micros - 1 if last is None else last)
         state.update((int(max(t[-1], t[-1] if last is None else last)), seen))
-        state.setTimeoutDuration(kept_millis)
         kept = rows[(since < 0) | (since > window_micros)]
         if not kept.empty:
             yield kept[["topic", "partition", "offset", "symbol", "timestamp"]]
@@ -250,13 +245,14 @@ def signals_from_batches(batch_versions: DataFrame, threshold: float = DEFAULT_T
     return with_signal_columns(s, threshold)
 
 
-def dedupe_resends_stream(records: DataFrame, window_seconds: int = 60, kept_seconds: int = 3600) -> DataFrame:
+def dedupe_resends_stream(records: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Records that are not resends: no copy (same topic, key, value) arrived up to `window_seconds` before.
 
-    State per message expires after `kept_seconds` without a copy.
+    Every distinct message keeps its last arrival and offsets as state for as long as the stream runs. A
+    watermark would bound that, but it would drop records that come late.
     """
     r = records.withColumn("_t", F.unix_micros("timestamp")).withColumn("symbol", F.col("key").cast("string"))
     cols = ["topic", "key", "value", "partition", "offset", "_t", "symbol", "timestamp"]
     return (r.select(*cols).groupBy("topic", "key", "value")
-            .applyInPandasWithState(resend_state(window_seconds * 1_000_000, kept_seconds * 1000), RESEND_OUT, _RESEND_STATE,
-                                    "append", GroupStateTimeout.ProcessingTimeTimeout))
+            .applyInPandasWithState(resend_state(window_seconds * 1_000_000), RESEND_OUT, _RESEND_STATE,
+                                    "append", GroupStateTimeout.NoTimeout))

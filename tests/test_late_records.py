@@ -9,8 +9,6 @@ from barsignals.streaming.stateful import resend_state, summarise_batches_state
 
 class HeldState:
     """The part of a group's state handle that the functions use."""
-    hasTimedOut = False
-
     def __init__(self):
         self.get = None
 
@@ -21,9 +19,6 @@ class HeldState:
     def update(self, value: tuple) -> None:
         self.get = value
 
-    def setTimeoutDuration(self, millis: int) -> None:
-        assert millis > 0
-
 
 def bars(topic: str, offsets: range, start: int) -> pd.DataFrame:
     return pd.DataFrame([{"topic": topic, "partition": 0, "offset": o, "_t": start + o, "timestamp_text": f"{topic}{o}",
@@ -46,5 +41,5 @@ def test_late_copies_are_not_lost():
     def copy(partition: int, offset: int, t: int) -> pd.DataFrame:
         return pd.DataFrame([{"topic": "prices", "partition": partition, "offset": offset, "_t": t, "symbol": "k", "timestamp": t}])
 
-    kept = run(resend_state(60, 1_000), HeldState(), copy(0, 5, 1_000), copy(0, 6, 1_050), copy(1, 1, 100), copy(1, 1, 100), copy(0, 7, 2_000))
+    kept = run(resend_state(60), HeldState(), copy(0, 5, 1_000), copy(0, 6, 1_050), copy(1, 1, 100), copy(1, 1, 100), copy(0, 7, 2_000))
     assert [len(k) for k in kept] == [1, 0, 1, 0, 1]
