@@ -8,7 +8,7 @@ Spark's Kafka source produces exactly these columns.
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +51,8 @@ def pattern_is_valid(spark: SparkSession, pattern: str) -> bool:
     """Whether Java's regular expressions accept the pattern; an invalid one subscribes to nothing."""
     try:
         spark.sparkContext._jvm.java.util.regex.Pattern.compile("(?i)^(?:" + pattern + ")$")
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() == "PatternSyntaxException":
-            return False
-        raise
+    except IllegalArgumentException:
+        return False
     return True
 
 
