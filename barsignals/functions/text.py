@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional point (or a
 # leading point), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+# The same with white space around it, which casts to numbers ignore.
+SPACED_DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Lenient date prefix: 1-4, 1-2 and 1-2 digits, not followed by a digit.
 LENIENT_DATE_PATTERN = r"^(\d{1,4})-(\d{1,2})-(\d{1,2})(?!\d)"
 STRICT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
@@ -44,19 +45,13 @@ def is_decimal(text: Column) -> Column:
 
 def as_double(text: Column) -> Column:
     """Read a decimal number as double, 0.0 for anything else (null included)."""
-    t = trim_space(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).otherwise(F.lit(0.0))
+    return F.when(text.rlike(SPACED_DECIMAL_PATTERN), text.try_cast("double")).otherwise(F.lit(0.0))
 
 
 def as_long(text: Column) -> Column:
     """Read an integer as is, a decimal truncated toward zero, 0 for anything else."""
-    t = trim_space(text)
-    return (
-        F.when(t.rlike(INTEGER_PATTERN), F.coalesce(t.try_cast("bigint"), t.try_cast("double").try_cast("bigint"), F.lit(0)))
-        .when(t.rlike(DECIMAL_PATTERN), F.coalesce(t.try_cast("double").try_cast("bigint"), F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-    )
+    number = F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.when(text.rlike(SPACED_DECIMAL_PATTERN), number).otherwise(F.lit(0).cast("bigint"))
 
 
 def lenient_date(text: Column) -> Column:

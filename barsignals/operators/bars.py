@@ -25,7 +25,8 @@ def _arrival_key() -> Column:
 _INTRADAY = LENIENT_DATE_PATTERN + r" (\d{1,2}):(\d{2})(?::(\d{2}))?$"
 
 
-def _window_summary(df: DataFrame, keys: list[str]) -> DataFrame:
+def window_summary(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Means, integer mean volume and the last arrival of the bars of each group."""
     n = F.count(F.lit(1))
     g = df.groupBy(*keys).agg(
         n.alias("n_bars"),
@@ -34,6 +35,7 @@ def _window_summary(df: DataFrame, keys: list[str]) -> DataFrame:
         (F.sum("low") / n).alias("mean_low"),
         (F.sum("close") / n).alias("mean_close"),
         F.sum(F.col("volume").cast("decimal(38,0)")).alias("_sumv"),
+        F.max("arrived_at").alias("last_arrival"),
         F.max_by(F.struct(F.col("timestamp_text").alias("ts"), F.col("close").alias("c")), _arrival_key()).alias("_last"))
     return (g.withColumn("mean_volume", F.expr("_sumv div n_bars").cast("double"))
             .withColumn("last_timestamp", F.col("_last.ts"))
@@ -65,7 +67,7 @@ def intraday_window_stats(records: DataFrame, pattern: str = "prices") -> DataFr
     ok = F.coalesce(t.rlike(_INTRADAY), F.lit(False)) & (hh <= 23) & (mm <= 59) & (ss <= 59)
     start = F.timestamp_seconds(F.unix_date(F.col("bar_date")).cast("bigint") * 86400 + hh * 3600)
     d = d.where(ok).withColumn("window_start", start)
-    s = _window_summary(d, ["symbol", "window_start"])
+    s = window_summary(d, ["symbol", "window_start"])
     return s.select("symbol", "window_start", "n_bars", "mean_open", "mean_high", "mean_low", "mean_close",
                     "mean_volume", "last_close")
 
@@ -78,7 +80,7 @@ def week_start(bar_date: Column) -> Column:
 def weekly_stats(records: DataFrame, pattern: str = "prices") -> DataFrame:
     """Per symbol and calendar week of bar date: means, integer mean volume, last timestamp and close."""
     d = dated_prices(records, pattern).where(F.col("bar_date").isNotNull())
-    s = _window_summary(d.withColumn("window_start", week_start(F.col("bar_date"))), ["symbol", "window_start"])
+    s = window_summary(d.withColumn("window_start", week_start(F.col("bar_date"))), ["symbol", "window_start"])
     return s.select("symbol", "window_start", "n_bars", "last_timestamp", "mean_high", "mean_low", "mean_open",
                     "mean_close", "mean_volume", "last_close")
 
@@ -98,16 +100,20 @@ def weekly_signals(records: DataFrame, pattern: str = "prices", threshold: float
     return s.select("symbol", "window_start", "last_close", "statistic", "delta_percentage", "position")
 
 
-def bar_store(records: DataFrame) -> DataFrame:
+def bar_versions(records: DataFrame) -> DataFrame:
+    """Every valid record with a bar text, as a version of the bar of its symbol and text."""
+    d = decode_prices(records).where("is_valid").where(F.col("timestamp_text").isNotNull())
+    return d.withColumnRenamed("timestamp_text", "bar_text").drop("is_valid")
+
+
+def newest_bars(versions: DataFrame) -> DataFrame:
     """The bar table keyed by (symbol, bar text): the last-arriving version wins.
 
     `versions` counts the records merged into a key and `changed` tells
-    whether any two of them disagree. Records are distinct by id, so merging
-    the same records again gives the same table.
+    whether any two of them disagree.
     """
-    d = decode_prices(records).where("is_valid").where(F.col("timestamp_text").isNotNull())
     bar = F.struct("open", "high", "low", "close", "volume")
-    g = d.groupBy("symbol", F.col("timestamp_text").alias("bar_text")).agg(
+    g = versions.groupBy("symbol", "bar_text").agg(
         F.max_by(F.struct("open", "high", "low", "close", "volume", "arrived_at"), _arrival_key()).alias("w"),
         F.count(F.lit(1)).alias("versions"),
         F.min(bar).alias("_lo"), F.max(bar).alias("_hi"))
@@ -151,3 +157,17 @@ def bar_gaps(records: DataFrame, pattern: str = "prices") -> DataFrame:
             .where(F.col("missing_weekdays") > 0)
             .select("symbol", "previous_date", "bar_date",
                     F.datediff("bar_date", "previous_date").alias("calendar_days"), "missing_weekdays"))
+
+
+def market_breadth(records: DataFrame, pattern: str = "prices") -> DataFrame:
+    """Per trading day: how many symbols closed above, below or at the close of their previous bar.
+
+    Each symbol has one row per day by then, so the `lag` window is bounded by the calendar span.
+    """
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("bar_date"))
+    days = daily_bars(records, pattern).select("bar_date", "close", before.alias("before"))
+    close, before = F.col("close"), F.col("before")
+    return days.groupBy("bar_date").agg(
+        F.count(F.lit(1)).alias("symbols"), F.count_if(close > before).alias("rising"),
+        F.count_if(close < before).alias("falling"), F.count_if(close == before).alias("unchanged"),
+        F.count_if(before.isNull()).alias("first_bars"))

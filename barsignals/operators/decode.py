@@ -25,6 +25,9 @@ STATS_FIELDS = ["lastTimestamp", "meanHigh", "meanLow", "meanOpen", "meanClose",
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                  "allowUnquotedControlChars": "false", "allowNumericLeadingZeros": "false"}
 
+# Where a value closes its wrapping bracket itself, it does so behind an object.
+BRACKET_AFTER_OBJECT = r"\}\s*\]"
+
 
 def _wrapped(text: Column) -> Column:
     """The value wrapped in `[...]`: parses as a one-element array exactly when it is one JSON text."""
@@ -43,17 +46,19 @@ def _is_whole(text: Column) -> Column:
 def _decode(records: DataFrame, fields: list[str]) -> DataFrame:
     """Parse each value once into a map of its top-level names; derive presence, validity and reason.
 
-    Values that are not one JSON object are parsed a second time, only to
-    tell `not_object` from `not_json` for the quarantine.
+    The parsed value is a generated column: Spark computes it once, and filters on validity read it
+    instead of parsing again. Only two kinds of values are parsed a second time: those where a bracket
+    follows an object, and those that are not one JSON object, to tell `not_object` from `not_json`.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(_wrapped(text), "array<map<string,string>>", _JSON_OPTIONS)
-    utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & _is_whole(text)
-    obj = F.when(utf8 & (F.size(parsed) == 1), parsed[0])
-    d = records.withColumn("_m", obj)
+    utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    may_parse = utf8 & (~text.rlike(BRACKET_AFTER_OBJECT) | _is_whole(text))
+    parsed = F.when(may_parse, F.from_json(_wrapped(text), "array<map<string,string>>", _JSON_OPTIONS))
+    d = records.select("*", F.explode_outer(F.array(parsed)).alias("_parsed"))
+    d = d.withColumn("_m", F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)))).drop("_parsed")
     m = F.col("_m")
     missing = F.array_except(F.array(*[F.lit(f) for f in fields]), F.coalesce(F.map_keys(m), F.array()))
-    any_json = utf8 & F.coalesce(F.size(F.from_json(_wrapped(text), "array<string>", _JSON_OPTIONS)) == 1,
+    any_json = utf8 & _is_whole(text) & F.coalesce(F.size(F.from_json(_wrapped(text), "array<string>", _JSON_OPTIONS)) == 1,
                                  F.lit(False))
     reason = (
         F.when(F.col("key").isNull(), F.lit("null_key"))
@@ -64,7 +69,7 @@ def _decode(records: DataFrame, fields: list[str]) -> DataFrame:
     )
     return (d.withColumn("_missing", missing)
             .withColumn("_reason", reason)
-            .withColumn("is_valid", F.col("_reason").isNull()))
+            .withColumn("is_valid", F.col("key").isNotNull() & m.isNotNull() & (F.size("_missing") == 0)))
 
 
 def decode_prices(records: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Each job takes a `SparkSession` and the folder holding the tables
 (`price_records.parquet`, `stat_records.parquet`, `quote_lines.parquet`,
-`consumer_groups.parquet`, `committed_offsets.parquet`) and returns a lazy
-DataFrame. Jobs that learn a model train it when called.
+`consumer_groups.parquet`, `committed_offsets.parquet`) and returns a
+DataFrame. Jobs that learn a model train it when called. Jobs that publish
+messages, write lines or keep a table do so in their folder `out`, a new one
+under the checkpoint folder unless given, and return what they stored.
 """
 
 from __future__ import annotations
@@ -13,15 +15,21 @@ from pyspark.sql import functions as F
 
 from barsignals.config import run_folder
 from barsignals.functions.numbers import whole_sum
-from barsignals.operators import (advice, bars, batches, consumers, decode, hygiene, ingest, messages, models,
+from barsignals.operators import (advice, bars, batches, consumers, decode, delivery, hygiene, ingest, messages, models,
                                   pipeline, reports, sketches)
-from barsignals.sources.topics import read_table
+from barsignals.sources.history import read_quote_lines
+from barsignals.sources.outputs import append_new, publish, write_lines, write_table
+from barsignals.sources.topics import RECORD_ID, by_pattern, read_table
 
 
 def price_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_records")
 
 
+def summary_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "summary_records")
+
+
 def stat_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stat_records")
 
@@ -51,25 +59,37 @@ def decode_stat_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_price_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Undecodable price messages with their reason."""
-    return decode.quarantine_prices(price_records(spark, folder))
+    """Undecodable price messages with their reason, written to a quarantine table."""
+    return write_table(decode.quarantine_prices(price_records(spark, folder)),
+                       run_folder(spark, "quarantine_price_records"))
 
 
 def quarantine_stat_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Undecodable stats messages with their reason."""
-    return decode.quarantine_stats(stat_records(spark, folder))
+    """Undecodable stats messages with their reason, written to a quarantine table."""
+    return write_table(decode.quarantine_stats(stat_records(spark, folder)),
+                       run_folder(spark, "quarantine_stat_records"))
 
 
 # Summaries and signals
 
-def summarise_price_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-arrival batch summaries per symbol of the topics named `prices` in any case."""
-    return batches.summarise_topics(price_records(spark, folder), "prices")
+def _publish_summaries(spark: SparkSession, folder: str, pattern: str, out: str) -> DataFrame:
+    """Stats messages to topic `stats` under `out`, undecodable records to its quarantine table."""
+    records = price_records(spark, folder)
+    append_new(decode.quarantine_prices(by_pattern(records, pattern)), f"{out}/quarantine", RECORD_ID)
+    s = batches.summarise_topics(records, pattern)
+    published = publish(s.withColumn("value", messages.stats_message(s)), f"{out}/topics", "stats",
+                        ["key", "batch_id"])
+    return published.select(*batches.SUMMARY_COLUMNS)
+
 
+def summarise_price_topics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Five-arrival batch summaries per symbol of the topics named `prices` in any case, published once each."""
+    return _publish_summaries(spark, folder, "prices", out or run_folder(spark, "summarise_price_topics"))
 
-def summarise_all_price_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-arrival batch summaries over every feed whose name starts with `prices`."""
-    return batches.summarise_topics(price_records(spark, folder), "prices.*")
+
+def summarise_all_price_feeds(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Five-arrival batch summaries over every feed whose name starts with `prices`, published once each."""
+    return _publish_summaries(spark, folder, "prices.*", out or run_folder(spark, "summarise_all_price_feeds"))
 
 
 def trading_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,20 +97,25 @@ def trading_signals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.signals_with_history(price_records(spark, folder)).select(*advice.SIGNAL_COLUMNS)
 
 
-def _advise(spark: SparkSession, folder: str, per_poll: int) -> DataFrame:
-    return advice.with_signal(batches.roll_up_polls(stat_records(spark, folder), per_poll))
+def _advise(spark: SparkSession, folder: str, per_poll: int, label: str) -> DataFrame:
+    """Signals of topic `stats`, stored as a table and as one text line each."""
+    out = run_folder(spark, label)
+    s = advice.with_signal(batches.roll_up_polls(stat_records(spark, folder), per_poll))
+    signals = write_table(s.withColumn("line", messages.signal_line()), f"{out}/signals")
+    write_lines(signals, f"{out}/lines")
+    return signals
 
 
 def advise_stats_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Signals from topic `stats`, one poll per stats message."""
-    return _advise(spark, folder, 1).select("symbol", "poll_id", "last_timestamp", "last_close", "statistic",
-                                            "delta_percentage", "position")
+    return _advise(spark, folder, 1, "advise_stats_topic").select(
+        "symbol", "poll_id", "last_timestamp", "last_close", "statistic", "delta_percentage", "position")
 
 
 def advise_stats_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Signals from topic `stats`, each poll averaging three consecutive messages."""
-    return _advise(spark, folder, 3).select("symbol", "poll_id", "n_records", "last_timestamp", "last_close",
-                                            "statistic", "delta_percentage", "position")
+    return _advise(spark, folder, 3, "advise_stats_polls").select(
+        "symbol", "poll_id", "n_records", "last_timestamp", "last_close", "statistic", "delta_percentage", "position")
 
 
 def stats_message_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,9 +125,12 @@ def stats_message_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship signals as `lastTimestamp,stockSymbol,lastClose,deltaPercentage,position` lines."""
+    """Flagship signals as `lastTimestamp,stockSymbol,lastClose,deltaPercentage,position` lines, written as text."""
+    out = run_folder(spark, "signal_lines")
     s = reports.signals_with_history(price_records(spark, folder))
-    return s.select("symbol", "batch_id", messages.signal_line().alias("line"))
+    signals = write_table(s.select("symbol", "batch_id", messages.signal_line().alias("line")), f"{out}/signals")
+    write_lines(signals, f"{out}/lines")
+    return signals
 
 
 def signal_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +159,8 @@ def signal_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per symbol: the signal of its latest batch."""
-    return reports.latest_signals(price_records(spark, folder))
+    """Per symbol: the signal of its latest batch, written as the table of current advice."""
+    return write_table(reports.latest_signals(price_records(spark, folder)), run_folder(spark, "latest_signals"))
 
 
 def position_streaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,15 +212,19 @@ def quote_line_checks(spark: SparkSession, folder: str) -> DataFrame:
         "kept_strict", "reason")
 
 
-def ingest_price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV lines to keyed JSON price messages, oldest first per file."""
-    return ingest.ingest(quote_lines(spark, folder)).select(*ingest.INGEST_COLUMNS)
+def ingest_price_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """CSV lines to keyed JSON price messages on topic `prices`, oldest first per file."""
+    out = out or run_folder(spark, "ingest_price_files")
+    priced = ingest.ingest(quote_lines(spark, folder)).select(*ingest.INGEST_COLUMNS)
+    return publish(priced, f"{out}/topics", "prices", ["file_name", "line_no"])
 
 
-def ingest_price_files_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Strictly validated CSV lines to price messages (the quarantine is the second output)."""
-    published, _ = ingest.ingest_strict(quote_lines(spark, folder))
-    return published.select(*ingest.INGEST_COLUMNS)
+def ingest_price_files_strict(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Strictly validated CSV lines to topic `prices`, the rejected ones to a quarantine table with their reason."""
+    out = out or run_folder(spark, "ingest_price_files_strict")
+    kept, rejected = ingest.ingest_strict(quote_lines(spark, folder))
+    append_new(rejected, f"{out}/quarantine", ["file_name", "line_no"])
+    return publish(kept.select(*ingest.INGEST_COLUMNS), f"{out}/topics", "prices", ["file_name", "line_no"])
 
 
 def quote_file_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +241,16 @@ def trading_signals_from_files(spark: SparkSession, folder: str) -> DataFrame:
                                         "statistic", "delta_percentage", "position")
 
 
+def backtest_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """What each purchase and later sale by the signals of history files would have earned."""
+    return advice.backtest(trading_signals_from_files(spark, folder))
+
+
+def load_history_folder(spark: SparkSession, history: str) -> DataFrame:
+    """The text files under `history` as a table of typed bars with file names and line numbers."""
+    return write_table(ingest.history_bars(read_quote_lines(spark, history)), run_folder(spark, "load_history_folder"))
+
+
 def three_stage_run(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files -> price topic -> stats topic -> signal lines, each stage written and re-read."""
     out = pipeline.three_stages(spark, quote_lines(spark, folder), run_folder(spark, "three_stage_run"))
@@ -223,8 +265,8 @@ def price_resends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_price_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per distinct topic, key and value: the first to arrive."""
-    return hygiene.dedupe_records(price_records(spark, folder))
+    """One record per distinct topic, key and value, the first to arrive, written as a table."""
+    return write_table(hygiene.dedupe_records(price_records(spark, folder)), run_folder(spark, "dedupe_price_records"))
 
 
 def late_price_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,9 +305,25 @@ def producer_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalise_price_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid price message in one canonical JSON form with numbers."""
+    """Every valid price message in one canonical JSON form with numbers, written with its key."""
     d = decode.decode_prices(price_records(spark, folder)).where("is_valid")
-    return d.select("topic", "partition", "offset", "symbol", messages.price_message_numbers().alias("value"))
+    normal = d.select("topic", "partition", "offset", "symbol", messages.price_message_numbers().alias("value"))
+    return write_table(normal, run_folder(spark, "normalise_price_messages"))
+
+
+# Delivery of summaries
+
+def signal_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: how long after a batch's last bar its stats message arrives."""
+    return delivery.signal_latency(price_records(spark, folder), summary_records(spark, folder))
+
+
+def republish_lost_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-second batches whose stats message is missing or wrong, published again to topic `live_stats`."""
+    lost = delivery.lost_stats(price_records(spark, folder), summary_records(spark, folder))
+    published = publish(lost.withColumn("value", messages.stats_message(lost)), run_folder(spark, "republish_lost_stats"),
+                        "live_stats", ["key", "batch_start"])
+    return published.select(*lost.columns)
 
 
 # Bar tables
@@ -280,6 +338,11 @@ def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return bars.bar_gaps(price_records(spark, folder))
 
 
+def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading day: symbols that closed higher, lower and unchanged."""
+    return bars.market_breadth(price_records(spark, folder))
+
+
 def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Bars with more than three times the previous batch's mean volume."""
     return batches.volume_spikes(price_records(spark, folder))
@@ -290,14 +353,19 @@ def intraday_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     return bars.intraday_window_stats(price_records(spark, folder))
 
 
-def upsert_bar_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The bar store keyed by symbol and bar text, last arrival winning."""
-    return bars.bar_store(price_records(spark, folder))
+def upsert_bar_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The bar store keyed by symbol and bar text, last arrival winning.
+
+    The store holds each merged record once and is folded when read, so merging records again, in
+    any order or portions, changes nothing.
+    """
+    out = out or run_folder(spark, "upsert_bar_store")
+    return bars.newest_bars(append_new(bars.bar_versions(price_records(spark, folder)), f"{out}/versions", RECORD_ID))
 
 
 def compact_stats_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest valid stats message per topic and symbol."""
-    return bars.compact_stats(stat_records(spark, folder))
+    """The latest valid stats message per topic and symbol, written as the compacted table."""
+    return write_table(bars.compact_stats(stat_records(spark, folder)), run_folder(spark, "compact_stats_topic"))
 
 
 def weekly_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,9 +402,11 @@ def approx_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 # Consumer groups
 
-def committed_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each group's current committed offset per topic partition."""
-    return consumers.committed_positions(committed_offsets(spark, folder))
+def committed_positions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each group's current committed offset per topic partition, of all commits merged so far."""
+    out = out or run_folder(spark, "committed_positions")
+    commits = committed_offsets(spark, folder).distinct()
+    return consumers.committed_positions(append_new(commits, f"{out}/commits", commits.columns))
 
 
 def topic_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,12 +427,20 @@ def consumer_group_lag(spark: SparkSession, folder: str) -> DataFrame:
                                price_records(spark, folder), stat_records(spark, folder))
 
 
-def summarise_per_consumer(spark: SparkSession, folder: str) -> DataFrame:
-    """The summarise stage run for every summarise group."""
-    return consumers.summarise_per_group(spark, consumer_groups(spark, folder), price_records(spark, folder),
-                                         stat_records(spark, folder))
+def summarise_per_consumer(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The summarise stage run for every summarise group, each publishing to its own topic."""
+    out = out or run_folder(spark, "summarise_per_consumer")
+    s = consumers.summarise_per_group(spark, consumer_groups(spark, folder), price_records(spark, folder),
+                                      stat_records(spark, folder))
+    published = publish(s.withColumn("value", messages.stats_message(s)), f"{out}/topics", F.col("out_topic"),
+                        ["group_id", "key", "batch_id"])
+    return published.drop("value")
 
 
 def signals_per_consumer(spark: SparkSession, folder: str) -> DataFrame:
-    """The advise stage run for every advise group."""
-    return consumers.signals_per_group(consumer_groups(spark, folder), stat_records(spark, folder))
+    """The advise stage run for every advise group, with one text line per signal in the group's folder."""
+    out = run_folder(spark, "signals_per_consumer")
+    s = consumers.signals_per_group(consumer_groups(spark, folder), stat_records(spark, folder))
+    signals = write_table(s.withColumn("line", messages.signal_line()), f"{out}/signals")
+    write_lines(signals, f"{out}/lines", partition_by=["group_id"])
+    return signals.drop("line")
\ No newline at end of file

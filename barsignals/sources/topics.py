@@ -76,18 +76,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def write_topic(messages: DataFrame, path: str, topic: str, mode: str = "append") -> None:
-    """Publish keyed messages (`symbol`, `value` text) to a topic stored as Parquet.
+def message_records(messages: DataFrame, topic: str | Column) -> DataFrame:
+    """Keyed messages (`symbol`, `value` text) as records of `topic`, with the other columns as they are.
 
-    The stored layout equals the Kafka record columns, partitioned by topic, so
-    `read_table`-style readers and `by_name` work on it. On a cluster with the
-    Kafka connector, `write_kafka` sends the same rows to a broker.
+    On a cluster with the Kafka connector, `write_kafka` sends the same messages to a broker.
     """
-    (messages
-     .select(F.col("symbol").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-             *[c for c in messages.columns if c not in ("symbol", "value")])
-     .withColumn("topic", F.lit(topic))
-     .write.mode(mode).partitionBy("topic").parquet(path))
+    others = [c for c in messages.columns if c not in ("symbol", "value")]
+    return messages.select(F.col("symbol").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                           *others, (F.lit(topic) if isinstance(topic, str) else topic).alias("topic"))
 
 
 def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:

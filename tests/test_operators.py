@@ -278,3 +278,5 @@ def test_signals_read_their_input_once(spark, small):
     signals.collect()
     plan = signals._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("FileScan parquet") == 1
+    optimised = signals._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert all("Generate explode" in line for line in optimised if "from_json" in line)
