@@ -10,10 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional point (or a
-# leading point), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-# The same with white space around it, which casts to numbers ignore.
-SPACED_DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# leading point), optional exponent. White space around it doesn't count,
+# as in casts to numbers.
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Lenient date prefix: 1-4, 1-2 and 1-2 digits, not followed by a digit.
 LENIENT_DATE_PATTERN = r"^(\d{1,4})-(\d{1,2})-(\d{1,2})(?!\d)"
 STRICT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
@@ -40,18 +39,18 @@ def split_fields(line: Column) -> Column:
 
 def is_decimal(text: Column) -> Column:
     """True when the text, trimmed, is a decimal number; false for null."""
-    return F.coalesce(trim_space(text).rlike(DECIMAL_PATTERN), F.lit(False))
+    return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
 def as_double(text: Column) -> Column:
     """Read a decimal number as double, 0.0 for anything else (null included)."""
-    return F.when(text.rlike(SPACED_DECIMAL_PATTERN), text.try_cast("double")).otherwise(F.lit(0.0))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")).otherwise(F.lit(0.0))
 
 
 def as_long(text: Column) -> Column:
     """Read an integer as is, a decimal truncated toward zero, 0 for anything else."""
     number = F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"), F.lit(0).cast("bigint"))
-    return F.when(text.rlike(SPACED_DECIMAL_PATTERN), number).otherwise(F.lit(0).cast("bigint"))
+    return F.when(text.rlike(DECIMAL_PATTERN), number).otherwise(F.lit(0).cast("bigint"))
 
 
 def lenient_date(text: Column) -> Column:

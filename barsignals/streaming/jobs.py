@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barsignals.operators import decode, ingest
 from barsignals.operators.bars import week_start
+from barsignals.operators.messages import signal_line
 from barsignals.functions.text import lenient_date
 from barsignals.sources.topics import TOPIC_SCHEMA, by_name, by_pattern
 from barsignals.streaming import stateful
@@ -75,9 +76,19 @@ def summaries(spark: SparkSession, log: str) -> DataFrame:
 
 def advise(records: DataFrame, log: str, checkpoint: str, per_trigger: bool = False, topic: str = "stats",
            trigger: dict | None = None) -> None:
-    """Signals per symbol and poll from the stats topic, previous statistic kept as state."""
-    run(stateful.poll_stream(valid_stats(records, topic), per_trigger), checkpoint, sink=epoch_log(log),
-        trigger=trigger)
+    """Signals per symbol and poll from the stats topic, previous statistic kept as state.
+
+    Each poll also adds its text line to the log `<log>-lines`.
+    """
+    signal_log, line_log = epoch_log(log), epoch_log(f"{log}-lines", "text")
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
+        signal_log(batch, epoch)
+        line_log(batch.select(signal_line().alias("line")), epoch)
+        batch.unpersist()
+
+    run(stateful.poll_stream(valid_stats(records, topic), per_trigger), checkpoint, sink=store, trigger=trigger)
 
 
 def signals_from_summary_log(spark: SparkSession, summary_log: str, log: str, checkpoint: str,
