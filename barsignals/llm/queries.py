@@ -99,5 +99,14 @@ def edited_likeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is blocked or allowed, by which rule or else by its path template."""
-    return urls.judge(read(spark, folder, "pages"))
+    """Whether each page's URL is blocked or allowed, by which rule or else by its path template.
+
+    Templates learn from the texts of their pages, which the quality model calls good or bad.
+    """
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = quality.fit(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    texts = urls.page_texts(read(spark, folder, "pages"))
+    page = F.struct("page_id", "url", (F.col("text") != "").alias("has_text"))
+    scores = quality.score(texts.select(page.alias("doc_id"), "text"), model)
+    good = F.when(F.col("doc_id.has_text"), F.col("score") >= 0.3)
+    return urls.judge(stored(scores.select("doc_id.page_id", "doc_id.url", good.alias("good")), "page-labels"), "good")

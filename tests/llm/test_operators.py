@@ -185,6 +185,21 @@ def test_limits_and_rules_on_odd_rows(spark, odd_docs):
     assert sorted((r["host"], r["verdict"]) for r in urls.judge(pages).collect()) == [("", "allow")] * 3 + [("b.net", "allow")]
 
 
+def test_templates_learn_from_pages_without_a_rule(spark):
+    # Made-up pages: one host is bad but for its help pages, another is good; some pages have no label.
+    rows = [*(("a://bad.example.com/x/%d" % i, False) for i in range(20)), *(("a://bad.example.com/help/%d" % i, True) for i in range(20, 30)),
+            *(("a://good.example.com/x/%d" % i, True) for i in range(30, 50)), ("a://bad.example.com/x/y/1", None), ("a://bad.example.com/help/y/1", None),
+            ("a://good.example.com/z/1", None), ("a://new.example.com/x/1", None)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, good boolean")
+    found = {r["page_id"]: r["verdict"] for r in urls.judge(pages, "good").collect()}
+    assert found == {i: "block" if i < 20 or i == 50 else "allow" for i in range(len(rows))}
+
+
+def test_page_text_is_what_the_page_shows():
+    page = '<html><head><title>t</title></head><nav>menu</nav><script>var t="</p>";</script><!-- ad --><p>a &lt;b&gt; <b>c</b></p>1 < 2<br>d<footer>f'
+    assert urls.text_of(page) == "a <b> c\n1 < 2\nd" and urls.text_of(None) == ""
+
+
 def test_replies_find_what_they_quote(spark):
     # Made-up mails.
     mails = [(1, 0, "Shall we meet?\nOn Monday?"), (1, 1, "Something else."), (1, 2, "Yes.\n\nOn Sunday, Ann wrote:\n> Shall we meet?\n> On Monday?"),
