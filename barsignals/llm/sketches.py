@@ -1,9 +1,9 @@
 """Fingerprints that estimate how much of one text another contains.
 
-A sketch keeps every hash of a text's shingles below a fixed fraction of all hashes. A long text
-has a longer sketch than a short one, so the part of a short text's sketch that a long one's holds
-estimates containment however unequal they are. The sketch of several texts together is the union
-of theirs.
+A sketch keeps every hash of a text's shingles below a fixed fraction of all hashes, and the smallest
+ones in any case, so that a short text has a sketch too. A long text has a longer sketch than a short one, so
+the part of a short text's sketch that a long one's holds estimates containment however unequal
+they are. The sketch of several texts together comes from the union of theirs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from barsignals.llm.tables import words
 
 SHINGLE_WORDS = 5
 KEPT_FRACTION = 0.25
+# Hashes that a text keeps at least, if it has as many.
+LEAST_KEPT = 64
 
 
 def shingle_hashes(found: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -25,24 +27,42 @@ def shingle_hashes(found: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return F.transform(runs, lambda x: F.xxhash64(*(x[name] for name in names)))
 
 
+def last_kept(fraction: float) -> int:
+    """The highest hash that is kept from every text."""
+    return int(fraction * (1 << 64)) - (1 << 63) - 1
+
+
+def kept(hashes: Column, fraction: float = KEPT_FRACTION) -> Column:
+    """The sorted distinct ones of `hashes` that a sketch keeps."""
+    return F.filter(F.array_sort(F.array_distinct(hashes)), lambda h, i: (h <= last_kept(fraction)) | (i < LEAST_KEPT))
+
+
 def sketch(found: Column, shingle_words: int = SHINGLE_WORDS, fraction: float = KEPT_FRACTION) -> Column:
-    """The sorted distinct shingle hashes below `fraction` of their range; empty for no words."""
-    last = int(fraction * (1 << 64)) - (1 << 63) - 1
-    return F.array_sort(F.array_distinct(F.filter(shingle_hashes(found, shingle_words), lambda h: h <= last)))
+    """The sorted distinct shingle hashes below `fraction` of their range, and the `LEAST_KEPT` smallest; empty for no words."""
+    return kept(shingle_hashes(found, shingle_words), fraction)
+
+
+def cut_off(hashes: Column, fraction: float = KEPT_FRACTION) -> Column:
+    """The hash up to which a sketch has all of its text's; a sketch that isn't full has them all."""
+    return F.when(F.size(hashes) < LEAST_KEPT, F.lit((1 << 63) - 1)).otherwise(F.greatest(F.lit(last_kept(fraction)), F.array_max(hashes)))
 
 
-def likeness(a: Column, b: Column) -> Column:
+def likeness(a: Column, b: Column, fraction: float = KEPT_FRACTION) -> Column:
     """The estimated part of the smaller text that the other contains, 0 to 1.
 
-    Two empty sketches are alike, an empty and another one are not.
+    Sketches are compared as far as both have all hashes. Two texts without words are alike, one
+    without and one with words are not. Null when a short text has no hash in the range that a long one
+    keeps, so that the sketches can't tell.
     """
-    least = F.least(F.size(a), F.size(b))
-    return F.when(a == b, 1.0).when(least == 0, 0.0).otherwise(F.size(F.array_intersect(a, b)) / least)
+    common = F.least(cut_off(a, fraction), cut_off(b, fraction))
+    number = lambda hashes: F.size(F.filter(hashes, lambda h: h <= common))
+    shared = number(F.array_intersect(a, b))
+    return F.when(a == b, 1.0).when(F.least(F.size(a), F.size(b)) == 0, 0.0).otherwise(F.try_divide(shared, F.least(number(a), number(b))))
 
 
-def merged(sketches: Column) -> Column:
+def merged(sketches: Column, fraction: float = KEPT_FRACTION) -> Column:
     """Aggregate: the sketch of all texts of a group together."""
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(sketches))))
+    return kept(F.flatten(F.collect_set(sketches)), fraction)
 
 
 def text_form(hashes: Column) -> Column:

@@ -141,6 +141,17 @@ def test_sketches_merge(spark):
     assert len(rows.limit(2).agg(sketches.merged(F.col("s")).alias("s")).first()["s"]) == 3
 
 
+def test_sketches_of_short_texts(spark):
+    texts = [[f"w{i}" for i in range(at, at + n)] for at in range(0, 2000, 100) for n in (1, 4, 10)]
+    other = [w + ["more", "words", "after", "it"] for w in texts]
+    rows = spark.createDataFrame([*zip(texts, other, texts[1:] + texts[:1]), ([], ["one"], [])], "a array<string>, b array<string>, c array<string>")
+    a, b, c = (sketches.sketch(F.col(x)) for x in "abc")
+    found = rows.select("a", a.alias("s"), sketches.likeness(a, b).alias("longer"), sketches.likeness(a, c).alias("next")).collect()
+    assert [len(r["s"]) for r in found] == [max(min(len(r["a"]), 1), len(r["a"]) - 4) for r in found]
+    assert all(r["longer"] == (len(r["a"]) > 4) and r["next"] == 0 for r in found[:-1])
+    assert (found[-1]["longer"], found[-1]["next"]) == (0, 1)
+
+
 def test_next_of_few_rows(spark):
     rows = lambda *ids: spark.createDataFrame([(i, f"t{i}") for i in ids], "k long, v string")
     assert {r["k"]: r["next"] for r in sketches.with_next(rows(5, 1, 9), "k", "v").collect()} == {1: "t5", 5: "t9", 9: "t1"}
