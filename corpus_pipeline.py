@@ -46,14 +46,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences.
+    """The training sequences, as pieces of documents with their token `ids` and their places.
 
-    A loader reads tokens `start` to `start + length` of the document into place `offset` of the sequence.
+    A sequence is the `ids` of all rows with its `sequence_id`, in the order of `offset`.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
-    pieces = packing.token_pieces(docs, path, queries.SEQUENCE_TOKENS)
-    pieces = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
-    return packing.pack(pieces, queries.SEQUENCE_TOKENS)
+    pieces = stored(packing.token_pieces(docs, path, queries.SEQUENCE_TOKENS), "pieces")
+    return packing.pack(pieces, queries.SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from barsignals.llm import mixing, packing, quality, quotes, rules, secrets, simhash, sketches, toxicity, urls
+from barsignals.llm import mixing, packing, quality, queries, quotes, rules, secrets, simhash, sketches, toxicity, urls
 from barsignals.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, sequence_id string, finish string, row string"
@@ -128,6 +130,23 @@ def test_packing_uses_every_piece_once():
     assert packing.best_two_fit(two)[0] == ({60: 1, 20: 2}, 1)
 
 
+def test_packed_stage_returns_the_sequences(spark, small):
+    # Made-up texts: a document taken twice, the second time cut.
+    texts = ["the first and the second", "the first", "another " * 3000]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (2, texts[2])], "doc_id long, text string")
+    sequences = {}
+    for r in sorted(corpus_pipeline.packed(spark, docs, small).collect(), key=lambda r: (r["sequence_id"], r["offset"])):
+        ids = np.frombuffer(r["ids"], dtype="<u4").tolist()
+        before = sequences.setdefault(r["sequence_id"], [])
+        assert (len(before), len(ids)) == (r["offset"], r["length"])
+        before += ids
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
+    expected = [[*tokenizer.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+    assert sorted(sum(sequences.values(), [])) == sorted(sum(expected, []))
+    joined = [" ".join(map(str, s)) for s in sequences.values()]
+    assert all(any(" ".join(map(str, e)) in s for s in joined) for e in expected[:2])
+
+
 def test_mix_cuts_at_word_ends(spark):
     text = " a  bc\nd e "
     cut = spark.range(5).select(mixing.first_words(F.lit(text), F.col("id")).alias("t")).collect()
