@@ -38,8 +38,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = packing.token_pieces(docs, path, SEQUENCE_TOKENS)
-    pieces = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    packed = packing.pack(stored(pieces, "pieces"), SEQUENCE_TOKENS)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,6 +147,12 @@ def test_packed_stage_returns_the_sequences(spark, small):
     assert all(any(" ".join(map(str, e)) in s for s in joined) for e in expected[:2])
 
 
+def test_packed_sequences_move_their_tokens(spark, small, monkeypatch):
+    moved, pack = [], packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces, room: moved.append(pieces.columns) or pack(pieces, room))
+    assert "ids_crc32" in queries.packed_sequences(spark, small).columns and "ids" in moved[0]
+
+
 def test_mix_cuts_at_word_ends(spark):
     text = " a  bc\nd e "
     cut = spark.range(5).select(mixing.first_words(F.lit(text), F.col("id")).alias("t")).collect()
