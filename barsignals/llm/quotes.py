@@ -1,13 +1,19 @@
 """Conversations from messages that quote each other.
 
 Mail-like messages repeat what they answer, with a `>` before each quoted line, `>>` for a quote
-within a quote. Each quoted line is looked up among the lines that others wrote themselves. That tells
+within a quote. Each quoted passage is looked up among those that others wrote themselves. That tells
 which message an answer belongs to, and the quotes themselves can go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.llm.tables import stored
@@ -16,15 +22,71 @@ QUOTE_MARKS = r"^\s*(?:>\s?)+"
 # A line that only announces a quote, such as "On Monday, Ann wrote:".
 ANNOUNCEMENT = r"(?i)^\s*(?:on\b.*\bwrote|am\b.*\bschrieb\b.*|le\b.*\ba écrit|el\b.*\bescribió)\s*:\s*$"
 
+# Turns of a conversation that are searched together.
+STRETCH = 1024
+
 
 def quote_level(line: Column) -> Column:
     """The number of quote marks that a line begins with."""
     return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 0), "[^>]", ""))
 
 
-def normalised(line: Column) -> Column:
-    """A line without quote marks, in lower case, with single blanks."""
-    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"\s+", " "))
+def passages(text: str) -> set[tuple[int, int, bool, bytes]]:
+    """Level, length, whether the next level counts, and hash of each passage of a message.
+
+    Neighbouring lines of one level are a passage, joined by single blanks, so that line breaks don't matter.
+    So are its paragraphs and lines, for answers that quote a part. Where the message quotes something one
+    level further, each passage also comes with a hash of both.
+    """
+    lines = []
+    for line in text.split("\n"):
+        marks = re.match(QUOTE_MARKS, line)
+        if marks or not re.match(ANNOUNCEMENT, line):
+            lines.append((marks.group().count(">") if marks else 0, " ".join(line[marks.end() if marks else 0:].lower().split())))
+    filled = [x for x in lines if x[1]]
+    groups = [(level, [x[1] for x in run]) for level, run in groupby(filled, lambda x: x[0])]
+    groups += [(level, [x[1] for x in run]) for (level, _), run in groupby(lines, lambda x: (x[0], x[1] != ""))]
+    whole: dict[int, list[str]] = {}
+    for level, words in filled:
+        whole.setdefault(level, []).append(words)
+    nested = {level: " ".join(words) for level, words in whole.items()}
+    digest = lambda *parts: blake2b("\n".join(parts).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+    found = set()
+    for level, passage in {*filled, *((level, " ".join(words)) for level, words in groups)}:
+        if passage:
+            found.add((level, len(passage), False, digest(passage)))
+            if level + 1 in nested:
+                found.add((level, len(passage), True, digest(passage, nested[level + 1])))
+    return found
+
+
+def message_passages(messages: DataFrame) -> DataFrame:
+    """`conv_id`, `turn`, `level`, `size`, `nested` and `passage` (hash) of all passages of `messages`."""
+    schema = messages.select("conv_id", "turn", F.lit(0).alias("level"), F.lit(0).alias("size"), F.lit(True).alias("nested"), F.lit(b"").alias("passage")).schema
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(i, *x) for i, text in enumerate(batch.column(2).to_pylist()) for x in passages(text or "")]
+            if found:
+                row, level, size, nested, passage = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(level, pa.int32()),
+                     pa.array(size, pa.int32()), pa.array(nested), pa.array(passage, pa.binary())], schema.names)
+
+    return messages.select("conv_id", "turn", "text").mapInArrow(cut, schema)
+
+
+def with_writers(found: DataFrame) -> DataFrame:
+    """The passages with `written_turn`, the latest earlier message of the conversation that wrote each.
+
+    Turns are cut into stretches, so that a passage that is written all the time isn't one task's work.
+    """
+    found = found.withColumn("stretch", F.floor(F.col("turn") / STRETCH)).withColumn("wrote", F.when(F.col("level") == 0, F.col("turn")))
+    keys = ["conv_id", "passage", "stretch"]
+    before = Window.partitionBy("conv_id", "passage").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = found.groupBy(*keys).agg(F.max("wrote").alias("last")).select(*keys, F.max("last").over(before).alias("earlier"))
+    inside = Window.partitionBy(*keys).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    return found.withColumn("near", F.max("wrote").over(inside)).join(stretches, keys).withColumn("written_turn", F.coalesce("near", "earlier"))
 
 
 def without_quotes(text: Column) -> Column:
@@ -57,20 +119,17 @@ def thread_starts(parents: DataFrame) -> DataFrame:
 def reply_order(messages: DataFrame) -> DataFrame:
     """`messages` without quotes, with what each answers, every thread in order.
 
-    Needs `conv_id`, `turn` (the order of arrival in the conversation) and `text`. `parent_turn` is
-    the latest message whose lines it quotes at its outermost level that has a known line; null for a message that
-    quotes none. `thread_turn` is the first message of its thread. A message only answers earlier
-    ones, so the order by thread and turn puts each after the one it answers. A line that several
-    messages wrote counts as the first one's. Rows that repeat a message stay, and rows with a null
+    Needs `conv_id`, `turn` (a number, the order of arrival in the conversation) and `text`. `parent_turn` is
+    the latest earlier message that wrote the longest known passage of the outermost quote level that has one;
+    among messages that wrote the same, one that also quotes the same comes first. It is null for a message
+    that quotes none. `thread_turn` is the first message of its thread. A message only answers earlier
+    ones, so the order by thread and turn puts each after the one it answers. Rows that repeat a message stay, and rows with a null
     key or text are threads of their own.
     """
-    lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("passage"))
-    lines = lines.where("passage != ''").select("conv_id", "turn", "level", F.sha2("passage", 256).alias("passage"))
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("written_turn"))
-    quoted = lines.where("level > 0").distinct()
-    known = quoted.join(stored(written, "written-passages"), ["conv_id", "passage"]).where("written_turn < turn")
-    parents = known.groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "written_turn"))["written_turn"].alias("parent_turn"))
+    found = with_writers(stored(message_passages(messages), "passages"))
+    known = found.where("level > 0 and written_turn is not null")
+    best = F.max(F.struct(-F.col("level"), "size", "nested", "written_turn"))
+    parents = known.groupBy("conv_id", "turn").agg(best["written_turn"].alias("parent_turn"))
     parents = stored(parents, "reply-links")
     found = parents.join(thread_starts(parents), ["conv_id", "turn"])
     rows = messages.select("conv_id", "turn", F.struct(*(F.col(f"`{c}`") for c in messages.columns)).alias("message"))

@@ -245,3 +245,11 @@ def test_replies_find_what_they_quote(spark):
     assert {(r["conv_id"], r["turn"]): (r["text"], r["parent_turn"], r["thread_turn"]) for r in found} == {
         (1, 0): ("Shall we meet?\nOn Monday?", None, 0), (1, 1): ("Something else.", None, 1), (1, 2): ("Yes.", 0, 0), (1, 3): ("Fine.", 2, 0),
         (2, 0): ("No", None, 0), (2, 1): (None, None, 1), (None, 1): ("x", None, 1)}
+
+
+def test_replies_to_repeated_and_rewrapped_messages(spark):
+    # Made-up mails.
+    mails = [(0, "Tea?"), (1, "Cake or bread, and who brings it?"), (2, "Yes\n> Tea?"), (3, "Yes\n> Cake or bread, and who brings it?"),
+             (4, "Good\n> Yes\n>> Tea?"), (5, "Fine\n> Yes"), (6, "Bread\n> Cake or bread,\n> and who brings it?"), (2000, "Late\n> Yes")]
+    found = quotes.reply_order(spark.createDataFrame([(1, *m) for m in mails], "conv_id long, turn long, text string")).collect()
+    assert {r["turn"]: r["parent_turn"] for r in found} == {0: None, 1: None, 2: 0, 3: 1, 4: 2, 5: 3, 6: 1, 2000: 3}
