@@ -90,8 +90,11 @@ class ChainField:
 
 
 def evidence(marginals: list[np.ndarray]) -> np.ndarray:
-    """For each text a constant, the evidence of all its tokens together, and that of the strongest."""
-    return np.array([[1.0, -np.log(1.001 - m).sum(), m.max(initial=0.0)] for m in marginals]).reshape(-1, 3)
+    """For each text a constant, the evidence of all its tokens together, and that of the strongest.
+
+    A clean word has no evidence, so none of a toxic passage's is lost in a long text.
+    """
+    return np.array([[1.0, -np.log1p(-0.999 * m).sum(), m.max(initial=0.0)] for m in marginals]).reshape(-1, 3)
 
 
 class Emissions(dict):

@@ -208,6 +208,12 @@ def test_messages_agree_with_all_paths():
     assert both / both.sum(axis=1, keepdims=True) == pytest.approx(weight / weight.sum(axis=1, keepdims=True))
 
 
+def test_toxic_passage_counts_in_a_long_clean_text():
+    passage = np.ones(3)
+    alone, within = toxicity.evidence([passage, np.concatenate([np.zeros(20_000), passage, np.zeros(20_000)])])
+    assert within == pytest.approx(alone) and alone[1] > 20
+
+
 def test_models_without_labels_and_odd_texts(spark, odd_docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for operator in (quality, toxicity):
