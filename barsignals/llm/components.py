@@ -36,3 +36,16 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 def _summary(edges: DataFrame) -> tuple:
     """A count and checksum that change when the links do."""
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first())
+
+
+def class_components(classes: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    """`key` and `component_id` of every row of `classes`: the smallest `first_id` that `links` reach.
+
+    `classes` has a `key` for each group of equal documents and the smallest `doc_id` of the group in
+    `first_id`; `links` has keys in `a` and `b`.
+    """
+    for end in ("a", "b"):
+        links = links.join(classes.select(F.col(key).alias(end), F.col("first_id").alias(f"{end}_id")), end)
+    roots = connected_components(links, "a_id", "b_id")
+    found = classes.join(roots, F.col("first_id") == F.col("node"), "left")
+    return found.select(key, F.coalesce("root", "first_id").alias("component_id"))

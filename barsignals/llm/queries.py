@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.llm import mixing, packing, quality, rules, secrets, simhash, sketches, toxicity, urls
+from barsignals.llm import minmax, mixing, packing, quality, rules, secrets, simhash, sketches, toxicity, urls
 from barsignals.llm.tables import read, stored, word_count, words
 
 TOKENIZER = "word_bpe_49k.json"
@@ -110,3 +110,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.score(texts.select(page.alias("doc_id"), "text"), model)
     good = F.when(F.col("doc_id.has_text"), F.col("score") >= 0.3)
     return urls.judge(stored(scores.select("doc_id.page_id", "doc_id.url", good.alias("good")), "page-labels"), "good")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that share at least 80 % of their four-word shingles, and the one to keep of each."""
+    return minmax.near_duplicates(read(spark, folder, "documents"), shingle_words=4, percent=80)
