@@ -21,8 +21,9 @@ from tokenizers import Tokenizer
 
 # Words whose ids a Python worker remembers, and the longest that it remembers.
 REMEMBERED, LONGEST = 600_000, 40
-# A letter and a mark after it. The tokenizer splits them anyway; a blank between them makes fewer distinct words.
-MARKED = r"(\pL)([.,;:!?#*$%&)])"
+# A Latin letter and a mark after it. The tokenizer splits them anyway; a blank between them makes fewer distinct words.
+# Letters that it turns into one with a combining sign, as U+0130 and some of other scripts, don't count: the sign joins the mark.
+MARKED = r"([^\PL\x{130}\x{250}-\x{10FFFF}])([.,;:!?#*$%&)])"
 # Documents whose distinct words are looked up together.
 TOGETHER = 1_000
 # Pieces of one length that are numbered together in one task, on average.

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.llm.components import connected_components
+from barsignals.llm.components import class_components
 from barsignals.llm.tables import stored
 
 SEED = 42
@@ -60,22 +60,23 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _masks(max_bits: int) -> list[tuple[int, int]]:
-    """The bits that each kind of variant leaves out, and the mark put in their place."""
-    if max_bits % 2 == 0:
-        return [(0, 0)]
-    return [(sum(1 << bit for bit in block), i << block.start) for i, block in enumerate(BLOCKS)]
+def _left_out(max_bits: int) -> list[int]:
+    """The bits that each kind of variant leaves out."""
+    return [sum(1 << bit for bit in block) for block in BLOCKS] if max_bits % 2 else [0]
 
 
 def variants(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Each distinct `fingerprint` once for every `variant` within half of `max_bits`."""
+    """Each distinct `fingerprint` once for every `variant` within half of `max_bits`.
+
+    `kind` tells which bits the variant leaves out (see `_left_out`); only variants of one kind meet.
+    """
     made = []
-    for left_out, mark in _masks(max_bits):
+    for kind, left_out in enumerate(_left_out(max_bits)):
         rest = F.col("fingerprint").bitwiseAND(F.lit(_signed(~left_out & (1 << 64) - 1)))
         bits = [1 << i for i in range(64) if not left_out >> i & 1]
-        made += [rest.bitwiseXOR(F.lit(_signed(mark ^ sum(flipped))))
+        made += [F.struct(F.lit(kind).cast("byte").alias("kind"), rest.bitwiseXOR(F.lit(_signed(sum(flipped)))).alias("variant"))
                  for n in range(max_bits // 2 + 1) for flipped in combinations(bits, n)]
-    return prints.select("fingerprint", F.explode(F.array(*made)).alias("variant"))
+    return prints.select("fingerprint", F.explode(F.array(*made)).alias("made")).select("made.*", "fingerprint")
 
 
 def links_by_pairs(variant: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,15 +104,14 @@ def links_by_pairs(variant: np.ndarray, prints: np.ndarray, max_bits: int) -> tu
     return tuple(np.concatenate(found, axis=1))
 
 
-def links_by_look_up(variant: int, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The same for one run of any size, in time that grows with the run and not its square.
+def links_by_look_up(left_out: int, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for one run of any size whose variants leave out the bits `left_out`, in time that grows with the run.
 
     Members of a run are at most `max_bits - max_bits % 2` apart outside the bits left out. Equal
     there, or one bit apart for an odd distance, they are near without a comparison. Of the pairs
     three bits apart, only those whose bits are all left out remain; their partners are looked up.
     (Pairs with two bits left out and one not meet again in a run that leaves out the one.)
     """
-    left_out = next(m for m, mark in _masks(max_bits) if variant & m == mark)
     bits = [np.uint64(1 << i) for i in range(64) if left_out >> i & 1]
     prints = np.sort(prints)
     hidden, first, of = np.unique(prints & np.uint64(left_out), return_index=True, return_inverse=True)
@@ -135,14 +135,17 @@ def links_by_look_up(variant: int, prints: np.ndarray, max_bits: int) -> tuple[n
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links `a`, `b` that connect all those of the distinct `prints` that are at most `max_bits` apart."""
 
-    def links(variant: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
-        starts = np.flatnonzero(np.concatenate([[True], variant[1:] != variant[:-1]]))
+    masks = _left_out(max_bits)
+
+    def links(kind: np.ndarray, variant: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found = found.view(np.uint64)
+        starts = np.flatnonzero(np.concatenate([[True], (variant[1:] != variant[:-1]) | (kind[1:] != kind[:-1])]))
         sizes = np.diff(np.append(starts, len(variant)))
         some = np.repeat((sizes > 1) & (sizes <= PAIRWISE), sizes)
-        made = [links_by_pairs(variant[some], found[some], max_bits)]
+        made = [links_by_pairs(np.repeat(starts, sizes)[some], found[some], max_bits)]
         for i in np.flatnonzero(sizes > PAIRWISE):
             run = found[starts[i]:starts[i] + sizes[i]]
-            made.append(links_by_look_up(int(variant[starts[i]]), run, max_bits))
+            made.append(links_by_look_up(masks[kind[starts[i]]], run, max_bits))
         for a, b in made:
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
@@ -153,19 +156,19 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             held.append(tuple(c.to_numpy(zero_copy_only=False) for c in batch.columns))
-            if held[0][0][0] == held[-1][0][-1]:
+            if held[0][1][0] == held[-1][1][-1]:
                 continue
-            variant, found = (np.concatenate(x) for x in zip(*held))
-            last = np.searchsorted(variant, variant[-1])
-            yield from links(variant[:last].view(np.uint64), found[:last].view(np.uint64))
-            held = [(variant[last:], found[last:])]
+            columns = [np.concatenate(x) for x in zip(*held)]
+            last = np.searchsorted(columns[1], columns[1][-1])
+            yield from links(*(c[:last] for c in columns))
+            held = [tuple(c[last:] for c in columns)]
         if held:
-            yield from links(*(np.concatenate(x).view(np.uint64) for x in zip(*held)))
+            yield from links(*(np.concatenate(x) for x in zip(*held)))
 
     # A few megabytes of fingerprints make many rows, so they are spread before.
     spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     met = variants(spread, max_bits)
-    met = met.select("variant", "fingerprint").repartition("variant").sortWithinPartitions("variant")
+    met = met.select("kind", "variant", "fingerprint").repartition("variant").sortWithinPartitions("variant", "kind")
     return met.mapInArrow(meet, "a long, b long").distinct()
 
 
@@ -184,11 +187,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     named = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     links = stored(near_links(named, max_bits), "near-fingerprints") if max_bits else None
     if links is not None:
-        for end in ("a", "b"):
-            links = links.join(named.withColumnRenamed("fingerprint", end), end).drop(end).withColumnRenamed("first_id", f"{end}_id")
-        roots = connected_components(links, "a_id", "b_id")
-        named = named.join(roots, F.col("first_id") == F.col("node"), "left")
-        named = named.select("fingerprint", F.coalesce("root", "first_id").alias("component_id"))
+        named = class_components(named, links, "fingerprint")
     else:
         named = named.withColumnRenamed("first_id", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -51,13 +51,18 @@ def likeness(a: Column, b: Column, fraction: float = KEPT_FRACTION) -> Column:
     """The estimated part of the smaller text that the other contains, 0 to 1.
 
     Sketches are compared as far as both have all hashes. Two texts without words are alike, one
-    without and one with words are not. Null when a short text has no hash in the range that a long one
-    keeps, so that the sketches can't tell.
+    without and one with words are not. A short text may have no hash in the range that a long one
+    keeps; then nothing tells that they share anything, and the likeness is 0.
     """
     common = F.least(cut_off(a, fraction), cut_off(b, fraction))
-    number = lambda hashes: F.size(F.filter(hashes, lambda h: h <= common))
-    shared = number(F.array_intersect(a, b))
-    return F.when(a == b, 1.0).when(F.least(F.size(a), F.size(b)) == 0, 0.0).otherwise(F.try_divide(shared, F.least(number(a), number(b))))
+
+    def compared(last: Column) -> Column:
+        number = lambda hashes: F.size(F.filter(hashes, lambda h: h <= last))
+        return F.coalesce(F.try_divide(number(F.array_intersect(a, b)), F.least(number(a), number(b))), F.lit(0.0))
+
+    # As the element of an array, the common cut-off is worked out once and not for every hash.
+    estimate = F.get(F.transform(F.array(common), compared), F.lit(0))
+    return F.when(a == b, 1.0).when(F.least(F.size(a), F.size(b)) == 0, 0.0).otherwise(estimate)
 
 
 def merged(sketches: Column, fraction: float = KEPT_FRACTION) -> Column:

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -90,10 +91,10 @@ def test_near_links_find_every_pair(spark, monkeypatch, max_bits, pairwise):
     table = spark.createDataFrame([(simhash._signed(p),) for p in prints], "fingerprint long")
     met = simhash.variants(table, max_bits).toPandas()
     links = set()
-    for variant, run in met.groupby("variant")["fingerprint"]:
+    for (kind, _), run in met.groupby(["kind", "variant"])["fingerprint"]:
         values = run.to_numpy().view(np.uint64)
         if len(values) > pairwise:
-            a, b = simhash.links_by_look_up(int(variant) & (1 << 64) - 1, values, max_bits)
+            a, b = simhash.links_by_look_up(simhash._left_out(max_bits)[kind], values, max_bits)
         else:
             a, b = simhash.links_by_pairs(np.zeros(len(values)), values, max_bits)
         links |= set(zip(map(int, a), map(int, b)))
@@ -107,6 +108,28 @@ def test_near_links_find_every_pair(spark, monkeypatch, max_bits, pairwise):
     assert {frozenset(g) for g in linked.values()} == near_groups(list(prints), max_bits)
 
 
+def test_large_runs_link_near_prints_only(spark):
+    # 5,000 made-up fingerprints with the same low and high bits, so that all of them share variants.
+    draw = random.Random(3)
+    prints = {draw.getrandbits(21) << 21 for _ in range(5000)}
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    links = [(r["a"], r["b"]) for r in simhash.near_links(table, 3).collect()]
+    assert links and all((a ^ b).bit_count() <= 3 for a, b in links)
+    root = {p: p for p in prints}
+
+    def top(p: int) -> int:
+        while root[p] != p:
+            p = root[p]
+        return p
+
+    for a, b in links:
+        root[top(a)] = top(b)
+    groups = {}
+    for p in prints:
+        groups.setdefault(top(p), set()).add(p)
+    assert {frozenset(g) for g in groups.values()} == near_groups(list(prints), 3)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [*((i, i + 1) for i in range(100, 160)), *((7, i) for i in range(200, 260)), (5, 5), (None, 3), (9, 8), (8, 9)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
@@ -130,6 +153,16 @@ def test_packing_uses_every_piece_once():
     assert packing.best_two_fit(two)[0] == ({60: 1, 20: 2}, 1)
 
 
+def test_token_ids_are_those_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
+    tokenizer, draw = Tokenizer.from_file(path), random.Random(7)
+    odd = "aZbé ßİıŁǅ.,!?#)%&1\n\u0301\u1e96ŉẞΣςк字'-_\u1ff2\u095e\u0b5c"
+    letter = lambda: draw.choice(odd) if draw.random() < 0.8 else chr(draw.choice([draw.randrange(0x20, 0x250), draw.randrange(0x370, 0x2000)]))
+    texts = ["".join(letter() for _ in range(draw.randint(0, 12))) for _ in range(5000)]
+    found = packing.token_ids(pa.array(texts), path)
+    assert [x.tolist() for x in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packed_stage_returns_the_sequences(spark, small):
     # Made-up texts: a document taken twice, the second time cut.
     texts = ["the first and the second", "the first", "another " * 3000]
@@ -177,6 +210,14 @@ def test_sketches_of_short_texts(spark):
     assert (found[-1]["longer"], found[-1]["next"]) == (0, 1)
 
 
+def test_likeness_is_never_null(spark):
+    # One short text against long ones: mostly, it has no hash in the range that they keep.
+    rows = [([f"w{i}" for i in range(at, at + 2)], [f"v{i}" for i in range(at, at + 900)]) for at in range(0, 3000, 100)]
+    a, b = (sketches.sketch(F.col(x)) for x in "ab")
+    found = spark.createDataFrame(rows, "a array<string>, b array<string>").select(sketches.likeness(a, b).alias("x")).collect()
+    assert [r["x"] for r in found] == [0.0] * len(rows)
+
+
 def test_next_of_few_rows(spark):
     rows = lambda *ids: spark.createDataFrame([(i, f"t{i}") for i in ids], "k long, v string")
     assert {r["k"]: r["next"] for r in sketches.with_next(rows(5, 1, 9), "k", "v").collect()} == {1: "t5", 5: "t9", 9: "t1"}

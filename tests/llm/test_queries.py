@@ -168,6 +168,11 @@ def test_edited_likeness(spark, folder, docs):
         a, b = ({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for w in map(WORD.findall, (text, edited)))
         if min(len(a), len(b)) > 200:
             error.append(r["near_edited"] - len(a & b) / min(len(a), len(b)))
+        c = WORD.findall(following)
+        c = {tuple(c[k:k + 5]) for k in range(max(1, len(c) - 4))}
+        assert 0 <= r["near_next"] <= 1
+        if min(len(a), len(c)) > 200:
+            error.append(r["near_next"] - len(a & c) / min(len(a), len(c)))
     assert np.sqrt(np.mean(np.square(error))) < 0.1
 
 
