@@ -78,9 +78,14 @@ def bands(signed: np.ndarray) -> np.ndarray:
     return _mixed((rows * _PLACES[:rows.shape[1]]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
+def digest(shingles: np.ndarray) -> bytes:
+    """A name for a set: 128 bits that only equal sets share."""
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """`doc_id`, `text`, `n_shingles`, `digest` of the set, its `bands`, and a byte of each value in `sketch`."""
-    schema = docs.select("doc_id", F.col("text").cast("binary").alias("text")).schema
+    """`doc_id`, `n_shingles`, `digest` of the set, its `bands`, and a byte of each value in `sketch`."""
+    schema = docs.select("doc_id").schema
     schema = schema.add("n_shingles", "long").add("digest", "binary").add("bands", ArrayType(LongType())).add("sketch", "binary")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,42 +95,47 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
                 shingles = shingle_set(text.as_py(), shingle_words)
                 signed = signature(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
-                digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+                digests.append(digest(shingles))
                 banded.append(None if signed is None else bands(signed).view(np.int64))
                 sketches.append(None if signed is None else (signed >> np.uint64(24)).astype(np.uint8).tobytes())
             made = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(banded, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *made], schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *made], schema.names)
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(compute, schema)
 
 
-def near_sets(pairs: DataFrame, classes: DataFrame, percent: int, shingle_words: int = 4) -> DataFrame:
-    """The `pairs` (`a`, `b`: digests) whose sets share at least `percent` of their union; signatures sort out most others."""
+def near_sets(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, shingle_words: int = 4) -> DataFrame:
+    """The `pairs` (`a`, `b`: digests) whose sets share at least `percent` of their union.
+
+    Signatures sort out most others before texts are fetched from `docs`. Where several texts have one `doc_id`,
+    the digest tells which one is meant.
+    """
+    for end in ("b", "a"):
+        columns = [F.col("digest").alias(end), F.col("first_id").alias(f"{end}_id"), F.col("sketch").alias(f"{end}_sketch")]
+        pairs = pairs.join(classes.select(*columns), end)
+    found = pairs.select("a", "b", "a_id", "b_id")
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8).reshape(batch.num_rows, -1) for i in (2, 3))
-                yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
+                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8).reshape(batch.num_rows, -1) for i in (4, 5))
+                yield batch.select(found_columns).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near, last, a = [], None, None
-            for text, other in zip(batch.column(2), batch.column(3)):
-                if last is None or text != last:
-                    last, a = text, shingle_set(text.as_py(), shingle_words)
-                b = shingle_set(other.as_py(), shingle_words)
+            near = []
+            for ends in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                a, b = (shingle_set(text, shingle_words) for text in ends[2:])
                 shared = len(np.intersect1d(a, b, assume_unique=True))
-                near.append(100 * shared >= percent * (len(a) + len(b) - shared))
+                near.append(100 * shared >= percent * (len(a) + len(b) - shared) and (digest(a), digest(b)) == ends[:2])
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    def with_both(found: DataFrame, column: str) -> DataFrame:
-        for end in ("b", "a"):
-            found = found.join(classes.select(F.col("digest").alias(end), F.col(column).alias(f"{column}_{end}")), end)
-        return found.select("a", "b", f"{column}_a", f"{column}_b")
-
-    likely = with_both(pairs, "sketch").mapInArrow(agree, "a binary, b binary")
-    return with_both(likely, "text").mapInArrow(confirm, "a binary, b binary")
+    found_columns = found.columns
+    likely = stored(pairs.select(*found_columns, "a_sketch", "b_sketch").mapInArrow(agree, found.schema), "likely-pairs")
+    for end in ("b", "a"):
+        texts = docs.select(F.col("doc_id").alias(f"{end}_id"), F.col("text").cast("binary").alias(f"{end}_text"))
+        likely = likely.join(texts, f"{end}_id")
+    return likely.select("a", "b", "a_text", "b_text").mapInArrow(confirm, "a binary, b binary").distinct()
 
 
 def first_pairs(classes: DataFrame) -> DataFrame:
@@ -160,18 +170,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     union (80 or more, for which the bands are made). The component is the smallest `doc_id` that links
     reach, and only that document is `kept`. Texts that are null, empty or blank have no shingles and are linked
     with nothing. Repeated rows give repeated results. A row without a `doc_id` is kept and names no
-    component: it gets that of the documents with its shingles, or null.
+    component: it gets that of the documents with the same set of shingles, or null.
     """
     if not 80 <= percent <= 100:
         raise ValueError("percent must be from 80 to 100")
     prints = stored(fingerprints(docs, shingle_words), "min-max-fingerprints")
-    same = (F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch", "text"))
-    classes = prints.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), *same)
+    same = (F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch"))
+    classes = prints.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), *same)
     classes = stored(classes, "shingle-sets")
-    links = stored(near_sets(first_pairs(classes), classes, percent, shingle_words), "near-sets")
+    links = stored(near_sets(first_pairs(classes), classes, docs, percent, shingle_words), "near-sets")
     found = class_components(classes.select("digest", "first_id"), links, "digest")
-    joined = classes.drop("text", "sketch").join(found, "digest")
-    more = stored(near_sets(stored(open_pairs(joined, percent), "open-pairs"), classes, percent, shingle_words), "near-sets")
+    joined = classes.drop("sketch").join(found, "digest")
+    more = stored(near_sets(stored(open_pairs(joined, percent), "open-pairs"), classes, docs, percent, shingle_words), "near-sets")
     if not more.isEmpty():
         found = class_components(classes.select("digest", "first_id"), links.union(more), "digest")
     result = prints.select("doc_id", "n_shingles", "digest").join(found, "digest", "left")
