@@ -32,6 +32,20 @@ def test_stats_topic_holds_keyed_messages_and_the_quarantine_the_rest(spark, sma
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == bad > 0
 
 
+def test_half_filled_batches_are_replaced_when_more_records_come(spark, small, tmp_path):
+    # The first run sees the records of the first weeks, the second one all of them.
+    records = spark.read.parquet(f"{small}/price_records.parquet")
+    middle = records.agg(F.timestamp_seconds(F.avg(F.unix_seconds("timestamp")))).first()[0]
+    for name, part in {"half": records.where(F.col("timestamp") < F.lit(middle)), "whole": records}.items():
+        part.write.parquet(f"{tmp_path}/{name}/price_records.parquet")
+        grown = jobs.summarise_price_topics(spark, f"{tmp_path}/{name}", f"{tmp_path}/grown")
+    at_once = jobs.summarise_price_topics(spark, f"{tmp_path}/whole", f"{tmp_path}/at-once")
+    assert grown.exceptAll(at_once).count() == 0 and at_once.exceptAll(grown).count() == 0
+    versions = spark.read.parquet(f"{tmp_path}/grown/topics")
+    replaced = versions.groupBy("key", "batch_id").count().where("count > 1").count()
+    assert 0 < replaced < at_once.count() and versions.count() == at_once.count() + replaced
+
+
 def test_append_new_takes_null_ids_as_equal_and_empty_tables(spark, tmp_path):
     rows = spark.createDataFrame([(None, 1), (2, 2)], "id int, v int")
     assert append_new(rows.where("v > 2"), str(tmp_path / "t"), ["id"]).count() == 0
