@@ -104,10 +104,11 @@ def _volume_means(df: DataFrame, prefixes: list[str]) -> DataFrame:
 
 
 def summarise(rows: DataFrame, size: int | Column = BATCH_SIZE, index: str = "rank", keys: tuple[str, ...] = ("symbol",),
-              neighbours: tuple[tuple[str, int], ...] = (), output: str = "batch_id") -> DataFrame:
+              neighbours: tuple[tuple[str, int], ...] = (), output: str = "batch_id",
+              extra: tuple[Column, ...] = ()) -> DataFrame:
     """One summary per key and group of `size` consecutive rows (`output = index div size`).
 
-    `rows` is in the layout of `bar_inputs` or `stats_inputs`. For each
+    `rows` is in the layout of `bar_inputs` or `stats_inputs`. Without neighbours, `extra` aggregates are added. For each
     neighbour role `(name, shift)` the summary also carries `<name>_n`,
     `<name>_mean_high`, ... of the group `shift` places before it (`n` is 0
     when there is none).
@@ -115,7 +116,7 @@ def summarise(rows: DataFrame, size: int | Column = BATCH_SIZE, index: str = "ra
     width = size if isinstance(size, Column) else F.lit(size)
     own = F.floor(F.col(index) / width).cast("bigint")
     if not neighbours:
-        out = rows.withColumn(output, own).groupBy(*keys, output).agg(*_means("", None, index))
+        out = rows.withColumn(output, own).groupBy(*keys, output).agg(*_means("", None, index), *extra)
         return _volume_means(out, [""]).withColumnRenamed("n", "n_bars")
     roles = [F.struct(F.lit("own").alias("role"), own.alias("gid"))]
     roles += [F.struct(F.lit(name).alias("role"), (own + F.lit(shift)).alias("gid")) for name, shift in neighbours]

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.operators import decode, ingest
+from barsignals.operators.advice import SIGNAL_COLUMNS, statistic_of
 from barsignals.operators.bars import week_start
-from barsignals.operators.messages import signal_line
+from barsignals.operators.batches import BATCH_SIZE, SUMMARY_COLUMNS
+from barsignals.operators.messages import STATS_NAMES, signal_line
 from barsignals.functions.text import lenient_date
-from barsignals.sources.topics import TOPIC_SCHEMA, by_name, by_pattern
-from barsignals.streaming import stateful
-from barsignals.streaming.sinks import epoch_log, latest_versions, read_log
+from barsignals.sources.topics import RECORD_ID, TOPIC_SCHEMA, by_name, by_pattern, message_records
+from barsignals.streaming import carried, stateful
+from barsignals.streaming.sinks import epoch_log, last_epoch, latest_versions, read_log
 
 QUOTE_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -53,51 +55,99 @@ def valid_bars(records: DataFrame, pattern: str = "prices") -> DataFrame:
     return decode.decode_prices(by_pattern(records, pattern), dedupe=False).where("is_valid")
 
 
-def valid_stats(records: DataFrame, topic: str | None = "stats") -> DataFrame:
-    """Valid decoded stats messages of one topic."""
-    if topic is not None:
-        records = by_name(records, topic)
-    return decode.decode_stats(records, dedupe=False).where("is_valid")
-
-
 # Summaries and signals with state
 
-def summarise(records: DataFrame, log: str, checkpoint: str, size: int = 5, pattern: str = "prices",
+def summarise(records: DataFrame, log: str, checkpoint: str, size: int = BATCH_SIZE, pattern: str = "prices",
               trigger: dict | None = None) -> None:
-    """Five-arrival batch summaries per symbol; batch versions go to the epoch log `log`."""
-    run(stateful.summarise_stream(valid_bars(records, pattern), size), checkpoint, sink=epoch_log(log),
-        trigger=trigger)
+    """Stats messages of each symbol's batches of `size` arrivals, published to topic `stats` in the log `log`.
+
+    A batch is published once it is full. When the input ends, so that the query stops, batches that
+    are still open are published too; a later run that fills them replaces them.
+    """
+    state = f"{checkpoint}/carried"
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        seen = carried.state_before(batch.sparkSession, f"{state}/seen", epoch, carried.SEEN)
+        open_batches = carried.state_before(batch.sparkSession, f"{state}/open", epoch, carried.OPEN)
+        new = carried.unseen(by_pattern(batch, pattern), seen).persist()
+        bars = decode.decode_prices(new, dedupe=False).where("is_valid")
+        batches = carried.next_batches(bars, open_batches, size).persist()
+        epoch_log(log)(_stats_records(batches.where(F.col("n_bars") == size)), 2 * epoch)
+        epoch_log(f"{state}/open")(carried.last_batches(open_batches, batches, size), epoch)
+        epoch_log(f"{state}/seen")(carried.offset_ranges(seen, new), epoch)
+        batches.unpersist()
+        new.unpersist()
+
+    run(records, checkpoint, sink=store, trigger=trigger)
+    spark = records.sparkSession
+    if (last := last_epoch(spark, f"{state}/open")) is not None:
+        open_batches = carried.state_before(spark, f"{state}/open", last + 1, carried.OPEN)
+        epoch_log(log)(_stats_records(carried.in_batches(carried.waiting_bars(open_batches), size)), 2 * last + 1)
+
+
+def _stats_records(batches: DataFrame) -> DataFrame:
+    """Batch summaries as keyed messages of topic `stats`, a symbol's in one file, with their columns as headers."""
+    message = F.to_json(F.struct(*[F.col(c).alias(name) for name, c in STATS_NAMES]), {"ignoreNullFields": "false"})
+    messages = batches.select(*SUMMARY_COLUMNS, message.alias("value")).repartition("symbol")
+    return message_records(messages, "stats")
 
 
 def summaries(spark: SparkSession, log: str) -> DataFrame:
-    """Final batch summaries from a summary log: each batch's newest version."""
-    return latest_versions(read_log(spark, log), ["symbol", "batch_id"]).drop("complete")
+    """Batch summaries from a log of stats messages: each batch's newest version."""
+    newest = latest_versions(read_log(spark, log), ["key", "batch_id"])
+    return newest.withColumn("symbol", F.col("key").cast("string")).select(*SUMMARY_COLUMNS)
 
 
 def advise(records: DataFrame, log: str, checkpoint: str, per_trigger: bool = False, topic: str = "stats",
            trigger: dict | None = None) -> None:
-    """Signals per symbol and poll from the stats topic, previous statistic kept as state.
+    """Signals per symbol and poll from the stats topic, the previous statistic carried between triggers.
 
-    Each poll also adds its text line to the log `<log>-lines`.
+    Each poll also adds its text line to the log `<log>-lines`. Which messages each trigger delivered is kept in
+    `<log>-delivered`: with `per_trigger`, they are what a symbol's poll averages.
     """
-    signal_log, line_log = epoch_log(log), epoch_log(f"{log}-lines", "text")
+    state = f"{checkpoint}/carried"
 
     def store(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        signal_log(batch, epoch)
-        line_log(batch.select(signal_line().alias("line")), epoch)
-        batch.unpersist()
-
-    run(stateful.poll_stream(valid_stats(records, topic), per_trigger), checkpoint, sink=store, trigger=trigger)
-
+        seen = carried.state_before(batch.sparkSession, f"{state}/seen", epoch, carried.SEEN)
+        last = carried.state_before(batch.sparkSession, f"{state}/last", epoch, carried.LAST)
+        new = carried.unseen(by_name(batch, topic), seen).persist()
+        stats = decode.decode_stats(new, dedupe=False).where("is_valid")
+        polls = carried.with_advice(carried.next_polls(stats, last, per_trigger), last).persist()
+        epoch_log(log)(polls.withColumnRenamed("place", "poll_id"), epoch)
+        epoch_log(f"{log}-lines", "text")(polls.select(signal_line().alias("line")), epoch)
+        epoch_log(f"{log}-delivered")(new.select(*RECORD_ID).distinct(), epoch)
+        epoch_log(f"{state}/last")(carried.last_statistics(last, polls), epoch)
+        epoch_log(f"{state}/seen")(carried.offset_ranges(seen, new), epoch)
+        polls.unpersist()
+        new.unpersist()
+
+    run(records, checkpoint, sink=store, trigger=trigger)
+
+
+def signals_from_summary_log(spark: SparkSession, summary_log: str, log: str, checkpoint: str, size: int = BATCH_SIZE,
+                             files_per_trigger: int = 100, trigger: dict | None = None) -> None:
+    """Second stage: read the log of stats messages as a stream and signal each batch once.
+
+    A batch that was open when the first stage's input ended is signalled as it was, and again
+    only if it has grown since.
+    """
+    state = f"{checkpoint}/carried"
+    schema = spark.read.option("basePath", summary_log).parquet(f"{summary_log}/epoch=*").schema
+    stored = (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger))
+              .option("basePath", summary_log).parquet(f"{summary_log}/epoch=*"))
 
-def signals_from_summary_log(spark: SparkSession, summary_log: str, log: str, checkpoint: str,
-                             files_per_trigger: int = 1, trigger: dict | None = None) -> None:
-    """Second stage: read the summary log as a stream and signal each new batch version."""
-    schema = stateful.BATCH_OUT + ", epoch bigint"
-    versions = (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger))
-                .option("basePath", summary_log).parquet(f"{summary_log}/epoch=*"))
-    run(stateful.signals_from_batches(versions), checkpoint, sink=epoch_log(log), trigger=trigger)
+    def store(batch: DataFrame, epoch: int) -> None:
+        last = carried.state_before(batch.sparkSession, f"{state}/last", epoch, carried.LAST)
+        done = last.select("symbol", F.col("place").alias("_done"))
+        batches = latest_versions(batch, ["key", "batch_id"]).withColumn("symbol", F.col("key").cast("string"))
+        batches = batches.join(done, "symbol", "left").where(F.col("batch_id") > F.coalesce("_done", F.lit(-1)))
+        batches = batches.withColumn("place", F.col("batch_id")).withColumn("statistic", statistic_of(""))
+        signals = carried.with_advice(batches, last).persist()
+        epoch_log(log)(signals.select(*SIGNAL_COLUMNS), epoch)
+        epoch_log(f"{state}/last")(carried.last_statistics(last, signals.where(F.col("n_bars") == size)), epoch)
+        signals.unpersist()
+
+    run(stored, checkpoint, sink=store, trigger=trigger)
 
 
 def dedupe_resends(records: DataFrame, log: str, checkpoint: str, window_seconds: int = 60,

@@ -1,17 +1,10 @@
-"""Per-key state carried across micro-batches with `applyInPandasWithState`.
+"""Finding resends in a stream, with the last arrival of each message as state.
 
-Used where the result depends on a key's whole arrival sequence: batches of
-five arrivals, the previous statistic, resend detection. Each group function
-sorts the trigger's rows of its key by arrival, skips records it has already
-processed (delivered again after a failure, or repeated rows), and keeps a few
-numbers and the highest offset of each topic partition as state. A record that
-comes late, from a topic or partition that lags behind, has a new offset there
-and joins the batch that is open when it comes. Offsets and state are checkpointed together by
-Structured Streaming.
-
-Only the order-dependent bookkeeping runs in Python; decoding before and the
-delta / position rule after are Spark column expressions shared with the
-batch jobs.
+A resend is told from its copies only, so each message has a state of its own (`applyInPandasWithState`). Its function
+sorts the trigger's copies by arrival, skips records it has already processed (delivered again after a
+failure, or repeated rows), and keeps the last arrival and the highest offset of each topic partition. A record that
+comes late, from a topic or partition that lags behind, has a new offset there and counts. Offsets and state are
+checkpointed together by Structured Streaming.
 """
 
 from __future__ import annotations
@@ -27,36 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barsignals.functions.signals import DEFAULT_THRESHOLD, delta_percentage, position
-
 # Group functions travel to executors by value, so workers need only pandas and numpy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ARRIVAL = ["_t", "topic", "partition", "offset"]
-
-BATCH_OUT = ("symbol string, batch_id bigint, n_bars bigint, last_timestamp string, mean_high double, "
-             "mean_low double, mean_open double, mean_close double, mean_volume double, last_close double, "
-             "complete boolean")
-_BATCH_STATE = ("next_rank bigint, seen string, n bigint, sh double, "
-                "sl double, so double, sc double, sv bigint, ltext string, lclose double")
-
-POLL_OUT = ("symbol string, poll_id bigint, n_records bigint, last_timestamp string, last_close double, "
-            "mean_volume double, statistic double, previous double")
-_POLL_STATE = "next_poll bigint, seen string, prev double"
-
-SIGNAL_OUT = ("symbol string, batch_id bigint, last_timestamp string, last_close double, mean_volume double, "
-              "statistic double, previous double")
-_SIGNAL_STATE = "last_batch bigint, last_epoch bigint, s_last double, s_before double"
-
 RESEND_OUT = "topic string, partition int, offset bigint, symbol string, timestamp timestamp"
 _RESEND_STATE = "last_arrival bigint, seen string"
 
 
-def with_arrival_micros(df: DataFrame, ts: str = "arrived_at") -> DataFrame:
-    """Add `_t`, the arrival time in microseconds, for ordering inside group functions."""
-    return df.withColumn("_t", F.unix_micros(F.col(ts)))
-
-
 def _new_rows(pdf: pd.DataFrame, seen: str, order: list[str]) -> tuple[pd.DataFrame, str]:
     """Rows in `order` whose offsets are above those in `seen`, each once, and `seen` brought up to date.
 
@@ -70,126 +40,6 @@ def _new_rows(pdf: pd.DataFrame, seen: str, order: list[str]) -> tuple[pd.DataFr
     return pdf, json.dumps(highest)
 
 
-def _trunc_div(total: int, n: int) -> int:
-    q = abs(total) // n
-    return q if total >= 0 else -q
-
-
-def summarise_batches_state(size: int):
-    """Group function: per symbol, batches of `size` arrivals; partial batches wait in state.
-
-    Emits every batch that received rows in this trigger: complete ones with
-    `complete = true`, and the open one (if any) as a provisional version.
-    """
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            nr, seen, n0, sh, sl, so, sc, sv, ltext, lclose = state.get
-        else:
-            nr, n0, sh, sl, so, sc, sv, ltext, lclose = 0, 0, 0.0, 0.0, 0.0, 0.0, 0, None, None
-            seen = "{}"
-        rows, seen = _new_rows(pdf, seen, ARRIVAL)
-        if rows.empty:
-            return
-        ranks = nr + np.arange(len(rows))
-        rows = rows.assign(_b=ranks // size)
-        out = []
-        for b, g in rows.groupby("_b", sort=True):
-            n = len(g)
-            h, lo, o, c = (g["high"].sum(), g["low"].sum(), g["open"].sum(), g["close"].sum())
-            v = int(g["volume"].astype("int64").sum())
-            if b == nr // size and n0 > 0:
-                n, h, lo, o, c, v = n + n0, h + sh, lo + sl, o + so, c + sc, v + sv
-            tail = g.iloc[-1]
-            out.append((key[0], int(b), n, tail["timestamp_text"], h / n, lo / n, o / n, c / n,
-                        float(_trunc_div(v, n)), float(tail["close"]), n == size, h, lo, o, c, v))
-        b_last = out[-1]
-        nr_new = nr + len(rows)
-        if b_last[10]:
-            partial = (0, 0.0, 0.0, 0.0, 0.0, 0, None, None)
-        else:
-            partial = (b_last[2], b_last[11], b_last[12], b_last[13], b_last[14], b_last[15], b_last[3], b_last[9])
-        state.update((nr_new, seen, *partial))
-        cols = ["symbol", "batch_id", "n_bars", "last_timestamp", "mean_high", "mean_low", "mean_open",
-                "mean_close", "mean_volume", "last_close", "complete"]
-        yield pd.DataFrame([r[:11] for r in out], columns=cols)
-
-    return fn
-
-
-def polls_state(per_trigger: bool):
-    """Group function: per symbol, one poll per stats message (or per trigger), with the previous statistic."""
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            next_poll, seen, prev = state.get
-        else:
-            next_poll, seen, prev = 0, "{}", 0.0
-        rows, seen = _new_rows(pdf, seen, ARRIVAL)
-        if rows.empty:
-            return
-        vol = np.trunc(rows["mean_volume"].to_numpy(dtype="float64"))
-        if per_trigger:
-            n = len(rows)
-            total = int(np.sum(vol.astype("int64")))
-            mv = float(_trunc_div(total, n))
-            h, lo = rows["mean_high"].sum() / n, rows["mean_low"].sum() / n
-            o, c = rows["mean_open"].sum() / n, rows["mean_close"].sum() / n
-            s = mv * (h + lo + o + c) / 4.0
-            tail = rows.iloc[-1]
-            out = pd.DataFrame([(key[0], next_poll, n, tail["last_timestamp"], float(tail["last_close"]), mv, s, prev)])
-            new_prev, polls = s, 1
-        else:
-            h, lo = rows["mean_high"].to_numpy(), rows["mean_low"].to_numpy()
-            o, c = rows["mean_open"].to_numpy(), rows["mean_close"].to_numpy()
-            s = vol * (h + lo + o + c) / 4.0
-            previous = np.concatenate([[prev], s[:-1]])
-            out = pd.DataFrame({"symbol": key[0], "poll_id": next_poll + np.arange(len(rows)),
-                                "n_records": 1, "last_timestamp": rows["last_timestamp"].to_numpy(),
-                                "last_close": rows["last_close"].to_numpy(), "mean_volume": vol,
-                                "statistic": s, "previous": previous})
-            new_prev, polls = float(s[-1]), len(rows)
-        state.update((next_poll + polls, seen, new_prev))
-        out.columns = ["symbol", "poll_id", "n_records", "last_timestamp", "last_close", "mean_volume",
-                       "statistic", "previous"]
-        yield out
-
-    return fn
-
-
-def signals_from_batches_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Group function: per symbol, a signal for each new version of a batch summary.
-
-    Keeps the statistic of the latest batch and of the one before it, so a
-    provisional batch that is later completed is re-signalled against the
-    right previous statistic; batches already signalled in their newest
-    version are skipped.
-    """
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
-        last_batch, last_epoch, s_last, s_before = state.get
-    else:
-        last_batch, last_epoch, s_last, s_before = -1, -1, 0.0, 0.0
-    pdf = pdf.sort_values(["batch_id", "epoch"], kind="mergesort").drop_duplicates("batch_id", keep="last")
-    out = []
-    for r in pdf.itertuples(index=False):
-        b, e = int(r.batch_id), int(r.epoch)
-        if b < last_batch or (b == last_batch and e <= last_epoch):
-            continue
-        s = r.mean_volume * (r.mean_high + r.mean_low + r.mean_open + r.mean_close) / 4.0
-        if b == last_batch:
-            prev = s_before
-        else:
-            prev = s_last if b > 0 else 0.0
-            s_before = prev
-        out.append((key[0], b, r.last_timestamp, r.last_close, r.mean_volume, s, prev))
-        last_batch, last_epoch, s_last = b, e, s
-    state.update((last_batch, last_epoch, s_last, s_before))
-    if out:
-        yield pd.DataFrame(out, columns=["symbol", "batch_id", "last_timestamp", "last_close", "mean_volume",
-                                         "statistic", "previous"])
-
-
 def resend_state(window_micros: int):
     """Group function: per (topic, key, value), keep records not within `window_micros` after an earlier copy.
 
@@ -210,41 +60,6 @@ def resend_state(window_micros: int):
     return fn
 
 
-def summarise_stream(bars: DataFrame, size: int = 5) -> DataFrame:
-    """Batch versions per symbol from a stream of valid decoded bars."""
-    cols = ["symbol", "topic", "partition", "offset", "_t", "timestamp_text", "open", "high", "low", "close",
-            "volume"]
-    return (with_arrival_micros(bars).select(*cols).groupBy("symbol")
-            .applyInPandasWithState(summarise_batches_state(size), BATCH_OUT, _BATCH_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def poll_stream(stats: DataFrame, per_trigger: bool = False, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Signals per symbol and poll from a stream of valid decoded stats messages."""
-    cols = ["symbol", "topic", "partition", "offset", "_t", "last_timestamp", "last_close", "mean_high",
-            "mean_low", "mean_open", "mean_close", "mean_volume"]
-    polls = (with_arrival_micros(stats).select(*cols).groupBy("symbol")
-             .applyInPandasWithState(polls_state(per_trigger), POLL_OUT, _POLL_STATE, "append",
-                                     GroupStateTimeout.NoTimeout))
-    return with_signal_columns(polls, threshold)
-
-
-def with_signal_columns(df: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Delta and position from `statistic`, `previous` and `mean_volume` (shared with the batch jobs)."""
-    d = delta_percentage(F.col("statistic"), F.col("previous"), F.col("mean_volume"))
-    return df.withColumn("delta_percentage", d).withColumn("position", position(F.col("delta_percentage"), threshold))
-
-
-def signals_from_batches(batch_versions: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Signals from a stream of batch versions (as written by the summary stage, with `epoch`)."""
-    cols = ["symbol", "batch_id", "epoch", "last_timestamp", "last_close", "mean_high", "mean_low", "mean_open",
-            "mean_close", "mean_volume"]
-    s = (batch_versions.select(*cols).groupBy("symbol")
-         .applyInPandasWithState(signals_from_batches_state, SIGNAL_OUT, _SIGNAL_STATE, "append",
-                                 GroupStateTimeout.NoTimeout))
-    return with_signal_columns(s, threshold)
-
-
 def dedupe_resends_stream(records: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Records that are not resends: no copy (same topic, key, value) arrived up to `window_seconds` before.
 

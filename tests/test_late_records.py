@@ -1,10 +1,10 @@
-"""Stateful group functions over several triggers: late records count, redelivered ones do not count twice."""
+"""Finding resends over several triggers: late copies count, redelivered ones do not count twice."""
 
 from __future__ import annotations
 
 import pandas as pd
 
-from barsignals.streaming.stateful import resend_state, summarise_batches_state
+from barsignals.streaming.stateful import resend_state
 
 
 class HeldState:
@@ -20,23 +20,10 @@ class HeldState:
         self.get = value
 
 
-def bars(topic: str, offsets: range, start: int) -> pd.DataFrame:
-    return pd.DataFrame([{"topic": topic, "partition": 0, "offset": o, "_t": start + o, "timestamp_text": f"{topic}{o}",
-                          "open": 1.0, "high": 1.0, "low": 1.0, "close": float(o), "volume": 10} for o in offsets])
-
-
 def run(function, state: HeldState, *triggers: pd.DataFrame) -> list[pd.DataFrame]:
     return [pd.concat([pd.DataFrame(), *function(("k",), iter([t]), state)]) for t in triggers]
 
 
-def test_older_records_of_another_topic_join_the_next_batch():
-    first, late, again = run(summarise_batches_state(5), HeldState(), bars("prices", range(5), 1_000), bars("PRICES", range(7), 0),
-                             bars("PRICES", range(7), 0))
-    assert list(first["n_bars"]) == [5]
-    assert list(late["batch_id"]) == [1, 2] and list(late["n_bars"]) == [5, 2]
-    assert again.empty
-
-
 def test_late_copies_are_not_lost():
     def copy(partition: int, offset: int, t: int) -> pd.DataFrame:
         return pd.DataFrame([{"topic": "prices", "partition": partition, "offset": offset, "_t": t, "symbol": "k", "timestamp": t}])
