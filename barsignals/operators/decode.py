@@ -72,6 +72,36 @@ def _decode(records: DataFrame, fields: list[str]) -> DataFrame:
             .withColumn("is_valid", F.col("key").isNotNull() & m.isNotNull() & (F.size("_missing") == 0)))
 
 
+def _bar_columns() -> list[Column]:
+    m, valid = F.col("_m"), F.col("is_valid")
+    return [F.when(valid, m["timestamp"]).alias("timestamp_text"),
+            *[F.when(valid, as_double(m[f])).alias(f) for f in ("open", "high", "low", "close")],
+            F.when(valid, as_long(m["volume"])).alias("volume")]
+
+
+def _summary_columns() -> list[Column]:
+    m, valid = F.col("_m"), F.col("is_valid")
+    numeric = [("meanHigh", "mean_high"), ("meanLow", "mean_low"), ("meanOpen", "mean_open"),
+               ("meanClose", "mean_close"), ("meanVolume", "mean_volume"), ("lastClose", "last_close")]
+    return [F.when(valid, m["lastTimestamp"]).alias("last_timestamp"),
+            *[F.when(valid, as_double(m[src])).alias(dst) for src, dst in numeric]]
+
+
+def _of_messages(messages: DataFrame, fields: list[str], decoded: list[Column]) -> DataFrame:
+    others = [c for c in messages.columns if c != "value"]
+    return _decode(messages.withColumn("key", F.col("symbol")), fields).where("is_valid").select(*others, *decoded)
+
+
+def price_bars(messages: DataFrame) -> DataFrame:
+    """The valid ones of keyed price messages (`symbol`, `value`) as bars; other columns stay."""
+    return _of_messages(messages, PRICE_FIELDS, _bar_columns())
+
+
+def stats_summaries(messages: DataFrame) -> DataFrame:
+    """The valid ones of keyed stats messages (`symbol`, `value`) as summaries; other columns stay."""
+    return _of_messages(messages, STATS_FIELDS, _summary_columns())
+
+
 def decode_prices(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed price bars from price messages, one row per record.
 
@@ -81,14 +111,10 @@ def decode_prices(records: DataFrame, dedupe: bool = True) -> DataFrame:
     if dedupe:
         records = distinct_records(records)
     d = _decode(records, PRICE_FIELDS)
-    m = F.col("_m")
-    valid = F.col("is_valid")
     return d.select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("symbol"),
-        F.when(valid, m["timestamp"]).alias("timestamp_text"),
-        *[F.when(valid, as_double(m[f])).alias(f) for f in ("open", "high", "low", "close")],
-        F.when(valid, as_long(m["volume"])).alias("volume"),
+        *_bar_columns(),
         F.col("timestamp").alias("arrived_at"),
         "is_valid",
     )
@@ -104,15 +130,10 @@ def decode_stats(records: DataFrame, dedupe: bool = True) -> DataFrame:
     if dedupe:
         records = distinct_records(records)
     d = _decode(records, STATS_FIELDS)
-    m = F.col("_m")
-    valid = F.col("is_valid")
-    numeric = [("meanHigh", "mean_high"), ("meanLow", "mean_low"), ("meanOpen", "mean_open"),
-               ("meanClose", "mean_close"), ("meanVolume", "mean_volume"), ("lastClose", "last_close")]
     return d.select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("symbol"),
-        F.when(valid, m["lastTimestamp"]).alias("last_timestamp"),
-        *[F.when(valid, as_double(m[src])).alias(dst) for src, dst in numeric],
+        *_summary_columns(),
         F.col("timestamp").alias("arrived_at"),
         "is_valid",
     )

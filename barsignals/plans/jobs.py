@@ -253,7 +253,7 @@ def load_history_folder(spark: SparkSession, history: str) -> DataFrame:
 
 def three_stage_run(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files -> price topic -> stats topic -> signal lines, each stage written and re-read."""
-    out = pipeline.three_stages(spark, quote_lines(spark, folder), run_folder(spark, "three_stage_run"))
+    out = pipeline.three_stages(quote_lines(spark, folder), run_folder(spark, "three_stage_run"))
     return out.select("symbol", "poll_id", "last_timestamp", "last_close", "delta_percentage", "position")
 
 

@@ -21,6 +21,10 @@ SEEN = "topic string, partition int, first bigint, last bigint"
 BAR = ["rank", "timestamp_text", "open", "high", "low", "close", "volume"]
 OPEN = ("symbol string, batch_id bigint, n_bars bigint, bars array<struct<rank: bigint, timestamp_text: string, "
         "open: double, high: double, low: double, close: double, volume: bigint>>")
+PRICES = ["open", "high", "low", "close"]
+WEEKS = ("symbol string, window_start date, n_bars bigint, open double, high double, low double, close double, "
+         "volume decimal(38,0), last struct<arrival: struct<arrived_at: timestamp, topic: string, partition: int, offset: bigint>, "
+         "timestamp_text: string, close: double>, newest date")
 LAST = "symbol string, place bigint, statistic double"
 
 # Offsets are joined into ranges within blocks of this many first, so that no partition's offsets pass through one task.
@@ -105,3 +109,37 @@ def last_statistics(last: DataFrame, rows: DataFrame) -> DataFrame:
     known = last.select("symbol", "place", "statistic").union(rows.select("symbol", "place", "statistic"))
     newest = known.groupBy("symbol").agg(F.max(F.struct("place", "statistic")).alias("last"))
     return newest.select("symbol", "last.*")
+
+
+def added_weeks(weeks: DataFrame) -> DataFrame:
+    """Sums of the same symbol and week added up."""
+    sums = [F.sum(c).cast("decimal(38,0)" if c == "volume" else weeks.schema[c].dataType).alias(c) for c in ("n_bars", *PRICES, "volume")]
+    return weeks.groupBy("symbol", "window_start").agg(*sums, F.max("last").alias("last"), F.max("newest").alias("newest"))
+
+
+def week_sums(bars: DataFrame) -> DataFrame:
+    """Counts and sums of dated bars per symbol and week, with the last one to arrive and the newest date."""
+    last = F.struct(F.struct(*ARRIVAL).alias("arrival"), "timestamp_text", "close")
+    return added_weeks(bars.select("symbol", "window_start", F.lit(1).cast("bigint").alias("n_bars"), *PRICES,
+                                   F.col("volume").cast("decimal(38,0)").alias("volume"), last.alias("last"), F.col("bar_date").alias("newest")))
+
+
+def week_means(weeks: DataFrame) -> DataFrame:
+    """Weekly summaries from their sums; mean volume is truncated to a whole number."""
+    means = [(F.col(c) / F.col("n_bars")).alias(f"mean_{c}") for c in PRICES]
+    return weeks.select("symbol", "window_start", "n_bars", F.col("last.timestamp_text").alias("last_timestamp"), *means,
+                        F.expr("volume div n_bars").cast("double").alias("mean_volume"), F.col("last.close").alias("last_close"))
+
+
+def next_weeks(bars: DataFrame, open_weeks: DataFrame, delay_days: int) -> DataFrame:
+    """`open_weeks` with a trigger's dated `bars` added, and whether each week is `closed` now.
+
+    A week closes when its symbol has a bar `delay_days` after its end. Bars of weeks that closed before are dropped.
+    """
+    end = F.date_add("window_start", 7 + delay_days)
+    newest = open_weeks.groupBy("symbol").agg(F.max("newest").alias("_newest"))
+    in_time = bars.join(newest, "symbol", "left").where(F.col("_newest").isNull() | (end > F.col("_newest")))
+    weeks = added_weeks(week_sums(in_time).unionByName(open_weeks))
+    now = weeks.groupBy("symbol").agg(F.max("newest").alias("_now"))
+    weeks = weeks.join(now, "symbol").withColumn("newest", F.col("_now")).drop("_now")
+    return weeks.withColumn("closed", end <= F.col("newest"))

@@ -20,7 +20,7 @@ from barsignals.operators.bars import week_start
 from barsignals.operators.batches import BATCH_SIZE, SUMMARY_COLUMNS
 from barsignals.operators.messages import STATS_NAMES, signal_line
 from barsignals.functions.text import lenient_date
-from barsignals.sources.topics import RECORD_ID, TOPIC_SCHEMA, by_name, by_pattern, message_records
+from barsignals.sources.topics import RECORD_ID, TOPIC_SCHEMA, by_name, by_pattern, distinct_records, message_records
 from barsignals.streaming import carried, stateful
 from barsignals.streaming.sinks import epoch_log, last_epoch, latest_versions, read_log
 
@@ -50,9 +50,27 @@ def run(stream: DataFrame, checkpoint: str, *, sink: Callable | None = None, pat
         raise q.exception()
 
 
-def valid_bars(records: DataFrame, pattern: str = "prices") -> DataFrame:
-    """Valid decoded price bars of the topics matching `pattern` (no de-duplication: state handles repeats)."""
-    return decode.decode_prices(by_pattern(records, pattern), dedupe=False).where("is_valid")
+def run_each_once(records: DataFrame, checkpoint: str, work: Callable[[DataFrame, int], None], trigger: dict | None = None) -> None:
+    """Run a streaming query that hands `work` each record once, with the epoch of its trigger.
+
+    Rows repeated with equal topic, partition and offset, and records delivered again, are left out. The offsets seen
+    are kept with the checkpoint.
+    """
+    state = f"{checkpoint}/carried/seen"
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        seen = carried.state_before(batch.sparkSession, state, epoch, carried.SEEN)
+        new = distinct_records(carried.unseen(batch, seen)).persist()
+        work(new, epoch)
+        epoch_log(state)(carried.offset_ranges(seen, new), epoch)
+        new.unpersist()
+
+    run(records, checkpoint, sink=store, trigger=trigger)
+
+
+def valid_bars(records: DataFrame) -> DataFrame:
+    """Valid decoded price bars."""
+    return decode.decode_prices(records, dedupe=False).where("is_valid")
 
 
 # Summaries and signals with state
@@ -66,19 +84,14 @@ def summarise(records: DataFrame, log: str, checkpoint: str, size: int = BATCH_S
     """
     state = f"{checkpoint}/carried"
 
-    def store(batch: DataFrame, epoch: int) -> None:
-        seen = carried.state_before(batch.sparkSession, f"{state}/seen", epoch, carried.SEEN)
-        open_batches = carried.state_before(batch.sparkSession, f"{state}/open", epoch, carried.OPEN)
-        new = carried.unseen(by_pattern(batch, pattern), seen).persist()
-        bars = decode.decode_prices(new, dedupe=False).where("is_valid")
-        batches = carried.next_batches(bars, open_batches, size).persist()
+    def store(new: DataFrame, epoch: int) -> None:
+        open_batches = carried.state_before(new.sparkSession, f"{state}/open", epoch, carried.OPEN)
+        batches = carried.next_batches(valid_bars(new), open_batches, size).persist()
         epoch_log(log)(_stats_records(batches.where(F.col("n_bars") == size)), 2 * epoch)
         epoch_log(f"{state}/open")(carried.last_batches(open_batches, batches, size), epoch)
-        epoch_log(f"{state}/seen")(carried.offset_ranges(seen, new), epoch)
         batches.unpersist()
-        new.unpersist()
 
-    run(records, checkpoint, sink=store, trigger=trigger)
+    run_each_once(by_pattern(records, pattern), checkpoint, store, trigger)
     spark = records.sparkSession
     if (last := last_epoch(spark, f"{state}/open")) is not None:
         open_batches = carried.state_before(spark, f"{state}/open", last + 1, carried.OPEN)
@@ -107,21 +120,17 @@ def advise(records: DataFrame, log: str, checkpoint: str, per_trigger: bool = Fa
     """
     state = f"{checkpoint}/carried"
 
-    def store(batch: DataFrame, epoch: int) -> None:
-        seen = carried.state_before(batch.sparkSession, f"{state}/seen", epoch, carried.SEEN)
-        last = carried.state_before(batch.sparkSession, f"{state}/last", epoch, carried.LAST)
-        new = carried.unseen(by_name(batch, topic), seen).persist()
+    def store(new: DataFrame, epoch: int) -> None:
+        last = carried.state_before(new.sparkSession, f"{state}/last", epoch, carried.LAST)
         stats = decode.decode_stats(new, dedupe=False).where("is_valid")
         polls = carried.with_advice(carried.next_polls(stats, last, per_trigger), last).persist()
         epoch_log(log)(polls.withColumnRenamed("place", "poll_id"), epoch)
         epoch_log(f"{log}-lines", "text")(polls.select(signal_line().alias("line")), epoch)
-        epoch_log(f"{log}-delivered")(new.select(*RECORD_ID).distinct(), epoch)
+        epoch_log(f"{log}-delivered")(new.select(*RECORD_ID), epoch)
         epoch_log(f"{state}/last")(carried.last_statistics(last, polls), epoch)
-        epoch_log(f"{state}/seen")(carried.offset_ranges(seen, new), epoch)
         polls.unpersist()
-        new.unpersist()
 
-    run(records, checkpoint, sink=store, trigger=trigger)
+    run_each_once(by_name(records, topic), checkpoint, store, trigger)
 
 
 def signals_from_summary_log(spark: SparkSession, summary_log: str, log: str, checkpoint: str, size: int = BATCH_SIZE,
@@ -159,22 +168,21 @@ def dedupe_resends(records: DataFrame, log: str, checkpoint: str, window_seconds
 # Keyed streaming aggregates
 
 def topic_counts(records: DataFrame, log: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Running record, valid-record and symbol counts per topic and arrival hour.
-
-    State holds one row per (topic, hour, symbol); each trigger's updated
-    rows go to the log, and `topic_count_view` rolls them up.
-    """
-    d = decode.decode_prices(records.dropDuplicates(["topic", "partition", "offset"]), dedupe=False)
+    """Record and valid-record counts per topic, arrival hour and symbol; `topic_count_view` adds up those of all triggers."""
     hour = F.timestamp_micros(F.floor(F.unix_micros("arrived_at") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
-    counts = (d.withColumn("hour", hour)
-              .groupBy("topic", "hour", "symbol")
-              .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("is_valid"), 1)).alias("valid_records")))
-    run(counts, checkpoint, sink=epoch_log(log), output_mode="update", trigger=trigger)
+
+    def store(new: DataFrame, epoch: int) -> None:
+        d = decode.decode_prices(new, dedupe=False).withColumn("hour", hour)
+        epoch_log(log)(d.groupBy("topic", "hour", "symbol").agg(
+            F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("is_valid"), 1)).alias("valid_records")), epoch)
+
+    run_each_once(records, checkpoint, store, trigger)
 
 
 def topic_count_view(spark: SparkSession, log: str) -> DataFrame:
-    """Final counts per topic and hour from the topic-count log."""
-    per_symbol = latest_versions(read_log(spark, log), ["topic", "hour", "symbol"])
+    """Counts per topic and hour of all triggers so far."""
+    per_symbol = read_log(spark, log).groupBy("topic", "hour", "symbol").agg(
+        F.sum("records").alias("records"), F.sum("valid_records").alias("valid_records"))
     return per_symbol.groupBy("topic", "hour").agg(
         F.sum("records").alias("records"), F.sum("valid_records").alias("valid_records"),
         F.count(F.when((F.col("valid_records") > 0) & F.col("symbol").isNotNull(), 1)).alias("symbols"))
@@ -191,57 +199,44 @@ def latest_stats(records: DataFrame, log: str, checkpoint: str, trigger: dict |
     run(out, checkpoint, sink=epoch_log(log), output_mode="update", trigger=trigger)
 
 
-def weekly_stats(records: DataFrame, log: str, checkpoint: str, pattern: str = "prices",
-                 trigger: dict | None = None) -> None:
-    """Per symbol and calendar week of bar date, summaries updated as records arrive (late ones included)."""
-    d = (valid_bars(records.dropDuplicates(["topic", "partition", "offset"]), pattern)
-         .withColumn("bar_date", lenient_date(F.col("timestamp_text"))).where(F.col("bar_date").isNotNull())
-         .withColumn("window_start", week_start(F.col("bar_date"))))
-    out = _week_aggregate(d, ["symbol", "window_start"])
-    run(out, checkpoint, sink=epoch_log(log), output_mode="update", trigger=trigger)
+def dated_bars(records: DataFrame) -> DataFrame:
+    """Valid bars with a readable `bar_date`, and the Monday of its week, `window_start`."""
+    dated = valid_bars(records).withColumn("bar_date", lenient_date(F.col("timestamp_text"))).where(F.col("bar_date").isNotNull())
+    return dated.withColumn("window_start", week_start(F.col("bar_date")))
+
 
+def weekly_stats(records: DataFrame, log: str, checkpoint: str, pattern: str = "prices", trigger: dict | None = None) -> None:
+    """Per symbol and calendar week of bar date: what each trigger adds. `weekly_view` adds it up, late records included."""
+    def store(new: DataFrame, epoch: int) -> None:
+        epoch_log(log)(carried.week_sums(dated_bars(new)), epoch)
 
-def _week_aggregate(d: DataFrame, keys: list[str]) -> DataFrame:
-    n = F.count(F.lit(1))
-    last = F.max_by(F.struct(F.col("timestamp_text").alias("ts"), F.col("close").alias("c")),
-                    F.struct("arrived_at", "topic", "partition", "offset"))
-    return d.groupBy(*keys).agg(
-        n.alias("n_bars"), F.sum("open").alias("s_open"), F.sum("high").alias("s_high"),
-        F.sum("low").alias("s_low"), F.sum("close").alias("s_close"),
-        F.sum(F.col("volume").cast("decimal(38,0)")).alias("s_volume"), last.alias("last"))
+    run_each_once(by_pattern(records, pattern), checkpoint, store, trigger)
 
 
-def weekly_view(spark: SparkSession, log: str, keys: list[str] | None = None) -> DataFrame:
-    """Final weekly summaries from the weekly log."""
-    keys = keys or ["symbol", "window_start"]
-    w = latest_versions(read_log(spark, log), keys)
-    n = F.col("n_bars")
-    return w.select(*keys, "n_bars", F.col("last.ts").alias("last_timestamp"),
-                    (F.col("s_high") / n).alias("mean_high"), (F.col("s_low") / n).alias("mean_low"),
-                    (F.col("s_open") / n).alias("mean_open"), (F.col("s_close") / n).alias("mean_close"),
-                    F.expr("s_volume div n_bars").cast("double").alias("mean_volume"),
-                    F.col("last.c").alias("last_close"))
+def weekly_view(spark: SparkSession, log: str) -> DataFrame:
+    """Weekly summaries of all triggers so far."""
+    return carried.week_means(carried.added_weeks(read_log(spark, log)))
 
 
-def weekly_stats_watermarked(records: DataFrame, log: str, checkpoint: str, pattern: str = "prices",
-                             delay: str = "1 day", trigger: dict | None = None) -> None:
-    """Weekly summaries in event time: windows close once the watermark passes them; later records are dropped.
+def weekly_stats_closed(records: DataFrame, log: str, checkpoint: str, pattern: str = "prices", delay_days: int = 1,
+                        trigger: dict | None = None) -> None:
+    """Weekly summaries, each stored once its symbol has a bar `delay_days` after the week's end; later records are dropped.
 
-    Event time is the bar date. Windows are calendar weeks starting on Monday.
+    Each symbol has its own clock, so a bar of one never closes another's week. When the input ends, the weeks still
+    open are stored as they are, and replaced if a later run goes on with them.
     """
-    d = (valid_bars(records, pattern)
-         .withColumn("bar_date", lenient_date(F.col("timestamp_text"))).where(F.col("bar_date").isNotNull())
-         .withColumn("bar_time", F.timestamp_seconds(F.unix_date("bar_date").cast("bigint") * 86400))
-         .withWatermark("bar_time", delay))
-    week = F.window("bar_time", "7 days", "7 days", "4 days")
-    n = F.count(F.lit(1))
-    out = (d.groupBy("symbol", week.alias("w"))
-           .agg(n.alias("n_bars"), (F.sum("open") / n).alias("mean_open"), (F.sum("high") / n).alias("mean_high"),
-                (F.sum("low") / n).alias("mean_low"), (F.sum("close") / n).alias("mean_close"),
-                F.sum(F.col("volume").cast("decimal(38,0)")).alias("s_volume"))
-           .select("symbol", F.to_date(F.col("w.start")).alias("window_start"), "n_bars", "mean_open", "mean_high",
-                   "mean_low", "mean_close", F.expr("s_volume div n_bars").cast("double").alias("mean_volume")))
-    run(out, checkpoint, sink=epoch_log(log), output_mode="append", trigger=trigger)
+    state = f"{checkpoint}/carried/weeks"
+
+    def store(new: DataFrame, epoch: int) -> None:
+        weeks = carried.next_weeks(dated_bars(new), carried.state_before(new.sparkSession, state, epoch, carried.WEEKS), delay_days).persist()
+        epoch_log(log)(carried.week_means(weeks.where("closed")), 2 * epoch)
+        epoch_log(state)(weeks.where("not closed").drop("closed"), epoch)
+        weeks.unpersist()
+
+    run_each_once(by_pattern(records, pattern), checkpoint, store, trigger)
+    spark = records.sparkSession
+    if (last := last_epoch(spark, state)) is not None:
+        epoch_log(log)(carried.week_means(carried.state_before(spark, state, last + 1, carried.WEEKS)), 2 * last + 1)
 
 
 # Routing with foreachBatch
@@ -250,18 +245,15 @@ def quarantine(records: DataFrame, quarantine_log: str, valid_log: str, checkpoi
                trigger: dict | None = None) -> None:
     """Route undecodable price messages to a quarantine log and valid ones onward, per micro-batch.
 
-    Records repeated within the stream are quarantined once: the stream is
-    de-duplicated on (topic, partition, offset) before routing.
+    Records repeated within the stream are routed once.
     """
     q_write, v_write = epoch_log(quarantine_log), epoch_log(valid_log)
 
-    def route(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        q_write(decode.quarantine_prices(batch, dedupe=False), epoch)
-        v_write(decode.decode_prices(batch, dedupe=False).where("is_valid"), epoch)
-        batch.unpersist()
+    def route(new: DataFrame, epoch: int) -> None:
+        q_write(decode.quarantine_prices(new, dedupe=False), epoch)
+        v_write(valid_bars(new), epoch)
 
-    run(records.dropDuplicates(["topic", "partition", "offset"]), checkpoint, sink=route, trigger=trigger)
+    run_each_once(records, checkpoint, route, trigger)
 
 
 def price_ingest(lines: DataFrame, log: str, checkpoint: str, trigger: dict | None = None) -> None:

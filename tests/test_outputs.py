@@ -78,3 +78,17 @@ def test_history_files_keep_names_and_line_numbers(spark, tmp_path):
     assert (long["line"].astype(int) == long["line_no"]).all() and len(long) == 40_000
     odd = got[got["file_name"] == "hist/a b+c%.csv"].sort_values("line_no")
     assert list(odd["line"]) == ["Date", "", "x", "y", "", "last"] and list(odd["line_no"]) == [1, 2, 3, 4, 5, 6]
+
+
+def test_three_stages_give_the_signals_of_their_files(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, label: str(tmp_path / label))
+    found = jobs.three_stage_run(spark, small)
+    files = jobs.trading_signals_from_files(spark, small).withColumnRenamed("batch_id", "poll_id")
+    single = files.groupBy("symbol").agg(F.count_distinct("file_name").alias("n")).where("n = 1").select("symbol")
+    one_file = [df.join(single, "symbol").select(*found.columns) for df in (found, files)]
+    assert one_file[0].count() > 0
+    assert one_file[0].exceptAll(one_file[1]).count() == 0 and one_file[1].exceptAll(one_file[0]).count() == 0
+    folder = f"{tmp_path}/three_stage_run"
+    kept = jobs.quote_line_checks(spark, small).where("kept").count()
+    assert spark.read.parquet(f"{folder}/prices").where("topic = 'prices'").count() == kept
+    assert spark.read.parquet(f"{folder}/stats").where("topic = 'stats'").count() == found.count() == spark.read.text(f"{folder}/lines").count()
