@@ -5,8 +5,9 @@ signature needs half as many permutations as one of minima alone, and estimates
 variance. Signatures are cut into bands. Documents that agree in a whole band are candidates, and
 the full sets of shingles decide.
 
-Groups of any size stay cheap: texts with equal sets count once, every candidate is first compared
-with one other member of a band only, and then no pairs are tried that earlier links already connect.
+Texts with equal sets count once. Every candidate is first compared with one other member of each
+band. Members that this leaves apart are then compared with all others of the band, in small cells
+that give back links only, so a large group makes neither a large task nor a table of its pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _draw = np.random.default_rng(11)
 _FACTORS = _draw.integers(0, 1 << 63, BANDS * BAND_PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ADDED = _draw.integers(0, 1 << 63, BANDS * BAND_PERMUTATIONS, dtype=np.uint64)
 _PLACES = _draw.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Shingles on either side of a cell, in which members of one band are compared.
+CELL_SHINGLES = 1 << 18
 # Shingles of a long text that are permuted at a time.
 _BLOCK = 4096
 
@@ -139,28 +142,89 @@ def near_sets(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: in
 
 
 def first_pairs(classes: DataFrame) -> DataFrame:
-    """One pair for each class that shares a band with others: itself and the lowest of all their digests."""
+    """Each class with the lowest digest of every band that it shares with others."""
     members = classes.select("digest", F.explode("bands").alias("band"))
-    lowest = members.groupBy("band").agg(F.min("digest").alias("lowest"), F.max("digest").alias("highest")).where("lowest < highest")
-    pairs = members.join(lowest, "band").where("digest > lowest")
-    return pairs.groupBy(F.col("digest").alias("b")).agg(F.min("lowest").alias("a")).select("a", "b")
+    lowest = members.groupBy("band").agg(F.min("digest").alias("a"), F.max("digest").alias("highest")).where("a < highest")
+    return members.join(lowest, "band").where("digest > a").select("a", F.col("digest").alias("b")).distinct()
 
 
-def open_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs that share a band, are close enough in size to be near, and are not in one component yet.
+def open_cells(classes: DataFrame) -> DataFrame:
+    """Members of bands that hold several components, dealt to cells in which they are compared.
 
-    `classes` has a column `component_id`. In each band only members outside its largest component look for
-    partners, so a crowd of near copies that is connected already makes no pairs.
+    `classes` has a column `component_id`. Only members outside a band's largest component seek partners,
+    so a crowd of near copies that is connected already costs nothing. Seekers are cut into slices and
+    all members into shares of about `CELL_SHINGLES` shingles each. Every slice meets every share in a cell of
+    its own, so a cell stays small however many members a band has.
     """
     members = classes.select("digest", "n_shingles", "component_id", F.explode("bands").alias("band"))
-    parts = members.groupBy("band", "component_id").agg(F.count("*").alias("members"))
-    parts = parts.groupBy("band").agg(F.max(F.struct("members", "component_id")).alias("largest"), F.count("*").alias("parts"))
-    members = members.join(parts.where("parts > 1").select("band", F.col("largest.component_id").alias("main")), "band")
-    a = members.where("component_id <> main").select("band", *(F.col(c).alias(f"{c}_a") for c in ("digest", "n_shingles", "component_id")))
-    once = (F.col("component_id") == F.col("main")) | (F.col("digest_a") < F.col("digest"))
-    sizes = F.least("n_shingles", "n_shingles_a") * 100 >= F.greatest("n_shingles", "n_shingles_a") * percent
-    pairs = a.join(members, "band").where((F.col("component_id") != F.col("component_id_a")) & once & sizes)
-    return pairs.select(F.least("digest", "digest_a").alias("a"), F.greatest("digest", "digest_a").alias("b")).distinct()
+    parts = members.groupBy("band", "component_id").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("size"))
+    largest = F.max(F.struct("members", "component_id", "size")).alias("largest")
+    parts = parts.groupBy("band").agg(largest, F.count("*").alias("parts"), F.sum("size").alias("size")).where("parts > 1")
+    cells = lambda size: F.ceil(size / CELL_SHINGLES)
+    parts = parts.select("band", F.col("largest.component_id").alias("main"), cells(F.col("size")).alias("shares"),
+                         cells(F.col("size") - F.col("largest.size")).alias("slices"))
+    dealt = members.join(parts, "band").withColumn("seeks", F.col("component_id") != F.col("main"))
+    dealt = dealt.withColumn("slice", F.pmod(F.xxhash64("digest"), "slices")).withColumn("share", F.pmod(F.xxhash64("digest", F.lit(1)), "shares"))
+    cell = lambda part, share: F.struct(part.alias("slice"), share.alias("share"))
+    sought = F.transform(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1), lambda i: cell(i, F.col("share")))
+    seeking = F.transform(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1), lambda i: cell(F.col("slice"), i))
+    cells = F.when(F.col("seeks"), F.array_union(sought, seeking)).otherwise(sought)
+    return dealt.withColumn("cell", F.explode(cells)).select(
+        "band", "cell", "digest", "component_id", (F.col("seeks") & (F.col("cell.slice") == F.col("slice"))).alias("seeks"),
+        (F.col("cell.share") == F.col("share")).alias("sought"))
+
+
+def shingle_sets(wanted: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """`digest` and `shingles` (64-bit hashes, one after the other) of the sets that `wanted` names by `digest` and `first_id`."""
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), shingle_words) for text in batch.column(1)]
+            # Another text with the same `doc_id` has another digest.
+            same = pa.array([digest(s) == d for s, d in zip(sets, batch.column(0).to_pylist())], pa.bool_())
+            made = pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), made], ["digest", "shingles"]).filter(same)
+
+    texts = docs.select(F.col("doc_id").alias("first_id"), F.col("text").cast("binary").alias("text"))
+    found = wanted.join(texts, "first_id").select("digest", "text").mapInArrow(compute, "digest binary, shingles binary")
+    return found.dropDuplicates(["digest"])
+
+
+def shared_shingles(some: list[np.ndarray], others: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each of `others`, how many shingles it shares with each of `some`."""
+    values = np.concatenate(some)
+    order = np.argsort(values)
+    values, owner = values[order], np.repeat(np.arange(len(some)), [len(s) for s in some])[order]
+    for other in others:
+        first, end = np.searchsorted(values, other), np.searchsorted(values, other, "right")
+        n = end - first
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        yield np.bincount(owner[at], minlength=len(some))
+
+
+def links_in_cell(cell: pa.Table, percent: int) -> pa.Table:
+    """Links that connect all near sets of one cell, no more than one for each pair of components they join."""
+    names, sets = cell["digest"].to_pylist(), [np.frombuffer(s, dtype=np.uint64) for s in cell["shingles"].to_pylist()]
+    component = np.unique(cell["component_id"].to_numpy(), return_inverse=True)[1]
+    seekers, sought = (np.flatnonzero(cell[c].to_numpy()) for c in ("seeks", "sought"))
+    found = []
+    if len(seekers):
+        sizes = np.array([len(sets[i]) for i in seekers])
+        for j, shared in zip(sought, shared_shingles([sets[i] for i in seekers], [sets[j] for j in sought])):
+            near = seekers[100 * shared >= percent * (sizes + len(sets[j]) - shared)]
+            joined, first = np.unique(component[near], return_index=True)
+            apart = joined != component[j]
+            if apart.any():
+                found += [(names[i], names[j]) for i in near[first[apart]]]
+                component[np.isin(component, joined)] = component[j]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+
+def open_links(classes: DataFrame, docs: DataFrame, percent: int, shingle_words: int = 4) -> DataFrame:
+    """Links `a`, `b` between near sets that share a band and are not in one component yet."""
+    cells = stored(open_cells(classes), "open-cells")
+    wanted = cells.select("digest").distinct().join(classes.select("digest", "first_id"), "digest")
+    filled = cells.join(stored(shingle_sets(wanted, docs, shingle_words), "open-sets"), "digest")
+    return filled.groupBy("band", "cell").applyInArrow(lambda cell: links_in_cell(cell, percent), "a binary, b binary").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
@@ -181,7 +245,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     links = stored(near_sets(first_pairs(classes), classes, docs, percent, shingle_words), "near-sets")
     found = class_components(classes.select("digest", "first_id"), links, "digest")
     joined = classes.drop("sketch").join(found, "digest")
-    more = stored(near_sets(stored(open_pairs(joined, percent), "open-pairs"), classes, docs, percent, shingle_words), "near-sets")
+    more = stored(open_links(joined, docs, percent, shingle_words), "open-links")
     if not more.isEmpty():
         found = class_components(classes.select("digest", "first_id"), links.union(more), "digest")
     result = prints.select("doc_id", "n_shingles", "digest").join(found, "digest", "left")

@@ -51,7 +51,9 @@ def families():
     return list(enumerate(texts))
 
 
-def test_near_duplicates_are_those_of_all_pairs(spark, families):
+@pytest.mark.parametrize("cell_shingles", [minmax.CELL_SHINGLES, 150])
+def test_near_duplicates_are_those_of_all_pairs(spark, families, monkeypatch, cell_shingles):
+    monkeypatch.setattr(minmax, "CELL_SHINGLES", cell_shingles)
     docs = spark.createDataFrame([(i, t, "a", "b") for i, t in families], "doc_id long, text string, digest string, band string")
     found = {r["doc_id"]: r for r in minmax.near_duplicates(docs).collect()}
     expected = near_components(families)
@@ -60,6 +62,21 @@ def test_near_duplicates_are_those_of_all_pairs(spark, families):
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(shingles(t)) for i, t in families}
 
 
+def test_group_of_texts_that_are_alike_but_mostly_not_near(spark):
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(250):
+        text = base.copy()
+        for at in draw.sample(range(100), draw.choice([1, 2, 5, 8])):
+            text[at] = f"v{draw.randrange(10**6)}"
+        rows.append((i, " ".join(text)))
+    found = minmax.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = near_components(rows)
+    assert 50 < len(set(expected.values())) < 200
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_near_duplicates_of_odd_tables(spark):
     table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
     assert minmax.near_duplicates(table([])).collect() == []
