@@ -16,6 +16,8 @@ from barsignals.config import run_folder
 
 LEDGER = "blob string, rule string, version int, spans array<struct<start:bigint,end:bigint>>"
 FINDINGS = "array<struct<start:bigint,place:int,end:bigint,kind:string>>"
+# Matches of a text that are worked on together, so that a text with very many takes no square of their time.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,33 @@ RULES = (
 )
 
 
+def _blocks(found: Column) -> Column:
+    """Numbers, from 0, of the blocks that hold all of `found`; the last may be empty."""
+    return F.sequence(F.lit(0), F.floor(F.size(found) / BLOCK).cast("int"))
+
+
+def _placed(found: Column) -> Column:
+    """`start`, `end` and group `size` of matches (`gap` before, `match`, `group`), in blocks of `BLOCK`.
+
+    Each match starts where the last one ended. Adding to an array copies it, so matches are added to
+    their block and only whole blocks to the result; the time grows with their number, not its square.
+    """
+    span = "struct<start:bigint,end:bigint,size:bigint>"
+    last = lambda xs: F.try_element_at(xs, F.lit(-1))
+
+    def add_block(blocks: Column, i: Column) -> Column:
+        def add(done: Column, x: Column) -> Column:
+            start = F.coalesce(last(done)["end"], last(last(blocks))["end"], F.lit(0)) + F.length(x["gap"])
+            return F.concat(done, F.array(F.struct(
+                start.cast("long").alias("start"), (start + F.length(x["match"])).cast("long").alias("end"),
+                F.length(x["group"]).cast("long").alias("size"))))
+
+        block = F.slice(found, i * BLOCK + 1, F.lit(BLOCK))
+        return F.concat(blocks, F.array(F.aggregate(block, F.from_json(F.lit("[]"), f"array<{span}>"), add)))
+
+    return F.aggregate(_blocks(found), F.from_json(F.lit("[]"), f"array<array<{span}>>"), add_block)
+
+
 def find(text: Column, rule: Rule) -> Column:
     """Start and end (code points, end exclusive) of the rule's matches, leftmost first, none overlapping.
 
@@ -54,15 +83,7 @@ def find(text: Column, rule: Rule) -> Column:
     groups = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     found = F.arrays_zip(F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(matches)).alias("gap"),
                          matches.alias("match"), groups.alias("group"))
-    none = F.from_json(F.lit("[]"), "array<struct<start:bigint,end:bigint,size:bigint>>")
-
-    def place(done: Column, x: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(x["gap"])
-        return F.concat(done, F.array(F.struct(
-            start.cast("long").alias("start"), (start + F.length(x["match"])).cast("long").alias("end"),
-            F.length(x["group"]).cast("long").alias("size"))))
-
-    placed = F.aggregate(found, none, place)
+    placed = F.flatten(F.get(F.transform(F.array(found), _placed), F.lit(0)))
     spans = F.transform(F.filter(placed, lambda x: x["size"] >= rule.least),
                         lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
     return F.when(text.rlike(rule.hint), spans).otherwise(F.from_json(F.lit("[]"), "array<struct<start:bigint,end:bigint>>"))
@@ -127,15 +148,24 @@ def findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = R
 
 def redact(text: Column, found: Column, mark: str = "[secret]") -> Column:
     """`text` with every found span replaced by `mark`; spans that overlap give one mark."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("done"))
+    done = lambda blocks: F.coalesce(F.try_element_at(blocks, F.lit(-1))["done"], F.lit(0).cast("long"))
+    part = lambda x, start, end: F.substring(x, (start + 1).cast("int"), (end - start).cast("int"))
 
     def cut(state: Column, x: Column) -> Column:
-        before = F.substring(text, state["done"].cast("int") + 1, (x["start"] - state["done"]).cast("int"))
+        before = part(state["text"], state["done"] - state["first"], x["start"] - state["first"])
         return F.struct(F.when(x["start"] >= state["done"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"),
-                        F.greatest(state["done"], x["end"]).alias("done"))
-
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["done"].cast("int") + 1, F.length(text)))
-    return F.when(F.size(found) == 0, text).otherwise(F.aggregate(found, start, cut, rest))
+                        F.greatest(state["done"], x["end"]).alias("done"), state["first"].alias("first"), state["text"].alias("text"))
+
+    def cut_block(blocks: Column, i: Column) -> Column:
+        spans = F.slice(found, i * BLOCK + 1, F.lit(BLOCK))
+        end = F.coalesce(F.array_max(F.transform(spans, lambda x: x["end"])), F.lit(0))
+        start = F.struct(F.lit("").alias("out"), done(blocks).alias("done"), done(blocks).alias("first"), part(text, done(blocks), end).alias("text"))
+        made = F.aggregate(spans, start, cut, lambda state: F.struct(state["out"].alias("out"), state["done"].alias("done")))
+        return F.concat(blocks, F.array(made))
+
+    joined = lambda blocks: F.concat(F.array_join(F.transform(blocks, lambda x: x["out"]), ""), part(text, done(blocks), F.length(text)))
+    clean = F.aggregate(_blocks(found), F.from_json(F.lit("[]"), "array<struct<out:string,done:bigint>>"), cut_block, joined)
+    return F.when(F.size(found) == 0, text).otherwise(clean)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,18 @@ def test_secrets_go_and_the_rest_stays(spark, odd_docs):
     assert all(found[r["doc_id"]] == r["text"] for r in odd_docs.collect() if r["doc_id"] != 7)
 
 
+def test_places_and_cuts_of_very_many_secrets(spark):
+    # Made-up tokens, on both sides of the numbers of matches that are worked on together.
+    pattern = re.compile(r"token=([a-z0-9]+)")
+    texts = {n: "é𝄞 " + "".join(f"{'x' * (i % 5)} token={'k' * (4 + i % 6)};" for i in range(n)) for n in (1, 255, 256, 257, 1000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: [(x["start"], x["end"]) for x in r["findings"]] for r in secrets.findings(docs, secrets.update_ledger(spark, docs)).collect()}
+    clean = {r["doc_id"]: r["text"] for r in secrets.without_secrets(spark, docs).collect()}
+    for n, text in texts.items():
+        assert found[n] == [m.span() for m in pattern.finditer(text) if len(m[1]) >= 6]
+        assert clean[n] == pattern.sub(lambda m: "[secret]" if len(m[1]) >= 6 else m[0], text)
+
+
 def test_ledger_scans_only_what_is_new(spark, tmp_path):
     folder = str(tmp_path / "ledger")
     texts = lambda *xs: spark.createDataFrame([(f"path{i}", x) for i, x in enumerate(xs)], "path string, text string")
