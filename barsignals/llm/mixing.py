@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Parts into which each source's queue is cut, so that no source is summed up in one task.
-PARTS = 1024
+# Parts, for each shuffle partition, into which each source's queue is cut, so that no source is summed up in one task.
+PARTS = 16
 
 
 def with_weights(sources: DataFrame, weights: tuple[float, ...] = (3, 1, 2)) -> DataFrame:
@@ -48,14 +48,18 @@ def mix(queue: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     has starts over, so a document can come up to `most` times. One that the end of the budget
     cuts gives its first words only, so each source's words come to its target, rounded down.
     Sizes of 0 are never served. A null source is a source of its own. The order is drawn from
-    `doc_id` and `seed`, so reruns agree; rows that repeat a `doc_id` follow each other.
+    `doc_id` and `seed`, so reruns agree, also with other numbers of partitions; rows that repeat a `doc_id`
+    follow each other.
     """
     draw = F.xxhash64("doc_id", F.lit(seed))
+    # The draw's first bits name the part, so parts follow each other in the order of the draw.
+    bits = (PARTS * int(queue.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    part = F.shiftright(draw, 64 - bits).alias("part")
     placed = queue.select(F.struct(*(F.col(f"`{c}`") for c in queue.columns)).alias("row"),
                           F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
-                          F.pmod(draw, F.lit(PARTS)).alias("part"), draw.alias("draw"), "size")
+                          part, draw.alias("draw"), "size")
     drawn = queue.select("source", "size", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
-                         F.pmod(draw, F.lit(PARTS)).alias("part"))
+                         part)
     parts = drawn.groupBy("key", "part").agg(F.first("source").alias("source"), F.sum("size").alias("part_size"))
     sources = parts.groupBy("key").agg(F.first("source").alias("source"), F.sum("part_size").alias("source_size"))
     sources = with_targets(with_weights(sources, weights), share, most)
