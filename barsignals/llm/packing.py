@@ -192,13 +192,13 @@ def pack(pieces: DataFrame, room: int = 2048) -> DataFrame:
     wide = int(counts.max()) + 1
     keys = length_of * wide + first
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = (batch.column(i).to_numpy() for i in (1, 2))
-            slot = np.searchsorted(keys, length * wide + number, side="right") - 1
-            turn, nth = np.divmod(number - first[slot], per[slot])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sequence[slot] + turn), pa.array(offset[slot] + nth * length)],
-                                             ["row", "sequence_id", "offset"])
+    # Only lengths and numbers go to Python; the pieces, with their token ids, stay where they are.
+    @F.arrow_udf("struct<sequence_id: bigint, offset: bigint>")
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
+        length, number = length.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
+        slot = np.searchsorted(keys, length * wide + number, side="right") - 1
+        turn, nth = np.divmod(number - first[slot], per[slot])
+        return pa.StructArray.from_arrays([pa.array(sequence[slot] + turn), pa.array(offset[slot] + nth * length)], ["sequence_id", "offset"])
 
     # Number the pieces of each length: within groups drawn by hash, after the groups before.
     groups = int(counts.sum()) // NUMBERED_TOGETHER + 1
@@ -208,7 +208,5 @@ def pack(pieces: DataFrame, room: int = 2048) -> DataFrame:
     sizes = sizes.select("length", "group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     nth = F.row_number().over(Window.partitionBy("length", "group").orderBy("draw"))
     numbered = rows.withColumn("nth", nth).join(sizes, ["length", "group"])
-    numbered = numbered.select("row", "length", (F.col("before") + F.col("nth") - 1).alias("number"))
-    schema = numbered.select("row", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    placed = numbered.mapInArrow(place, schema)
-    return placed.select(*(F.col("row")[c].alias(c) for c in pieces.columns if c not in ("sequence_id", "offset")), "sequence_id", "offset")
+    placed = numbered.select("row", place("length", F.col("before") + F.col("nth") - 1).alias("place"))
+    return placed.select(*(F.col("row")[c].alias(c) for c in pieces.columns if c not in ("sequence_id", "offset")), "place.sequence_id", "place.offset")
