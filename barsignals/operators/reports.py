@@ -7,6 +7,9 @@ mean close" never needs a per-symbol window or a self-join.
 
 from __future__ import annotations
 
+from itertools import count, takewhile
+from math import log10
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,18 +170,19 @@ def position_streaks(records: DataFrame, pattern: str = "prices") -> DataFrame:
             .drop("streak"))
 
 
-def ewma(df: DataFrame, keys: list[str], index: str, value: str, output: str, weight: float = EWMA_WEIGHT,
-         block: int = 64, reach: int = 6) -> DataFrame:
+def ewma(df: DataFrame, keys: list[str], index: str, value: str, output: str, weight: float = EWMA_WEIGHT) -> DataFrame:
     """Exponentially weighted moving average over a dense index: e_0 = x_0, e_i = w x_i + (1-w) e_{i-1}.
 
     Unrolled, e_i = sum over k <= i of (1-w)^(i-k) a_k with a_0 = x_0 and
-    a_k = w x_k. Inside each block of `block` indices a window sums the
-    scaled terms; each block also receives the decayed totals of the `reach`
-    blocks before it (older ones have decayed below double precision:
-    (1-w)^(block*reach) is about 1e-37 for the defaults). Nothing is
-    gathered per key, so a hot key is spread over its blocks.
+    a_k = w x_k. Blocks of consecutive indices are as wide as the scaled terms
+    stay finite. A window sums them inside each block, and each block also
+    receives the decayed totals of the blocks before it, as far back as their
+    weight is a number above 0 at all. Nothing is gathered per key, so a hot
+    key is spread over its blocks.
     """
     decay = 1.0 - weight
+    block = max(1, int(-100 / log10(decay))) if decay else 1
+    weights = list(takewhile(lambda w: w > 0, (decay ** (block * m) for m in count())))
     a = F.when(F.col(index) == 0, F.col(value)).otherwise(F.lit(weight) * F.col(value))
     blocked = (df.withColumn("_block", F.floor(F.col(index) / F.lit(block)).cast("bigint"))
                .withColumn("_pos", F.col(index) - F.col("_block") * F.lit(block))
@@ -189,11 +193,11 @@ def ewma(df: DataFrame, keys: list[str], index: str, value: str, output: str, we
     # Contribution of a whole block to the end of that block.
     totals = blocked.groupBy(*keys, "_block").agg(
         F.sum(F.col("_a") * F.pow(F.lit(decay), F.lit(block - 1) - F.col("_pos"))).alias("_total"))
-    sent = totals.withColumn("_m", F.explode(F.sequence(F.lit(1), F.lit(reach))))
-    carry = (sent.select(*keys, (F.col("_block") + F.col("_m")).alias("_block"),
-                         (F.col("_total") * F.pow(F.lit(decay), F.lit(block) * (F.col("_m") - 1))).alias("_c"))
-             .groupBy(*keys, "_block").agg(F.sum("_c").alias("_carry")))
-    out = blocked.join(carry, on=[*keys, "_block"], how="left")
+    sent = totals.select(*keys, "_block", "_total", F.posexplode(F.array(*map(F.lit, weights))).alias("_m", "_w"))
+    carry = (sent.groupBy(*keys, (F.col("_block") + F.col("_m") + 1).alias("_block"))
+             .agg(F.sum(F.col("_total") * F.col("_w")).alias("_carry")))
+    same = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in (*keys, "_block")]
+    out = blocked.alias("_l").join(carry.alias("_r"), same, "left").select("_l.*", "_r._carry")
     value_out = F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0.0)) * F.pow(F.lit(decay), F.col("_pos") + 1)
     return out.withColumn(output, value_out).drop("_block", "_pos", "_a", "_local", "_carry")
 
