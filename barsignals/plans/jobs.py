@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from barsignals.config import run_folder
 from barsignals.functions.numbers import whole_sum
-from barsignals.operators import (advice, bars, batches, consumers, decode, delivery, hygiene, ingest, messages, models,
-                                  pipeline, reports, sketches)
+from barsignals.operators import (advice, archive, bars, batches, consumers, decode, delivery, hygiene, ingest, messages, models,
+                                  pipeline, reports, risk, sketches)
 from barsignals.sources.history import read_quote_lines
-from barsignals.sources.outputs import append_new, publish, write_lines, write_table
+from barsignals.sources.outputs import append_new, publish, store_versions, write_lines, write_table
 from barsignals.sources.topics import RECORD_ID, by_pattern, read_table
 
 
@@ -232,6 +232,11 @@ def quote_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.file_report(quote_lines(spark, folder))
 
 
+def risk_return_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV file: growth, volatility, deepest fall and dependence on the whole market, from adjusted prices."""
+    return risk.risk_and_return(risk.adjusted_prices(quote_lines(spark, folder)))
+
+
 def trading_signals_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Five-bar signals computed per CSV file from its kept lines, oldest first."""
     b = ingest.bars_from_messages(ingest.ingest(quote_lines(spark, folder)))
@@ -443,4 +448,16 @@ def signals_per_consumer(spark: SparkSession, folder: str) -> DataFrame:
     s = consumers.signals_per_group(consumer_groups(spark, folder), stat_records(spark, folder))
     signals = write_table(s.withColumn("line", messages.signal_line()), f"{out}/signals")
     write_lines(signals, f"{out}/lines", partition_by=["group_id"])
-    return signals.drop("line")
\ No newline at end of file
+    return signals.drop("line")
+
+
+# Archive
+
+def archive_topics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every message of all topics in an archive by topic and arrival day, once each; returns the archive's manifest."""
+    out = out or run_folder(spark, "archive_topics")
+    tables = {"price_records": price_records(spark, folder), "stat_records": stat_records(spark, folder),
+              "summary_records": summary_records(spark, folder)}
+    archived = append_new(archive.archive_records(tables), f"{out}/records", archive.ARCHIVED_ID,
+                          partition_by=["source", "topic", "arrival_date"])
+    return store_versions(archive.manifest(archived), f"{out}/manifest", archive.MANIFEST_ID)

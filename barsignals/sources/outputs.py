@@ -39,13 +39,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def append_new(rows: DataFrame, path: str, ids: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the rows whose `ids` the table at `path` doesn't hold yet, and return the whole table.
 
-    Null ids equal null ids. `rows` holds each id once.
+    Null ids equal null ids. `rows` holds each id once. With `partition_by`, rows are sorted into its folders
+    first, so that each folder gets few files and a large one is still written by many tasks.
     """
     new = rows
     if _exists(rows, path):
         held = _read(rows, path).select(*[F.col(c).alias(f"_held_{c}") for c in ids])
         same = [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in ids]
         new = rows.join(held, same, "left_anti")
+    if partition_by:
+        new = new.repartitionByRange(*partition_by, *ids)
     new.write.mode("append").partitionBy(*partition_by).parquet(path)
     return _read(rows, path)
 
