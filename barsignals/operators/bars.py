@@ -124,10 +124,14 @@ def newest_bars(versions: DataFrame) -> DataFrame:
 
 def compact_stats(records: DataFrame) -> DataFrame:
     """The latest valid stats message per topic and symbol; invalid messages never win."""
-    d = decode_stats(records).where("is_valid")
+    return latest_per_symbol(decode_stats(records).where("is_valid")).drop("partition")
+
+
+def latest_per_symbol(stats: DataFrame) -> DataFrame:
+    """The decoded stats message of each topic and symbol that comes last in arrival order."""
     fields = ["last_timestamp", "mean_high", "mean_low", "mean_open", "mean_close", "mean_volume", "last_close",
-              "arrived_at", "offset"]
-    g = d.groupBy("topic", "symbol").agg(
+              "arrived_at", "partition", "offset"]
+    g = stats.groupBy("topic", "symbol").agg(
         F.max_by(F.struct(*fields), F.struct("arrived_at", "partition", "offset")).alias("w"))
     return g.select("topic", "symbol", *[F.col(f"w.{c}").alias(c) for c in fields])
 

@@ -26,6 +26,8 @@ WEEKS = ("symbol string, window_start date, n_bars bigint, open double, high dou
          "volume decimal(38,0), last struct<arrival: struct<arrived_at: timestamp, topic: string, partition: int, offset: bigint>, "
          "timestamp_text: string, close: double>, newest date")
 LAST = "symbol string, place bigint, statistic double"
+LATEST = ("topic string, symbol string, last_timestamp string, mean_high double, mean_low double, mean_open double, mean_close double, "
+          "mean_volume double, last_close double, arrived_at timestamp, partition int, offset bigint")
 
 # Offsets are joined into ranges within blocks of this many first, so that no partition's offsets pass through one task.
 OFFSET_BLOCK = 100_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barsignals.operators import decode, ingest
 from barsignals.operators.advice import SIGNAL_COLUMNS, statistic_of
-from barsignals.operators.bars import week_start
+from barsignals.operators.bars import latest_per_symbol, week_start
 from barsignals.operators.batches import BATCH_SIZE, SUMMARY_COLUMNS
 from barsignals.operators.messages import STATS_NAMES, signal_line
 from barsignals.functions.text import lenient_date
@@ -188,15 +188,24 @@ def topic_count_view(spark: SparkSession, log: str) -> DataFrame:
         F.count(F.when((F.col("valid_records") > 0) & F.col("symbol").isNotNull(), 1)).alias("symbols"))
 
 
-def latest_stats(records: DataFrame, log: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """The latest valid stats message per topic and symbol, updated as the stream advances."""
-    d = decode.decode_stats(records, dedupe=False).where("is_valid")
-    fields = ["last_timestamp", "mean_high", "mean_low", "mean_open", "mean_close", "mean_volume", "last_close",
-              "arrived_at", "offset"]
-    latest = d.groupBy("topic", "symbol").agg(
-        F.max_by(F.struct(*fields), F.struct("arrived_at", "partition", "offset")).alias("w"))
-    out = latest.select("topic", "symbol", *[F.col(f"w.{c}").alias(c) for c in fields])
-    run(out, checkpoint, sink=epoch_log(log), output_mode="update", trigger=trigger)
+def latest_stats(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Upsert the latest valid stats message of each topic and symbol into `table`, which `latest_stats_view` reads.
+
+    Each trigger stores the whole table, one row per topic and symbol, in a folder of its own. A trigger that runs
+    again after a failure starts from the same rows, and readers never meet a half-written table.
+    """
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        held = carried.state_before(batch.sparkSession, table, epoch, carried.LATEST)
+        new = decode.decode_stats(batch, dedupe=False).where("is_valid").select(*held.columns)
+        epoch_log(table)(latest_per_symbol(held.union(new)), epoch)
+
+    run(records, checkpoint, sink=upsert, trigger=trigger)
+
+
+def latest_stats_view(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of `table` after the last trigger; none before the first."""
+    last = last_epoch(spark, table)
+    return carried.state_before(spark, table, 0 if last is None else last + 1, carried.LATEST).drop("partition")
 
 
 def dated_bars(records: DataFrame) -> DataFrame:
@@ -257,13 +266,22 @@ def quarantine(records: DataFrame, quarantine_log: str, valid_log: str, checkpoi
 
 
 def price_ingest(lines: DataFrame, log: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Ingest CSV history lines arriving as whole files; each micro-batch is ingested on its own."""
+    """Publish CSV history lines, arriving as whole files, to topic `prices` in the log `log`, keyed by symbol.
+
+    File name, line number, date and place travel with each message as its headers.
+    """
     def publish(batch: DataFrame, epoch: int) -> None:
-        epoch_log(log)(ingest.ingest(batch).select(*ingest.INGEST_COLUMNS), epoch)
+        epoch_log(log)(message_records(ingest.ingest(batch).select(*ingest.INGEST_COLUMNS), "prices"), epoch)
 
     run(lines, checkpoint, sink=publish, trigger=trigger)
 
 
+def ingested_prices(spark: SparkSession, log: str) -> DataFrame:
+    """The published price messages with their symbols and headers."""
+    text = {"symbol": F.col("key").cast("string"), "value": F.col("value").cast("string")}
+    return read_log(spark, log).select(*[text.get(c, F.col(c)).alias(c) for c in ingest.INGEST_COLUMNS])
+
+
 def micro_batch_stats(records: DataFrame, log: str, checkpoint: str, pattern: str = "prices",
                       interval: str | None = None) -> None:
     """Summarise whatever price messages each micro-batch delivers, per symbol, as the original summariser did.

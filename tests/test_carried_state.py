@@ -110,3 +110,33 @@ def test_only_a_symbols_own_bars_close_its_weeks(spark):
     left = first.where("not closed").drop("closed")
     then = carried.next_weeks(bars(4, ("a", "2024-01-03"), ("b", "2024-01-04"), ("a", "2024-01-09")), left, 1)
     assert weeks(then) == [("a", "2024-01-01", 2, 3, True), ("a", "2024-01-08", 2, 9, False), ("b", "2024-06-03", 1, 3, False)]
+
+
+def test_latest_stats_are_one_row_for_each_symbol_after_every_trigger(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def send(name: str, *rows: tuple) -> None:
+        """Made-up stats messages as a file of the stream's folder: symbol, arrival second (also the offset) and last close."""
+        value = lambda close: json.dumps({"lastTimestamp": "t", "meanHigh": 1, "meanLow": 1, "meanOpen": 1, "meanClose": 1, "meanVolume": 1, "lastClose": close}) if close else "{"
+        made = [(s.encode(), value(close).encode(), "stats", 0, at, pd.Timestamp(at, unit="s").to_pydatetime()) for s, at, close in rows]
+        spark.createDataFrame(made, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{folder}/in/{name}")
+
+    def latest() -> list[tuple]:
+        jobs.latest_stats(jobs.read_topic_files(spark, f"{folder}/in/*"), f"{folder}/table", f"{folder}/checkpoint")
+        return sorted((r["symbol"], r["offset"], r["last_close"]) for r in jobs.latest_stats_view(spark, f"{folder}/table").collect())
+
+    assert jobs.latest_stats_view(spark, f"{folder}/table").count() == 0
+    send("a", ("x", 1, 10.0), ("y", 5, 20.0), ("x", 2, 11.0))
+    send("b", ("y", 4, 21.0), ("x", 6, 12.0), ("x", 7, None))   # late, newer, and unreadable
+    assert latest() == [("x", 6, 12.0), ("y", 5, 20.0)]
+    send("c", ("z", 3, 30.0), ("x", 6, 12.0))
+    assert latest() == [("x", 6, 12.0), ("y", 5, 20.0), ("z", 3, 30.0)]
+    assert read_log(spark, f"{folder}/table").groupBy("epoch", "symbol").count().where("count > 1").count() == 0
+
+
+def test_streamed_history_becomes_keyed_price_messages(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "run_folder", lambda spark, label: str(tmp_path / label))
+    published = streams.stream_price_ingest(spark, small).count()
+    stored = read_log(spark, f"{tmp_path}/stream_price_ingest/prices").where("topic = 'prices'")
+    assert jobs.valid_bars(stored.select("key", "value", "topic", F.lit(0).alias("partition"), F.col("line_no").alias("offset"),
+                                         F.current_timestamp().alias("timestamp"))).count() == published > 0
