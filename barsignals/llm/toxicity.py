@@ -22,8 +22,8 @@ from barsignals.llm.quality import labelled_sample
 
 # Labelled documents that the model is fitted on at most, the first ones by hash of their id.
 FITTED_DOCUMENTS = 6_000
-# Tokens in one chain; longer texts make several.
-CHAIN = 64
+# Tokens in one block. Blocks are worked on side by side, and a text's pass their messages on to each other.
+BLOCK = 64
 SLOTS = 1 << 17
 # Word forms whose weight a Python worker remembers.
 REMEMBERED = 400_000
@@ -38,31 +38,57 @@ def forms(word: str) -> list[int]:
             for kind, part in (("=", bare), ("<4", bare[:4]), ("<6", bare[:6]), (">4", bare[-4:]))]
 
 
-def messages(emission: np.ndarray, length: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def messages(emission: np.ndarray, length: np.ndarray, move: np.ndarray, before: np.ndarray | None = None,
+             after: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Scaled forward and backward messages, shaped (tokens, chains, 2).
 
     `emission` is the log weight of the toxic state against the other, shaped (tokens, chains);
     `move[i, j]` the log weight of going from state i to j; `length` each chain's number of tokens.
+    `before` and `after`, shaped (chains, 2), are what the tokens around a chain tell its first and last one.
     """
     steps, n = emission.shape
     pot = np.stack([np.ones_like(emission), np.exp(np.clip(emission, -30, 30))], axis=-1)
     pass_on = np.exp(move)
-    ahead, back = np.empty((steps, n, 2)), np.ones((steps, n, 2))
+    before, after = (np.ones((n, 2)) if m is None else m for m in (before, after))
+    ahead, back = np.empty((steps, n, 2)), np.tile(after, (steps, 1, 1))
     for t in range(steps):
-        ahead[t] = pot[t] if t == 0 else (ahead[t - 1] @ pass_on) * pot[t]
+        ahead[t] = (before if t == 0 else ahead[t - 1] @ pass_on) * pot[t]
         ahead[t] /= ahead[t].sum(axis=1, keepdims=True)
     for t in range(steps - 2, -1, -1):
         came = (back[t + 1] * pot[t + 1]) @ pass_on.T
-        back[t] = np.where((t + 1 < length)[:, None], came / came.sum(axis=1, keepdims=True), 1.0)
+        back[t] = np.where((t + 1 < length)[:, None], came / came.sum(axis=1, keepdims=True), after)
     return ahead, back
 
 
-def chains(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A text's token values as chains of `CHAIN`, shaped (chains, tokens), and their lengths."""
-    n = -(-len(values) // CHAIN)
-    padded = np.zeros(n * CHAIN, dtype=values.dtype)
+def messages_between(emission: np.ndarray, length: np.ndarray, move: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each block's neighbours tell its first and its last token, where text i has the next `blocks[i]` of them.
+
+    A block's tokens together weigh each pair of its first and last state, so a message crosses it in one step.
+    """
+    pass_on = np.exp(move)
+    pot = np.stack([np.ones_like(emission), np.exp(np.clip(emission, -30, 30))], axis=-1)
+    across = np.eye(2) * pot[0][:, None, :]
+    for t in range(1, len(emission)):
+        further = (across @ pass_on) * pot[t][:, None, :]
+        across = np.where((t < length)[:, None, None], further / further.sum(axis=(1, 2), keepdims=True), across)
+    before, after = np.ones((2, len(length), 2))
+    first = np.cumsum(blocks) - blocks
+    for k in range(1, blocks.max()):
+        at = first[blocks > k] + k
+        came = (before[at - 1, None] @ across[at - 1])[:, 0] @ pass_on
+        before[at] = came / came.sum(axis=1, keepdims=True)
+        at = (first + blocks - 1)[blocks > k] - k
+        came = (across[at + 1] @ after[at + 1, :, None])[..., 0] @ pass_on.T
+        after[at] = came / came.sum(axis=1, keepdims=True)
+    return before, after
+
+
+def in_blocks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's token values in blocks of `BLOCK`, shaped (blocks, tokens), and their lengths."""
+    n = -(-len(values) // BLOCK)
+    padded = np.zeros(n * BLOCK, dtype=values.dtype)
     padded[:len(values)] = values
-    return padded.reshape(n, CHAIN), np.minimum(CHAIN, len(values) - CHAIN * np.arange(n))
+    return padded.reshape(n, BLOCK), np.minimum(BLOCK, len(values) - BLOCK * np.arange(n))
 
 
 @dataclass
@@ -73,15 +99,16 @@ class ChainField:
     document: np.ndarray
 
     def marginals(self, emissions: list[np.ndarray]) -> list[np.ndarray]:
-        """Each token's probability of being toxic, for each text's emissions."""
-        cut = [chains(e) for e in emissions]
+        """Each token's probability of being toxic, for each text's emissions; a whole text is one chain."""
+        cut = [in_blocks(e) for e in emissions]
         length = np.concatenate([n for _, n in cut])
         if not len(length):
             return [np.zeros(0) for _ in emissions]
-        ahead, back = messages(np.concatenate([e for e, _ in cut]).T, length, self.move)
+        emission, blocks = np.concatenate([e for e, _ in cut]).T, np.array([len(n) for _, n in cut])
+        ahead, back = messages(emission, length, self.move, *messages_between(emission, length, self.move, blocks))
         both = ahead * back
         toxic = (both[..., 1] / both.sum(axis=-1)).T
-        ends = np.cumsum([len(n) for _, n in cut])
+        ends = np.cumsum(blocks)
         return [part.reshape(-1)[:len(e)] for part, e in zip(np.split(toxic, ends[:-1]), emissions)]
 
     def scores(self, marginals: list[np.ndarray]) -> np.ndarray:
@@ -129,7 +156,10 @@ def toxic_types(slots: np.ndarray, tokens: list[np.ndarray], labels: np.ndarray)
 
 
 def fit_texts(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 64, seed: int = 7) -> ChainField:
-    """A field fitted on texts and their labels; without texts, one that scores each 0.5."""
+    """A field fitted on texts and their labels; without texts, one that scores each 0.5.
+
+    Its weights are learnt from each block of tokens by itself, the document score from whole texts.
+    """
     types: dict[str, int] = {}
     tokens = [np.array([types.setdefault(w, len(types)) for w in text.split()], dtype=np.int32) for text in texts]
     slots = np.array([forms(word) for word in types], dtype=np.int32).reshape(-1, 4)
@@ -142,9 +172,9 @@ def fit_texts(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int
         order = draw.permutation(filled)
         for at in range(0, len(order), batch):
             some = order[at:at + batch]
-            cut = [chains(tokens[i]) for i in some]
+            cut = [in_blocks(tokens[i]) for i in some]
             token, length = np.concatenate([t for t, _ in cut]).T, np.concatenate([n for _, n in cut])
-            real = np.arange(CHAIN)[:, None] < length
+            real = np.arange(BLOCK)[:, None] < length
             truth = is_toxic[token] & (np.repeat(labels[some], [len(n) for _, n in cut]) > 0.5) & real
             emission = np.where(real, model.weights[slots[token]].sum(axis=-1), 0)
             ahead, back = messages(emission, length, model.move)

@@ -262,6 +262,19 @@ def test_messages_agree_with_all_paths():
     assert both / both.sum(axis=1, keepdims=True) == pytest.approx(weight / weight.sum(axis=1, keepdims=True))
 
 
+def test_long_texts_are_one_chain():
+    draw = np.random.default_rng(3)
+    move = np.array([[2.0, -1.5], [-1.0, 2.5]])
+    texts = [draw.normal(size=n) for n in (1000, 1, 64, 0, 65, 128, 300)]
+    found = toxicity.ChainField(np.zeros(1), move, np.zeros(3)).marginals(texts)
+    for text, toxic in zip(texts, found, strict=True):
+        assert len(toxic) == len(text)
+        if len(text):
+            ahead, back = toxicity.messages(text[:, None], np.array([len(text)]), move)
+            both = (ahead * back)[:, 0]
+            assert toxic == pytest.approx(both[:, 1] / both.sum(axis=1))
+
+
 def test_toxic_passage_counts_in_a_long_clean_text():
     passage = np.ones(3)
     alone, within = toxicity.evidence([passage, np.concatenate([np.zeros(20_000), passage, np.zeros(20_000)])])
