@@ -20,7 +20,9 @@ from barsignals.operators.bars import latest_per_symbol, week_start
 from barsignals.operators.batches import BATCH_SIZE, SUMMARY_COLUMNS
 from barsignals.operators.messages import STATS_NAMES, signal_line
 from barsignals.functions.text import lenient_date
-from barsignals.sources.topics import RECORD_ID, TOPIC_SCHEMA, by_name, by_pattern, distinct_records, message_records
+from barsignals.sources.replay import turns_of
+from barsignals.sources.topics import (RECORD_ID, TOPIC_SCHEMA, TOPIC_SCHEMA_COLUMNS, by_name, by_pattern, distinct_records,
+                                       message_records)
 from barsignals.streaming import carried, stateful
 from barsignals.streaming.sinks import epoch_log, last_epoch, latest_versions, read_log
 
@@ -282,6 +284,41 @@ def ingested_prices(spark: SparkSession, log: str) -> DataFrame:
     return read_log(spark, log).select(*[text.get(c, F.col(c)).alias(c) for c in ingest.INGEST_COLUMNS])
 
 
+def replay_records(records: DataFrame, log: str, checkpoint: str, most: int, interval: str = "0 seconds") -> None:
+    """Send the stored `records` once more in arrival order, at most `most` for each trigger, to the log `log`.
+
+    A clock makes the triggers, one every `interval`, and each reads its stretch of arrival times from the stored table.
+    The turns are planned when the replay begins and kept with the checkpoint: a replay that was stopped goes on
+    with the next one, at the rate it began with.
+    """
+    spark = records.sparkSession
+    plan = f"{checkpoint}/turns"
+    if last_epoch(spark, plan) is None:
+        epoch_log(plan)(turns_of(records, most), 0)
+    turns = read_log(spark, plan).drop("epoch")
+    planned = turns.count()
+
+    def send(_: DataFrame, epoch: int) -> None:
+        if epoch < planned:
+            turn = turns.where(F.col("turn") == epoch).select(F.unix_micros("first"), F.unix_micros("last")).first()
+            due = F.col("timestamp").between(*[F.timestamp_micros(F.lit(at).cast("bigint")) for at in turn])
+            due = due | F.col("timestamp").isNull() if epoch == 0 else due
+            epoch_log(log)(distinct_records(records.where(due).select(*TOPIC_SCHEMA_COLUMNS)), epoch)
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    query = (clock.writeStream.foreachBatch(send).option("checkpointLocation", f"{checkpoint}/clock")
+             .trigger(processingTime=interval).start())
+    while not query.awaitTermination(0.2):
+        if query.lastProgress and query.lastProgress["batchId"] >= planned - 1:
+            query.stop()
+
+
+def replayed_records(spark: SparkSession, log: str) -> DataFrame:
+    """The records that a replay has sent so far, with the number of the trigger that sent each."""
+    return read_log(spark, log).select(*RECORD_ID, "key", "value", F.col("timestamp").alias("arrived_at"),
+                                       F.col("epoch").cast("bigint").alias("trigger_id"))
+
+
 def micro_batch_stats(records: DataFrame, log: str, checkpoint: str, pattern: str = "prices",
                       interval: str | None = None) -> None:
     """Summarise whatever price messages each micro-batch delivers, per symbol, as the original summariser did.
