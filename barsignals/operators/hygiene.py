@@ -80,8 +80,12 @@ def late_prices(records: DataFrame, pattern: str = "prices") -> DataFrame:
 
 
 def bar_sanity(records: DataFrame) -> DataFrame:
-    """Valid bars failing at least one sanity check, with a flag per check."""
-    d = decode_prices(records).where("is_valid")
+    """Valid bars failing at least one sanity check, with a flag per check.
+
+    The numbers are a generated column, so that each is read from its text once and not for every comparison.
+    """
+    numbers = F.struct("open", "high", "low", "close", "volume")
+    d = decode_prices(records).where("is_valid").select("topic", "partition", "offset", "symbol", F.inline(F.array(numbers)))
     h, lo, o, c = F.col("high"), F.col("low"), F.col("open"), F.col("close")
     checks = {
         "high_below_low": h < lo,
