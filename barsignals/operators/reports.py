@@ -8,7 +8,7 @@ mean close" never needs a per-symbol window or a self-join.
 from __future__ import annotations
 
 from itertools import count, takewhile
-from math import log10
+from math import lcm, log10
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from barsignals.operators.sequence import running_sum
 BEFORE_PREVIOUS = ("before_previous", 2)
 SWEEP_THRESHOLDS = [0.0001, 0.001, 0.005, 0.01, 0.05, 0.1, 0.5]
 SWEEP_SIZES = [1, 2, 5, 10, 20]
+# So many of the largest common batches are dealt out together.
+BATCHES_IN_BLOCK = 10
 TUNING_THRESHOLDS = [0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5]
 EWMA_WEIGHT = 0.2
 
@@ -58,14 +60,19 @@ def threshold_sweep(signals: DataFrame, thresholds: list[float] = SWEEP_THRESHOL
 def batch_size_sweep(records: DataFrame, sizes: list[int] = SWEEP_SIZES, pattern: str = "prices") -> DataFrame:
     """Per symbol and batch size: batches and their sell, buy and hold counts.
 
-    Every size is computed on its own, with its own previous statistic.
+    Every size is computed on its own, with its own previous statistic. Bars are dealt out once for all sizes, in blocks
+    that hold whole batches of each; only a block's last batches also go to the next block, where they come before its first.
     """
     bars = batches.bar_inputs(batches.sequenced_bars(records, pattern))
-    per_size = bars.withColumn("batch_size", F.explode(F.array(*[F.lit(int(s)) for s in sizes])))
+    width = BATCHES_IN_BLOCK * lcm(*sizes)
+    own = F.floor(F.col("rank") / width)
+    last = F.col("rank") % width >= width - max(sizes)
+    blocks = bars.withColumn("block", F.explode(F.when(last, F.array(own, own + 1)).otherwise(F.array(own)))).repartition("symbol", "block")
+    per_size = blocks.withColumn("batch_size", F.explode(F.array(*[F.lit(int(s)) for s in sizes])))
     # One aggregate serves every size: the batch id depends on the row's size.
-    summaries = batches.summarise(per_size, size=F.col("batch_size"), keys=("symbol", "batch_size"),
+    summaries = batches.summarise(per_size, size=F.col("batch_size"), keys=("symbol", "block", "batch_size"),
                                   neighbours=(batches.PREVIOUS,))
-    signals = with_signal(summaries)
+    signals = with_signal(summaries.where(F.floor(F.col("batch_id") * F.col("batch_size") / width) == F.col("block")))
     out = signals.groupBy("symbol", F.col("batch_size").alias("n")).agg(
         F.count(F.lit(1)).alias("batches"),
         _count_if(F.col("position") == "sell").alias("sells"),

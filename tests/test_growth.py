@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from barsignals.operators import hygiene
+from barsignals.operators import hygiene, reports
 from barsignals.sources.topics import TOPIC_SCHEMA
 
 
@@ -36,6 +36,15 @@ def plan_of(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def test_bars_are_dealt_out_once_for_all_batch_sizes(spark):
+    prices = made_up_prices(spark, 2, 450)
+    sweep = reports.batch_size_sweep(prices)
+    assert not [x for x in plan_of(sweep) if "hashpartitioning" in x and "batch_id" in x]
+    counts = reports.signal_counts(reports.signals_with_history(prices)).select("symbol", "batches", "sells", "buys", "holds")
+    assert sorted(sweep.where("n = 5").select(*counts.columns).collect()) == sorted(counts.collect())
+    assert {(r["n"], r["batches"]) for r in sweep.collect()} == {(1, 450), (2, 225), (5, 90), (10, 45), (20, 23)}
+
+
 def test_sanity_checks_read_each_number_once(spark):
     violations = hygiene.bar_sanity(made_up_prices(spark, 1, 5))
     assert not [x for x in plan_of(violations) if "Filter" in x and "[high]" in x]
