@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from barsignals.operators import hygiene, reports
+from barsignals.operators import consumers, hygiene, reports
 from barsignals.sources.topics import TOPIC_SCHEMA
 
 
@@ -36,6 +36,16 @@ def plan_of(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def test_records_of_a_busy_topic_are_not_dealt_out_by_topic(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    prices = made_up_prices(spark, 3, 10)
+    groups = spark.createDataFrame([("g", "summarise", "prices", True, "out")],
+                                   "group_id string, role string, subscription string, is_pattern boolean, out_topic string")
+    found = consumers.summarise_per_group(spark, groups, prices, prices.limit(0))
+    joins = [x for x in plan_of(found) if "SortMergeJoin [topic" in x or "SortMergeJoin [group_id#" in x and "symbol" not in x]
+    assert not joins and found.agg(F.sum("n_bars")).first()[0] == 30
+
+
 def test_bars_are_dealt_out_once_for_all_batch_sizes(spark):
     prices = made_up_prices(spark, 2, 450)
     sweep = reports.batch_size_sweep(prices)
