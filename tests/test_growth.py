@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from barsignals.operators import consumers, hygiene, reports
+from barsignals.sources.replay import turns_of, write_turns
 from barsignals.sources.topics import TOPIC_SCHEMA
 
 
@@ -36,6 +37,14 @@ def plan_of(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def test_each_turn_of_a_replay_has_a_folder_of_its_own(spark, tmp_path):
+    records = made_up_prices(spark, 3, 60)
+    turns = turns_of(records, 50)
+    write_turns(records, turns, f"{tmp_path}/turns")
+    sizes = [spark.read.parquet(f"{tmp_path}/turns/turn={r['turn']}").count() for r in turns.collect()]
+    assert sum(sizes) == 180 and max(sizes) <= 50
+
+
 def test_records_of_a_busy_topic_are_not_dealt_out_by_topic(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     prices = made_up_prices(spark, 3, 10)
