@@ -16,6 +16,7 @@ from barsignals.functions.signals import DEFAULT_THRESHOLD, delta_percentage, po
 from barsignals.operators.advice import statistic_of
 from barsignals.operators.batches import ARRIVAL, BATCH_SIZE, bar_inputs, stats_inputs, summarise
 from barsignals.operators.sequence import arrival_chunk, number_in_order
+from barsignals.sources.topics import TOPIC_SCHEMA
 
 SEEN = "topic string, partition int, first bigint, last bigint"
 BAR = ["rank", "timestamp_text", "open", "high", "low", "close", "volume"]
@@ -60,6 +61,35 @@ def offset_ranges(seen: DataFrame, records: DataFrame) -> DataFrame:
             .select("topic", "partition", "first", "last"))
 
 
+def arrivals_around(records: DataFrame, folder: str, epoch: int, window_seconds: int) -> DataFrame:
+    """The records stored in `folder` before `epoch` that arrived in the time span of `records` or the window before it."""
+    spark = records.sparkSession
+    if epoch == 0:
+        return spark.createDataFrame([], TOPIC_SCHEMA)
+    first, last = records.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+    if first is None:
+        return spark.createDataFrame([], TOPIC_SCHEMA)
+    span = [F.timestamp_micros(F.lit(at).cast("bigint")) for at in (first - window_seconds * 1_000_000, last)]
+    stored = spark.read.schema(f"{TOPIC_SCHEMA}, epoch bigint").option("basePath", folder).parquet(f"{folder}/epoch=*")
+    return stored.where((F.col("epoch") < epoch) & F.col("timestamp").between(*span)).drop("epoch")
+
+
+def without_resends(records: DataFrame, earlier: DataFrame, window_seconds: int) -> DataFrame:
+    """The `records` of which no copy (same topic, key and value) arrived up to `window_seconds` before, here or in `earlier`.
+
+    Time is cut into slots as long as the window. A record is looked up in its own slot and the next one, where it may
+    precede a copy, so a message with very many copies is spread over the slots.
+    """
+    columns = ["topic", "key", "value", "partition", "offset", "timestamp"]
+    slot = arrival_chunk("timestamp", window_seconds)
+    known = records.select(*columns, F.lit(True).alias("_new")).union(earlier.select(*columns, F.lit(False)))
+    known = known.select("*", F.posexplode(F.array(slot, slot + 1)).alias("_next", "_slot"))
+    in_order = Window.partitionBy("topic", "key", "value", "_slot").orderBy("timestamp", "partition", "offset")
+    since = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(in_order))
+    first = F.col("_since").isNull() | (F.col("_since") > window_seconds * 1_000_000)
+    return known.withColumn("_since", since).where(F.col("_new") & (F.col("_next") == 0) & first).select(*columns)
+
+
 def in_batches(rows: DataFrame, size: int) -> DataFrame:
     """Summaries of numbered bars in batches of `size`, with their `bars` where a batch isn't full yet."""
     bars = F.collect_list(F.struct(*BAR)).alias("bars")

@@ -63,6 +63,7 @@ def resend_state(window_micros: int):
 def dedupe_resends_stream(records: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Records that are not resends: no copy (same topic, key, value) arrived up to `window_seconds` before.
 
+    This needs no sink of its own, but calls Python for each message; `jobs.dedupe_resends` suits busy topics.
     Every distinct message keeps its last arrival and offsets as state for as long as the stream runs. A
     watermark would bound that, but it would drop records that come late.
     """

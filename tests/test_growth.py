@@ -10,6 +10,8 @@ import pytest
 from barsignals.operators import consumers, hygiene, reports
 from barsignals.sources.replay import turns_of, write_turns
 from barsignals.sources.topics import TOPIC_SCHEMA
+from barsignals.streaming import jobs
+from barsignals.streaming.sinks import read_log
 
 
 def made_up_prices(spark, symbols: int, each: int):
@@ -37,6 +39,19 @@ def plan_of(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def test_a_late_record_is_compared_with_copies_of_its_own_time(spark, tmp_path):
+    def arrive(name: str, *seconds_and_offsets: tuple[int, int]) -> None:
+        """Made-up copies of one message."""
+        rows = [(None, b"v", "t", 0, o, datetime(2024, 1, 1) + timedelta(seconds=s)) for s, o in seconds_and_offsets]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in/{name}")
+        jobs.dedupe_resends(jobs.read_topic_files(spark, f"{tmp_path}/in/*"), f"{tmp_path}/log", f"{tmp_path}/checkpoint")
+
+    arrive("a", (1000, 0), (1050, 1), (1110, 2), (1171, 3))
+    arrive("b", (100, 4), (1060, 5), (1231, 6), (1292, 7), (1000, 0))
+    kept = read_log(spark, f"{tmp_path}/log").select("offset").collect()
+    assert sorted(r["offset"] for r in kept) == [0, 3, 4, 7]
+
+
 def test_each_turn_of_a_replay_has_a_folder_of_its_own(spark, tmp_path):
     records = made_up_prices(spark, 3, 60)
     turns = turns_of(records, 50)
