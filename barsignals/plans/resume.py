@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barsignals.config import run_folder
 from barsignals.operators.batches import SUMMARY_COLUMNS
 from barsignals.plans.streams import POLL_COLUMNS
-from barsignals.sources.replay import write_time_slices
+from barsignals.sources.replay import files_of_a_slice, write_time_slices
 from barsignals.sources.topics import read_table
 from barsignals.streaming import jobs
 from barsignals.streaming.jobs import read_topic_files
@@ -28,10 +28,9 @@ def _two_runs(spark: SparkSession, folder: str, table: str, label: str, start) -
     work = run_folder(spark, label)
     records = read_table(spark, folder, table)
     cut = F.col("timestamp") < F.to_timestamp(F.lit(SPLIT_AT))
-    write_time_slices(records.where(cut), f"{work}/replay/a", 3)
-    start(read_topic_files(spark, f"{work}/replay/*/*"), work)
-    write_time_slices(records.where(~cut), f"{work}/replay/b", 3)
-    start(read_topic_files(spark, f"{work}/replay/*/*"), work)
+    for part, due in (("a", cut), ("b", ~cut)):
+        written = write_time_slices(records.where(due), f"{work}/replay/{part}", 3)
+        start(read_topic_files(spark, f"{work}/replay/*/*", files_of_a_slice(spark, written)), work)
     return work
 
 
