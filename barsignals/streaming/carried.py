@@ -32,6 +32,8 @@ LATEST = ("topic string, symbol string, last_timestamp string, mean_high double,
 
 # Offsets are joined into ranges within blocks of this many first, so that no partition's offsets pass through one task.
 OFFSET_BLOCK = 100_000
+# Offsets in a block by which a record finds the ranges that may hold it.
+LOOKUP_BLOCK = 1_000
 
 
 def state_before(spark: SparkSession, folder: str, epoch: int, schema: str) -> DataFrame:
@@ -40,10 +42,17 @@ def state_before(spark: SparkSession, folder: str, epoch: int, schema: str) -> D
 
 
 def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """The records whose offset is in none of the `seen` ranges of their topic partition."""
-    ranges = seen.groupBy("topic", "partition").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
+    """The records whose offset is in none of the `seen` ranges of their topic partition.
+
+    Ranges are looked up by blocks of offsets, so a record is compared with the few of its own block, however many gaps
+    a partition has.
+    """
+    block = lambda offset: F.floor(F.col(offset) / LOOKUP_BLOCK)
+    ranges = seen.select("*", F.explode(F.sequence(block("first"), block("last"))).alias("_block"))
+    ranges = ranges.groupBy("topic", "partition", "_block").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
     known = F.exists("_ranges", lambda r: F.col("offset").between(r["first"], r["last"]))
-    return records.join(ranges, ["topic", "partition"], "left").where(~F.coalesce(known, F.lit(False))).select(*records.columns)
+    found = records.withColumn("_block", block("offset")).join(ranges, ["topic", "partition", "_block"], "left")
+    return found.where(~F.coalesce(known, F.lit(False))).select(*records.columns)
 
 
 def offset_ranges(seen: DataFrame, records: DataFrame) -> DataFrame:

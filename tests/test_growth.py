@@ -12,7 +12,7 @@ from barsignals.operators import consumers, hygiene, reports
 from barsignals.plans import streams
 from barsignals.sources.replay import turns_of, write_turns
 from barsignals.sources.topics import TOPIC_SCHEMA
-from barsignals.streaming import jobs
+from barsignals.streaming import carried, jobs
 from barsignals.streaming.sinks import epoch_log, read_log
 
 
@@ -94,3 +94,11 @@ def test_sanity_checks_read_each_number_once(spark):
     violations = hygiene.bar_sanity(made_up_prices(spark, 1, 5))
     assert not [x for x in plan_of(violations) if "Filter" in x and "[high]" in x]
     assert violations.count() == 0
+
+
+def test_a_record_is_compared_with_ranges_near_its_offset_only(spark):
+    every_other = spark.range(5000).selectExpr("'t' AS topic", "0 AS partition", "2 * id AS first", "2 * id AS last")
+    records = spark.range(11_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    new = carried.unseen(records, every_other)
+    assert [x for x in plan_of(new) if "Join" in x and "_block" in x]
+    assert {r["offset"] for r in new.collect()} == {*range(1, 10_000, 2), *range(10_000, 11_000)}
