@@ -102,3 +102,16 @@ def test_a_record_is_compared_with_ranges_near_its_offset_only(spark):
     new = carried.unseen(records, every_other)
     assert [x for x in plan_of(new) if "Join" in x and "_block" in x]
     assert {r["offset"] for r in new.collect()} == {*range(1, 10_000, 2), *range(10_000, 11_000)}
+
+
+def test_rows_that_a_trigger_keeps_in_memory_take_few_partitions(spark, tmp_path):
+    made_up_prices(spark, 3, 10).coalesce(1).write.parquet(f"{tmp_path}/in/a")
+    parts = []
+
+    def keep(batch, epoch: int) -> None:
+        rows = batch.distinct().persist()
+        parts.append(rows.rdd.getNumPartitions())
+        rows.unpersist()
+
+    jobs.run(jobs.read_topic_files(spark, f"{tmp_path}/in/*"), f"{tmp_path}/checkpoint", sink=keep)
+    assert parts == [1]
