@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barsignals.operators import consumers, hygiene, reports
 from barsignals.plans import streams
-from barsignals.sources.replay import turns_of, write_turns
+from barsignals.sources.replay import turns_of, write_time_slices, write_turns
 from barsignals.sources.topics import TOPIC_SCHEMA
 from barsignals.streaming import carried, jobs
 from barsignals.streaming.sinks import epoch_log, read_log
@@ -115,3 +115,9 @@ def test_rows_that_a_trigger_keeps_in_memory_take_few_partitions(spark, tmp_path
 
     jobs.run(jobs.read_topic_files(spark, f"{tmp_path}/in/*"), f"{tmp_path}/checkpoint", sink=keep)
     assert parts == [1]
+
+
+def test_all_slices_have_the_same_number_of_files(spark, tmp_path):
+    made_up_prices(spark, 40, 30).repartition(3).write.parquet(f"{tmp_path}/prices")
+    written = write_time_slices(spark.read.parquet(f"{tmp_path}/prices"), f"{tmp_path}/slices", 4)
+    assert [len(spark.read.parquet(path).inputFiles()) for path in written] == [3] * 4
