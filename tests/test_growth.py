@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,18 @@ def test_all_slices_have_the_same_number_of_files(spark, tmp_path):
     made_up_prices(spark, 40, 30).repartition(3).write.parquet(f"{tmp_path}/prices")
     written = write_time_slices(spark.read.parquet(f"{tmp_path}/prices"), f"{tmp_path}/slices", 4)
     assert [len(spark.read.parquet(path).inputFiles()) for path in written] == [3] * 4
+
+
+def test_what_a_trigger_writes_is_written_side_by_side(spark, tmp_path, monkeypatch):
+    made_up_prices(spark, 3, 10).coalesce(1).write.parquet(f"{tmp_path}/in/a")
+    together = Barrier(3, timeout=60)   # quarantined messages, valid ones and the offsets seen
+
+    def log(path: str):
+        def write(rows, epoch: int) -> None:
+            together.wait()
+            epoch_log(path)(rows, epoch)
+        return write
+
+    monkeypatch.setattr(jobs, "epoch_log", log)
+    jobs.quarantine(jobs.read_topic_files(spark, f"{tmp_path}/in/*"), f"{tmp_path}/bad", f"{tmp_path}/good", f"{tmp_path}/checkpoint")
+    assert read_log(spark, f"{tmp_path}/good").count() == 30 and read_log(spark, f"{tmp_path}/bad").count() == 0
