@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barsignals.functions.signals import DEFAULT_THRESHOLD, delta_percentage, position
 from barsignals.operators.advice import statistic_of
@@ -36,9 +37,14 @@ OFFSET_BLOCK = 100_000
 LOOKUP_BLOCK = 1_000
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table of no rows that Spark knows to be empty when it plans, so that no Python worker starts to make it."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
+
+
 def state_before(spark: SparkSession, folder: str, epoch: int, schema: str) -> DataFrame:
     """The state that the trigger before `epoch` stored in `folder`; none before the first."""
-    return spark.createDataFrame([], schema) if epoch == 0 else spark.read.schema(schema).parquet(f"{folder}/epoch={epoch - 1}")
+    return no_rows(spark, schema) if epoch == 0 else spark.read.schema(schema).parquet(f"{folder}/epoch={epoch - 1}")
 
 
 def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
@@ -74,10 +80,10 @@ def arrivals_around(records: DataFrame, folder: str, epoch: int, window_seconds:
     """The records stored in `folder` before `epoch` that arrived in the time span of `records` or the window before it."""
     spark = records.sparkSession
     if epoch == 0:
-        return spark.createDataFrame([], TOPIC_SCHEMA)
+        return no_rows(spark, TOPIC_SCHEMA)
     first, last = records.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
     if first is None:
-        return spark.createDataFrame([], TOPIC_SCHEMA)
+        return no_rows(spark, TOPIC_SCHEMA)
     span = [F.timestamp_micros(F.lit(at).cast("bigint")) for at in (first - window_seconds * 1_000_000, last)]
     stored = spark.read.schema(f"{TOPIC_SCHEMA}, epoch bigint").option("basePath", folder).parquet(f"{folder}/epoch=*")
     return stored.where((F.col("epoch") < epoch) & F.col("timestamp").between(*span)).drop("epoch")

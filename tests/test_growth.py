@@ -137,3 +137,9 @@ def test_what_a_trigger_writes_is_written_side_by_side(spark, tmp_path, monkeypa
     monkeypatch.setattr(jobs, "epoch_log", log)
     jobs.quarantine(jobs.read_topic_files(spark, f"{tmp_path}/in/*"), f"{tmp_path}/bad", f"{tmp_path}/good", f"{tmp_path}/checkpoint")
     assert read_log(spark, f"{tmp_path}/good").count() == 30 and read_log(spark, f"{tmp_path}/bad").count() == 0
+
+
+def test_state_before_the_first_trigger_is_known_to_be_empty(spark):
+    state = carried.state_before(spark, "", 0, carried.OPEN)
+    assert not [x for x in plan_of(state) if "ExistingRDD" in x]
+    assert state.schema == spark.createDataFrame([], carried.OPEN).schema and state.count() == 0
