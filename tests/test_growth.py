@@ -139,6 +139,23 @@ def test_what_a_trigger_writes_is_written_side_by_side(spark, tmp_path, monkeypa
     assert read_log(spark, f"{tmp_path}/good").count() == 30 and read_log(spark, f"{tmp_path}/bad").count() == 0
 
 
+def test_lines_of_one_large_file_are_dealt_out_before_they_are_parsed(spark, tmp_path, monkeypatch):
+    # Made-up history lines with prices that don't compress well.
+    line = "concat_ws(',', date_add(date'2000-01-03', cast(id % 9000 as int)), rand(1), rand(2), rand(3), rand(4), id, rand(5))"
+    lines = spark.range(30_000).selectExpr("'a.csv' AS file_name", "id + 1 AS line_no", f"{line} AS line")
+    lines.coalesce(1).write.parquet(f"{tmp_path}/in/a")
+    parsed, ingest = [], jobs.ingest.ingest
+
+    def parse(rows):
+        parsed.append(rows.rdd.getNumPartitions())
+        return ingest(rows)
+
+    monkeypatch.setattr(jobs.ingest, "ingest", parse)
+    jobs.price_ingest(spark.readStream.schema(jobs.QUOTE_SCHEMA).parquet(f"{tmp_path}/in/*"), f"{tmp_path}/log", f"{tmp_path}/checkpoint")
+    assert len(parsed) == 1 and parsed[0] > 1
+    assert jobs.ingested_prices(spark, f"{tmp_path}/log").count() == 30_000
+
+
 def test_state_before_the_first_trigger_is_known_to_be_empty(spark):
     state = carried.state_before(spark, "", 0, carried.OPEN)
     assert not [x for x in plan_of(state) if "ExistingRDD" in x]
