@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from barsignals.llm.tables import batch_by_batch
+
 # Words whose ids a Python worker remembers, and the longest that it remembers.
 REMEMBERED, LONGEST = 600_000, 40
 # A Latin letter and a mark after it. The tokenizer splits them anyway; a blank between them makes fewer distinct words.
 # Letters that it turns into one with a combining sign, as U+0130 and some of other scripts, don't count: the sign joins the mark.
 MARKED = r"([^\PL\x{130}\x{250}-\x{10FFFF}])([.,;:!?#*$%&)])"
 # Documents whose distinct words are looked up together.
-TOGETHER = 1_000
+TOGETHER = 500
 # Pieces of one length that are numbered together in one task, on average.
 NUMBERED_TOGETHER = 5_000
 
@@ -121,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_
                     [some.column(0).take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                      pa.array([len(x) // 4 for x in parts], pa.int64()), pa.array(parts, pa.binary())], schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return docs.select("doc_id", "text").mapInArrow(batch_by_batch(cut), schema)
 
 
 def best_two_fit(counts: np.ndarray) -> list[tuple[dict[int, int], int]]:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsignals.llm.tables import batch_by_batch
+
 PASSAGE_WORDS = 128
 # Labelled documents that the model is fitted on at most, the first ones by hash of their id.
 FITTED_DOCUMENTS = 12_000
@@ -176,4 +178,4 @@ def keep_good(docs: DataFrame, model: AttentionModel, least: float) -> DataFrame
                 scores = model.forward(np.concatenate(bags), np.cumsum([0, *map(len, bags[:-1])]))["score"]
                 yield batch.slice(at, 500).filter(pa.array(scores >= least))
 
-    return docs.mapInArrow(kept, docs.schema)
+    return docs.mapInArrow(batch_by_batch(kept), docs.schema)

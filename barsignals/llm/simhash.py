@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.llm.components import class_components
-from barsignals.llm.tables import stored
+from barsignals.llm.tables import batch_by_batch, stored
 
 SEED = 42
 BLOCKS = (range(0, 21), range(21, 42), range(42, 64))
@@ -53,7 +53,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             prints = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(compute, schema)
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(batch_by_batch(compute), schema)
 
 
 def _signed(bits: int) -> int:

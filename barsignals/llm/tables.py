@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def batch_by_batch(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """`work` for `mapInArrow`, given one batch at a time; Arrow's spare memory goes back to the machine after each.
+
+    Python workers outlive their tasks and share the executor's memory. What one keeps for later is missing elsewhere.
+    """
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from work(iter([batch]))
+            del batch
+            pa.default_memory_pool().release_unused()
+
+    return each
+
+
 def row_of(df: DataFrame) -> Column:
     """All columns of `df` as one struct, so that added columns cannot clash with its names."""
     return F.struct(*(F.col(f"`{c}`") for c in df.columns))

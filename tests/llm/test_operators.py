@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from barsignals.llm import mixing, packing, quality, queries, quotes, rules, secrets, simhash, sketches, toxicity, urls
 from barsignals.llm.components import connected_components
+from barsignals.llm.tables import batch_by_batch
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, sequence_id string, finish string, row string"
 
@@ -326,3 +327,17 @@ def test_replies_to_repeated_and_rewrapped_messages(spark):
              (4, "Good\n> Yes\n>> Tea?"), (5, "Fine\n> Yes"), (6, "Bread\n> Cake or bread,\n> and who brings it?"), (2000, "Late\n> Yes")]
     found = quotes.reply_order(spark.createDataFrame([(1, *m) for m in mails], "conv_id long, turn long, text string")).collect()
     assert {r["turn"]: r["parent_turn"] for r in found} == {0: None, 1: None, 2: 0, 3: 1, 4: 2, 5: 3, 6: 1, 2000: 3}
+
+
+def test_spare_memory_is_given_back_after_each_batch(monkeypatch):
+    given_back, seen = [], []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: type("Pool", (), {"release_unused": lambda self: given_back.append(len(seen))})())
+
+    def work(batches):
+        for batch in batches:
+            seen.append(batch.num_rows)
+            yield batch
+
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(n))}) for n in (3, 0, 2)]
+    assert [b.num_rows for b in batch_by_batch(work)(iter(batches))] == seen == [3, 0, 2]
+    assert given_back == [1, 2, 3]
