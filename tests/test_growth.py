@@ -51,6 +51,14 @@ def test_a_slice_of_many_files_is_one_trigger(spark, tmp_path, settings):
     assert log.count() == 240 and log.select("epoch").distinct().count() <= 3
 
 
+def test_a_busy_symbol_is_summarised_from_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "run_folder", lambda spark, label: f"{tmp_path}/work")
+    made_up_prices(spark, 1, 240).repartition(4).write.parquet(f"{tmp_path}/price_records.parquet")
+    assert streams.stream_micro_batch_stats(spark, str(tmp_path)).agg(F.sum("n_bars")).first()[0] == 240
+    first = spark.read.parquet(f"{tmp_path}/work/replay/slice-00000")
+    assert first.select(F.input_file_name()).distinct().count() == 4
+
+
 def test_a_late_record_is_compared_with_copies_of_its_own_time(spark, tmp_path):
     def arrive(name: str, *seconds_and_offsets: tuple[int, int]) -> None:
         """Made-up copies of one message."""
