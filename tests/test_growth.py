@@ -168,3 +168,25 @@ def test_state_before_the_first_trigger_is_known_to_be_empty(spark):
     state = carried.state_before(spark, "", 0, carried.OPEN)
     assert not [x for x in plan_of(state) if "ExistingRDD" in x]
     assert state.schema == spark.createDataFrame([], carried.OPEN).schema and state.count() == 0
+
+
+def test_a_stored_summary_is_read_once_to_be_signalled(spark, tmp_path, monkeypatch):
+    # Made-up stored summaries: symbol, batch, its bars and mean price, the mean volume being 10. One has no symbol, one no price.
+    def store(epoch: int, *rows: tuple) -> None:
+        made = spark.createDataFrame(rows, "symbol string, batch_id bigint, n_bars bigint, price double")
+        means = [F.col("price").alias(f"mean_{c}") for c in ("high", "low", "open", "close")]
+        stored = made.select(F.col("symbol").cast("binary").alias("key"), F.lit(b"{}").alias("value"), "batch_id", "n_bars", F.lit("t").alias("last_timestamp"),
+                             *means, F.lit(10.0).alias("mean_volume"), F.col("price").alias("last_close"), F.lit("stats").alias("topic"))
+        epoch_log(f"{tmp_path}/log")(stored, epoch)
+
+    store(0, ("a", 0, 5, 3.0), ("a", 1, 4, 9.0), (None, 0, 5, 3.0), (None, 1, 5, 3.0), ("b", 0, 5, None), ("b", 1, 5, 6.0))
+    store(1, ("a", 1, 5, 6.0), ("a", 2, 1, 6.0))
+    read, newest = spark.sparkContext.accumulator(0), jobs.latest_versions
+    counted = F.udf(lambda batch: read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(jobs, "latest_versions", lambda rows, keys: newest(rows.where(counted("batch_id")), keys))
+    jobs.signals_from_summary_log(spark, f"{tmp_path}/log", f"{tmp_path}/signals", f"{tmp_path}/checkpoint")
+    found = read_log(spark, f"{tmp_path}/signals").select("symbol", "batch_id", "statistic", "position").collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("a", 0, 30.0, "sell"), ("a", 1, 60.0, "sell"), ("a", 2, 60.0, "hold"), ("b", 0, None, "hold"), ("b", 1, 60.0, "sell"),
+        (None, 0, 30.0, "sell"), (None, 1, 30.0, "sell")]
+    assert read.value == 8
