stream_window_stats: a bar's date is worked out once

Symptom: summing a trigger's bars by week took far more CPU time than parsing their messages.
Evidence: the plan's filter for undated bars held the whole calculation of the date, and with it the check for missing fields many times over; both were then computed again behind it.
Fix: bars are kept by the pattern that every readable date has, and only those get a date. stream_window_stats_watermark does the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1978 -> 1195 s, shuffle 4.25 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 12.66 -> 12.66 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 8712 -> 4773 s, shuffle 26.23 -> 24.80 GB, spill 0.00 -> 0.00 GB, read 76.03 -> 75.96 GB, longest task 54 -> 25 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 1944 -> 1177 s, shuffle 4.25 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 12.66 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -19,7 +19,7 @@ from barsignals.operators.advice import SIGNAL_COLUMNS, statistic_of
 from barsignals.operators.bars import latest_per_symbol, week_start
 from barsignals.operators.batches import BATCH_SIZE, SUMMARY_COLUMNS
 from barsignals.operators.messages import STATS_NAMES, signal_line
-from barsignals.functions.text import lenient_date
+from barsignals.functions.text import LENIENT_DATE_PATTERN, lenient_date
 from barsignals.sources.replay import turns_of, write_turns
 from barsignals.sources.topics import (RECORD_ID, TOPIC_SCHEMA, TOPIC_SCHEMA_COLUMNS, by_name, by_pattern, distinct_records,
                                        message_records)
@@ -254,7 +254,9 @@ def latest_stats_view(spark: SparkSession, table: str) -> DataFrame:
 
 def dated_bars(records: DataFrame) -> DataFrame:
     """Valid bars with a readable `bar_date`, and the Monday of its week, `window_start`."""
-    dated = valid_bars(records).withColumn("bar_date", lenient_date(F.col("timestamp_text"))).where(F.col("bar_date").isNotNull())
+    text = F.col("timestamp_text")
+    # Every text of this pattern has a date. A filter on the date itself would work it out twice, and the message's validity more often.
+    dated = valid_bars(records).where(text.rlike(LENIENT_DATE_PATTERN)).withColumn("bar_date", lenient_date(text))
     return dated.withColumn("window_start", week_start(F.col("bar_date")))
 
 

@@ -190,3 +190,14 @@ def test_a_stored_summary_is_read_once_to_be_signalled(spark, tmp_path, monkeypa
         ("a", 0, 30.0, "sell"), ("a", 1, 60.0, "sell"), ("a", 2, 60.0, "hold"), ("b", 0, None, "hold"), ("b", 1, 60.0, "sell"),
         (None, 0, 30.0, "sell"), (None, 1, 30.0, "sell")]
     assert read.value == 8
+
+
+def test_a_bars_date_is_worked_out_once(spark):
+    # Made-up messages: bar dates as they may come, a missing one, a message without a symbol and one that isn't JSON.
+    texts = ["2024-01-09 16:00", "24-1-9", "0000-00-00", "9999-99-99", "2024-01-091", "Jan 9", "", None]
+    values = [json.dumps({"timestamp": t, "open": 1, "high": 1, "low": 1, "close": 1, "volume": 1}) for t in texts]
+    rows = [(b"a", v.encode(), "prices", 0, i, datetime(2024, 1, 1)) for i, v in enumerate([*values, "{"])]
+    dated = jobs.dated_bars(spark.createDataFrame([*rows, (None, *rows[0][1:4], 9, rows[0][5])], TOPIC_SCHEMA))
+    assert not [x for x in plan_of(dated) if "Filter" in x and "add_months" in x]
+    found = dated.select("offset", F.col("bar_date").cast("string"), F.col("window_start").isNotNull()).collect()
+    assert sorted(map(tuple, found)) == [(0, "2024-01-09", True), (1, "0024-01-09", True), (2, "-0001-11-30", True), (3, "+10007-06-07", True)]
