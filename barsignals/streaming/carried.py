@@ -64,8 +64,9 @@ def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
 def offset_ranges(seen: DataFrame, records: DataFrame) -> DataFrame:
     """The ranges of `seen` with the offsets of the unseen `records` added: one for each partition when none is missing."""
     block = F.floor(F.col("offset") / OFFSET_BLOCK).alias("block")
-    offsets = records.select("topic", "partition", "offset", block).distinct()
-    run = F.col("offset") - F.row_number().over(Window.partitionBy("topic", "partition", "block").orderBy("offset"))
+    offsets = records.select("topic", "partition", "offset", block)
+    # Equal offsets have the same rank, so they need not be made distinct first, which would deal all of them out once more.
+    run = F.col("offset") - F.dense_rank().over(Window.partitionBy("topic", "partition", "block").orderBy("offset"))
     ranges = (offsets.withColumn("run", run).groupBy("topic", "partition", "block", "run")
               .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
               .select("topic", "partition", "first", "last").union(seen.select("topic", "partition", "first", "last")))

@@ -201,3 +201,11 @@ def test_a_bars_date_is_worked_out_once(spark):
     assert not [x for x in plan_of(dated) if "Filter" in x and "add_months" in x]
     found = dated.select("offset", F.col("bar_date").cast("string"), F.col("window_start").isNotNull()).collect()
     assert sorted(map(tuple, found)) == [(0, "2024-01-09", True), (1, "0024-01-09", True), (2, "-0001-11-30", True), (3, "+10007-06-07", True)]
+
+
+def test_offsets_are_dealt_out_by_blocks_only(spark):
+    # An offset that comes twice, a gap, and a topic without a name.
+    rows = [("t", 0, 1), ("t", 0, 2), ("t", 0, 2), ("t", 0, 3), ("t", 0, 5), (None, 0, 1)]
+    found = carried.offset_ranges(carried.no_rows(spark, carried.SEEN), spark.createDataFrame(rows, "topic string, partition int, offset bigint"))
+    assert not [x for x in plan_of(found) if "hashpartitioning" in x and "offset" in x]
+    assert sorted(map(tuple, found.collect()), key=str) == [("t", 0, 1, 3), ("t", 0, 5, 5), (None, 0, 1, 1)]
